@@ -40,3 +40,26 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage for job outputs")
     return root.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the context's checkpoint directory at ``spark.checkpoint.dir`` if needed."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage for checkpoints")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Reliably checkpoint ``df`` (eagerly) and return the lineage-free copy.
+
+    Used where a derived table feeds several later passes: it is computed
+    once, survives executor loss, and keeps later query plans small.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
