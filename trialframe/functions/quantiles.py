@@ -1,20 +1,40 @@
-"""Grouped quantiles with per-group probability levels.
+"""Grouped quantiles: exact, without holding a whole group in one buffer.
 
-Spark's ``percentile`` and ``percentile_approx`` need constant levels, while
-experiments may carry their own winsorising levels. The distinct levels come
-from the (small) settings table; every level is computed in one aggregate and
-each group then picks its own.
+Spark's ``percentile`` aggregate keeps every distinct value of a group in one
+task, which a hot experiment (a third of all rows) cannot afford. The exact
+quantile here works in three distributed passes instead:
+
+1. ``percentile_approx`` per group gives, for each level, a bracket
+   ``[lo, hi]`` whose rank error bound is known, plus the group size ``n``;
+2. one join-aggregate over the rows counts values below ``lo`` and the
+   multiplicity of each distinct value inside the bracket (partial
+   aggregation makes a heavily tied value cost one row per task);
+3. a running sum over the few distinct in-bracket values locates the order
+   statistics at ranks ``floor(q (n - 1))`` and the next one, which are
+   interpolated linearly.
+
+If a bracket ever misses its target rank (the sketch bound is violated), that
+group and level are recomputed with the bracket opened to the whole group, so
+results are always exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SKETCH_ACCURACY = 10_000
+
+
+def _finite(c: Column) -> Column:
+    c = c.cast("double")
+    return F.when(~F.isnan(c), c)
+
 
 def _levels(settings: DataFrame, level_cols: Sequence[str]) -> list[float]:
+    # The settings table has one row per experiment (a fixed, tiny dimension).
     rows = settings.select(F.array(*[F.col(c).cast("double") for c in level_cols]).alias("q")).distinct().collect()
     return sorted({float(q) for r in rows for q in r["q"] if q is not None})
 
@@ -25,6 +45,79 @@ def pick(levels: list[float], values: Column, level: Column) -> Column:
     return F.when(idx > 0, F.element_at(values, F.greatest(idx, F.lit(1)).cast("int")))
 
 
+def _select_ranks(rows: DataFrame, keys: list[str], brackets: DataFrame) -> DataFrame:
+    """Order statistics at ranks ``_r`` and ``_r + 1`` inside each (group, level) bracket."""
+    j = rows.join(brackets, keys).filter(F.col("_x") <= F.col("_hi"))
+    inside = F.col("_x") >= F.col("_lo")
+    counted = j.groupBy(*keys, "_lvl", F.when(inside, F.col("_x")).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    below = counted.filter(F.col("_v").isNull()).select(*keys, "_lvl", F.col("_c").alias("_below"))
+    dv = counted.filter(F.col("_v").isNotNull())
+    w = Window.partitionBy(*keys, "_lvl").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dv = dv.withColumn("_cum", F.sum("_c").over(w))
+    dv = dv.join(brackets.select(*keys, "_lvl", "_r", "_pos"), [*keys, "_lvl"]).join(below, [*keys, "_lvl"], "left")
+    start = F.coalesce(F.col("_below"), F.lit(0))
+    # The value at 0-based rank r is the first distinct value whose cumulative count exceeds r.
+    return dv.groupBy(*keys, "_lvl").agg(
+        F.first("_pos").alias("_pos"),
+        F.first("_r").alias("_r"),
+        F.min_by("_v", F.when(start + F.col("_cum") > F.col("_r"), F.col("_cum"))).alias("_v0"),
+        F.min_by("_v", F.when(start + F.col("_cum") > F.col("_r") + 1, F.col("_cum"))).alias("_v1"),
+        F.max(start + F.col("_cum")).alias("_covered"),
+        F.min(start + F.col("_cum") - F.col("_c")).alias("_first"),
+    )
+
+
+def exact_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str | Column,
+    levels: Sequence[float],
+    accuracy: int = SKETCH_ACCURACY,
+) -> DataFrame:
+    """Per group: ``n`` and ``quantiles``, an array aligned with ``levels``.
+
+    Quantiles interpolate linearly at position ``q (n - 1)`` of the sorted
+    non-null values (NaN counts as null). Groups without values are absent.
+    """
+    keys = list(keys)
+    levels = [float(q) for q in levels]
+    x = _finite(F.col(value) if isinstance(value, str) else value)
+    rows = df.select(*keys, x.alias("_x")).filter(F.col("_x").isNotNull())
+    eps = 3.0 / accuracy
+    lows = [max(0.0, q - eps) for q in levels]
+    highs = [min(1.0, q + eps) for q in levels]
+    sketch = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_x", F.array(*[F.lit(v) for v in lows + highs]), accuracy).alias("_b"),
+    )
+    m = len(levels)
+    brackets = sketch.select(
+        *keys, "n",
+        F.posexplode(F.array(*[
+            F.struct(F.lit(q).alias("q"), F.col("_b")[i].alias("lo"), F.col("_b")[m + i].alias("hi")) for i, q in enumerate(levels)
+        ])).alias("_lvl", "_s"),
+    )
+    pos = F.col("_s.q") * (F.col("n") - 1)
+    brackets = brackets.select(
+        *keys, "n", "_lvl", pos.alias("_pos"), F.floor(pos).cast("long").alias("_r"),
+        F.col("_s.lo").alias("_lo"), F.col("_s.hi").alias("_hi"),
+    )
+    # The bracket table has one row per group and level: small next to the rows.
+    sel = _select_ranks(rows, keys, brackets)
+    need_next = F.col("_pos") > F.col("_r")
+    ok = (F.col("_first") <= F.col("_r")) & F.col("_v0").isNotNull() & (~need_next | F.col("_v1").isNotNull())
+    good = sel.filter(ok)
+    missed = brackets.join(good.select(*keys, "_lvl"), [*keys, "_lvl"], "left_anti")
+    opened = missed.withColumns({"_lo": F.lit(float("-inf")), "_hi": F.lit(float("inf"))})
+    redo = _select_ranks(rows, keys, opened)
+    chosen = good.unionByName(redo)
+    interp = F.when(need_next, F.col("_v0") + (F.col("_pos") - F.col("_r")) * (F.col("_v1") - F.col("_v0"))).otherwise(F.col("_v0"))
+    per_level = chosen.select(*keys, "_lvl", interp.alias("_q"))
+    out = per_level.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_lvl", "_q"))).alias("_qs"))
+    out = out.join(sketch.select(*keys, "n"), keys)
+    return out.select(*keys, "n", F.transform("_qs", lambda s: s["_q"]).alias("quantiles"))
+
+
 def grouped_bounds(
     df: DataFrame,
     keys: Sequence[str],
@@ -41,14 +134,17 @@ def grouped_bounds(
     Exact quantiles interpolate linearly at position ``q (n - 1)``; approximate
     ones have a rank error of at most ``n / accuracy``.
     """
+    keys = list(keys)
     levels = _levels(settings, [lower_col, upper_col])
     if not levels:
         return settings.select(*keys, F.lit(None).cast("double").alias("clip_lower"), F.lit(None).cast("double").alias("clip_upper")).limit(0)
-    x = F.col(value).cast("double")
-    qs = F.array(*[F.lit(q) for q in levels])
-    agg = F.percentile(x, qs) if exact else F.percentile_approx(x, qs, accuracy).cast("array<double>")
-    stats = df.groupBy(*keys).agg(agg.alias("_q"))
-    return stats.join(F.broadcast(settings.select(*keys, lower_col, upper_col)), list(keys)).select(
+    if exact:
+        stats = exact_quantiles(df, keys, value, levels).select(*keys, F.col("quantiles").alias("_q"))
+    else:
+        x = _finite(F.col(value))
+        qs = F.array(*[F.lit(q) for q in levels])
+        stats = df.groupBy(*keys).agg(F.percentile_approx(x, qs, accuracy).cast("array<double>").alias("_q"))
+    return stats.join(F.broadcast(settings.select(*keys, lower_col, upper_col)), keys).select(
         *keys,
         pick(levels, F.col("_q"), F.col(lower_col)).alias("clip_lower"),
         pick(levels, F.col("_q"), F.col(upper_col)).alias("clip_upper"),

@@ -94,3 +94,17 @@ def multi_metric_fdr(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.benjamini_hochberg(res, "experiment_id", alpha=0.05).select(
         "experiment_id", "metric", "pct_lift", "p_value", "m", "reject"
     )
+
+
+def cuped_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CUPED test of session duration with each user's pre-period built from the raw log."""
+    users = event_jobs.pre_period_user_features(spark, data_dir)
+    res = inference.cuped(users, ["experiment_id"], "avg_session_dur", "pre_avg_session_dur")
+    return res.select(*CUPED_COLUMNS)
+
+
+def users_welch(users: DataFrame, alpha: float = TEST_ALPHA, by=()) -> DataFrame:
+    """Welch test of ``avg_session_dur`` on a user table, per ``by`` group (one row when empty)."""
+    by = list(by)
+    res = inference.welch_ttest(users, by, "avg_session_dur", alpha=alpha)
+    return res.select(*by, "n_control", "n_treatment", "mean_control", "mean_treatment", "pct_lift", "t_stat", "df", "p_value", "ci_low", "ci_high", "significant")

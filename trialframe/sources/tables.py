@@ -1,8 +1,25 @@
-"""Readers for the experiment tables stored as Parquet in one folder."""
+"""Readers for the experiment tables and event logs.
+
+Tables are Parquet named ``<name>.parquet`` in one folder. Event logs may also
+arrive as a folder of Parquet files or as delimited text; the reader picks the
+format from the path and rejects anything else, so a wrong file fails loudly
+instead of being parsed as garbage.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+PARQUET_SUFFIXES = (".parquet",)
+TEXT_SUFFIXES = (".csv", ".csv.gz", ".gz")
+
+
+class UnknownFormatError(ValueError):
+    """The input path has a suffix the loaders do not read."""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +41,65 @@ def user_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "exp_samples")
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select ``schema``'s columns by name with their declared types; absent ones are null."""
+    present = set(df.columns)
+    return df.select(
+        *[(F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields]
+    )
+
+
+def load_events(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
+    """Read an event log from a Parquet file, a folder of Parquet files or delimited text.
+
+    * ``*.parquet`` file: read as is, reader ``options`` forwarded;
+    * folder: every top-level ``*.parquet`` file, columns aligned by name
+      (files may order columns differently or carry extra ones); other files
+      in the folder are ignored;
+    * ``*.csv`` / ``*.gz``: header row, every column read as text.
+
+    With ``schema`` the result has exactly its columns, cast by name. A
+    missing path raises ``FileNotFoundError``; any other suffix raises
+    :class:`UnknownFormatError`.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no such event log: {path}")
+    lower = path.rstrip("/").lower()
+    if is_directory(spark, path) and not lower.endswith(PARQUET_SUFFIXES):
+        df = (
+            spark.read.option("mergeSchema", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .option("recursiveFileLookup", "false")
+            .parquet(path)
+        )
+    elif lower.endswith(PARQUET_SUFFIXES):
+        df = spark.read.options(**options).parquet(path)
+    elif lower.endswith(TEXT_SUFFIXES):
+        df = spark.read.options(**{"header": "true", **options}).csv(path)
+    else:
+        raise UnknownFormatError(f"unknown event log format: {path}")
+    return conform(df, schema) if schema is not None else df
+
+
+def dataset_tag(data_dir: str) -> str:
+    """Short stable name for an input folder, used to keep outputs of different inputs apart."""
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
