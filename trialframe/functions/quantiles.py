@@ -13,9 +13,9 @@ quantile here works in three distributed passes instead:
    statistics at ranks ``floor(q (n - 1))`` and the next one, which are
    interpolated linearly.
 
-If a bracket ever misses its target rank (the sketch bound is violated), that
-group and level are recomputed with the bracket opened to the whole group, so
-results are always exact.
+The sketch's rank error is at most ``n / accuracy``, so a bracket of three
+times that width around the target always contains it; groups smaller than
+``accuracy`` skip the sketch and bracket their whole range.
 """
 
 from __future__ import annotations
@@ -45,28 +45,6 @@ def pick(levels: list[float], values: Column, level: Column) -> Column:
     return F.when(idx > 0, F.element_at(values, F.greatest(idx, F.lit(1)).cast("int")))
 
 
-def _select_ranks(rows: DataFrame, keys: list[str], brackets: DataFrame) -> DataFrame:
-    """Order statistics at ranks ``_r`` and ``_r + 1`` inside each (group, level) bracket."""
-    j = rows.join(brackets, keys).filter(F.col("_x") <= F.col("_hi"))
-    inside = F.col("_x") >= F.col("_lo")
-    counted = j.groupBy(*keys, "_lvl", F.when(inside, F.col("_x")).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    below = counted.filter(F.col("_v").isNull()).select(*keys, "_lvl", F.col("_c").alias("_below"))
-    dv = counted.filter(F.col("_v").isNotNull())
-    w = Window.partitionBy(*keys, "_lvl").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    dv = dv.withColumn("_cum", F.sum("_c").over(w))
-    dv = dv.join(brackets.select(*keys, "_lvl", "_r", "_pos"), [*keys, "_lvl"]).join(below, [*keys, "_lvl"], "left")
-    start = F.coalesce(F.col("_below"), F.lit(0))
-    # The value at 0-based rank r is the first distinct value whose cumulative count exceeds r.
-    return dv.groupBy(*keys, "_lvl").agg(
-        F.first("_pos").alias("_pos"),
-        F.first("_r").alias("_r"),
-        F.min_by("_v", F.when(start + F.col("_cum") > F.col("_r"), F.col("_cum"))).alias("_v0"),
-        F.min_by("_v", F.when(start + F.col("_cum") > F.col("_r") + 1, F.col("_cum"))).alias("_v1"),
-        F.max(start + F.col("_cum")).alias("_covered"),
-        F.min(start + F.col("_cum") - F.col("_c")).alias("_first"),
-    )
-
-
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -78,6 +56,10 @@ def exact_quantiles(
 
     Quantiles interpolate linearly at position ``q (n - 1)`` of the sorted
     non-null values (NaN counts as null). Groups without values are absent.
+    The bracket of a group with at least ``accuracy`` values is the sketch's
+    ``q -/+ 3 / accuracy`` quantiles, whose ranks are guaranteed to lie at
+    least two places either side of the target; smaller groups use their
+    whole range.
     """
     keys = list(keys)
     levels = [float(q) for q in levels]
@@ -91,10 +73,16 @@ def exact_quantiles(
         F.percentile_approx("_x", F.array(*[F.lit(v) for v in lows + highs]), accuracy).alias("_b"),
     )
     m = len(levels)
+    small = F.col("n") < F.lit(accuracy)
     brackets = sketch.select(
         *keys, "n",
         F.posexplode(F.array(*[
-            F.struct(F.lit(q).alias("q"), F.col("_b")[i].alias("lo"), F.col("_b")[m + i].alias("hi")) for i, q in enumerate(levels)
+            F.struct(
+                F.lit(q).alias("q"),
+                F.when(small, F.lit(float("-inf"))).otherwise(F.col("_b")[i]).alias("lo"),
+                F.when(small, F.lit(float("inf"))).otherwise(F.col("_b")[m + i]).alias("hi"),
+            )
+            for i, q in enumerate(levels)
         ])).alias("_lvl", "_s"),
     )
     pos = F.col("_s.q") * (F.col("n") - 1)
@@ -102,19 +90,22 @@ def exact_quantiles(
         *keys, "n", "_lvl", pos.alias("_pos"), F.floor(pos).cast("long").alias("_r"),
         F.col("_s.lo").alias("_lo"), F.col("_s.hi").alias("_hi"),
     )
-    # The bracket table has one row per group and level: small next to the rows.
-    sel = _select_ranks(rows, keys, brackets)
+    # Values above the bracket are dropped, values below it collapse into one
+    # null-valued count per group and level, values inside keep their multiplicity.
+    j = rows.join(brackets, keys).filter(F.col("_x") <= F.col("_hi"))
+    inside = F.when(F.col("_x") >= F.col("_lo"), F.col("_x"))
+    counted = j.groupBy(*keys, "n", "_lvl", "_pos", "_r", inside.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys, "_lvl").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = counted.withColumn("_cum", F.sum("_c").over(w))
+    # The value at 0-based rank r is the first distinct value whose cumulative count exceeds r.
+    picked = counted.filter(F.col("_v").isNotNull()).groupBy(*keys, "n", "_lvl", "_pos", "_r").agg(
+        F.min_by("_v", F.when(F.col("_cum") > F.col("_r"), F.col("_cum"))).alias("_v0"),
+        F.min_by("_v", F.when(F.col("_cum") > F.col("_r") + 1, F.col("_cum"))).alias("_v1"),
+    )
     need_next = F.col("_pos") > F.col("_r")
-    ok = (F.col("_first") <= F.col("_r")) & F.col("_v0").isNotNull() & (~need_next | F.col("_v1").isNotNull())
-    good = sel.filter(ok)
-    missed = brackets.join(good.select(*keys, "_lvl"), [*keys, "_lvl"], "left_anti")
-    opened = missed.withColumns({"_lo": F.lit(float("-inf")), "_hi": F.lit(float("inf"))})
-    redo = _select_ranks(rows, keys, opened)
-    chosen = good.unionByName(redo)
     interp = F.when(need_next, F.col("_v0") + (F.col("_pos") - F.col("_r")) * (F.col("_v1") - F.col("_v0"))).otherwise(F.col("_v0"))
-    per_level = chosen.select(*keys, "_lvl", interp.alias("_q"))
-    out = per_level.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_lvl", "_q"))).alias("_qs"))
-    out = out.join(sketch.select(*keys, "n"), keys)
+    per_level = picked.select(*keys, "n", "_lvl", interp.alias("_q"))
+    out = per_level.groupBy(*keys, "n").agg(F.sort_array(F.collect_list(F.struct("_lvl", "_q"))).alias("_qs"))
     return out.select(*keys, "n", F.transform("_qs", lambda s: s["_q"]).alias("quantiles"))
 
 
@@ -127,10 +118,12 @@ def grouped_bounds(
     upper_col: str,
     exact: bool = True,
     accuracy: int = 100_000,
+    settings_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Per group: the ``lower_col`` and ``upper_col`` quantiles of ``value``.
 
-    ``settings`` holds one row per group (joined on ``keys``) with the levels.
+    ``settings`` holds the levels, one row per ``settings_keys`` value (by
+    default ``keys``), which must be among ``keys``.
     Exact quantiles interpolate linearly at position ``q (n - 1)``; approximate
     ones have a rank error of at most ``n / accuracy``.
     """
@@ -144,7 +137,9 @@ def grouped_bounds(
         x = _finite(F.col(value))
         qs = F.array(*[F.lit(q) for q in levels])
         stats = df.groupBy(*keys).agg(F.percentile_approx(x, qs, accuracy).cast("array<double>").alias("_q"))
-    return stats.join(F.broadcast(settings.select(*keys, lower_col, upper_col)), keys).select(
+    skeys = list(settings_keys) if settings_keys is not None else keys
+    # The settings table is the experiment catalogue: one row per experiment.
+    return stats.join(F.broadcast(settings.select(*skeys, lower_col, upper_col)), skeys).select(
         *keys,
         pick(levels, F.col("_q"), F.col(lower_col)).alias("clip_lower"),
         pick(levels, F.col("_q"), F.col(upper_col)).alias("clip_upper"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialframe.functions.quantiles import clip, grouped_bounds
+from trialframe.session import materialize
 
 SESSION_KEYS = ("experiment_id", "user_id", "session_id")
 USER_KEYS = ("experiment_id", "user_id", "variant")
@@ -51,20 +52,26 @@ def session_rollup(events: DataFrame, keys: Sequence[str] = SESSION_KEYS, with_a
     return out.select(*cols)
 
 
-def flag_contaminated_sessions(sessions: DataFrame, group: str = "experiment_id") -> DataFrame:
+def flag_contaminated_sessions(sessions: DataFrame, group: Sequence[str] = ("experiment_id",)) -> DataFrame:
     """Add ``contaminated``: the session id carries more than one arm across all its users.
 
     ``sessions`` must come from ``session_rollup(..., with_arm_range=True)``.
     The window is keyed by (experiment, session id), a handful of rows each.
     """
-    w = Window.partitionBy(group, "session_id")
+    w = Window.partitionBy(*group, "session_id")
     return sessions.withColumn("contaminated", F.min("_arm_min").over(w) != F.max("_arm_max").over(w))
 
 
-def drop_contaminated_sessions(events: DataFrame) -> DataFrame:
-    """Sessions of windowed clean events, without session ids seen in both arms."""
-    flagged = flag_contaminated_sessions(session_rollup(events, with_arm_range=True))
-    return flagged.filter(~F.col("contaminated")).select(*SESSION_COLUMNS)
+def drop_contaminated_sessions(events: DataFrame, group: Sequence[str] = ("experiment_id",)) -> DataFrame:
+    """Sessions of windowed clean events, without session ids seen in both arms.
+
+    ``group`` is the experiment-level key (for instance experiment and period);
+    sessions are keyed by it plus user and session id.
+    """
+    group = list(group)
+    keys = [*group, "user_id", "session_id"]
+    flagged = flag_contaminated_sessions(session_rollup(events, keys=keys, with_arm_range=True), group)
+    return flagged.filter(~F.col("contaminated")).select(*keys, *SESSION_COLUMNS[3:])
 
 
 def contamination_report(events: DataFrame) -> DataFrame:
@@ -76,20 +83,36 @@ def contamination_report(events: DataFrame) -> DataFrame:
     )
 
 
-def winsorise_sessions(sessions: DataFrame, settings: DataFrame, exact: bool = True, value: str = "session_duration_sec") -> DataFrame:
-    """Clip ``value`` to each experiment's pooled quantile bounds; every row is kept.
+def winsorise_sessions(
+    sessions: DataFrame,
+    settings: DataFrame,
+    exact: bool = True,
+    value: str = "session_duration_sec",
+    group: Sequence[str] = ("experiment_id",),
+) -> DataFrame:
+    """Clip ``value`` to each group's pooled quantile bounds; every row is kept.
 
-    ``settings`` carries ``winsor_lower`` and ``winsor_upper`` per experiment.
+    ``settings`` carries ``winsor_lower`` and ``winsor_upper`` per experiment;
+    bounds are computed per ``group`` (experiment, or experiment and period).
     """
-    bounds = grouped_bounds(sessions, ["experiment_id"], value, settings, "winsor_lower", "winsor_upper", exact=exact)
-    return sessions.join(F.broadcast(bounds), "experiment_id").withColumn(
+    group = list(group)
+    # The sessions are read once for the bounds and once to clip them: cut their
+    # lineage so neither pass recomputes cleaning and sessionisation.
+    sessions = materialize(sessions)
+    bounds = grouped_bounds(sessions, group, value, settings, "winsor_lower", "winsor_upper", exact=exact, settings_keys=["experiment_id"])
+    return sessions.join(F.broadcast(bounds), group).withColumn(
         value, clip(F.col(value), F.col("clip_lower"), F.col("clip_upper"))
     )
 
 
-def user_rollup(sessions: DataFrame) -> DataFrame:
-    """One row per experiment, user and arm; a user seen in both arms has two rows."""
-    users = sessions.groupBy(*USER_KEYS).agg(
+def user_rollup(sessions: DataFrame, group: Sequence[str] = ("experiment_id",)) -> DataFrame:
+    """One row per experiment, user and arm; a user seen in both arms has two rows.
+
+    The median of a user's sessions is exact; a user's sessions are few next
+    to an experiment's, so the per-user buffer stays small.
+    """
+    group = list(group)
+    users = sessions.groupBy(*group, "user_id", "variant").agg(
         F.count(F.lit(1)).alias("total_sessions"),
         F.avg("session_duration_sec").alias("avg_session_dur"),
         F.median("session_duration_sec").alias("median_session_dur"),
@@ -100,7 +123,7 @@ def user_rollup(sessions: DataFrame) -> DataFrame:
         F.max("session_end").alias("last_seen"),
     )
     return users.select(
-        *USER_COLUMNS[:11],
+        *group, *USER_COLUMNS[1:11],
         (seconds_between(F.col("first_seen"), F.col("last_seen")) / F.lit(86400.0)).alias("tenure_days"),
         F.log1p("avg_session_dur").alias("log_avg_session_dur"),
     )

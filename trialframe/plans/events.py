@@ -87,6 +87,5 @@ def users_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pre_period_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = tables.events(spark, data_dir)
-    exps = tables.experiments(spark, data_dir)
-    return features.with_pre_period(features.build_users(ev, exps), features.build_pre_period_users(ev, exps))
+    """In-window users with their pre-period behaviour, both built in one pass over the log."""
+    return features.users_with_pre_period(tables.events(spark, data_dir), tables.experiments(spark, data_dir))
