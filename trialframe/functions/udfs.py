@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from trialframe.functions import distributions as _dist
 
@@ -28,37 +29,37 @@ def _np(s: pd.Series):
     return s.to_numpy(dtype=float, na_value=float("nan"))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _t_two_sided_p(t: pd.Series, df: pd.Series) -> pd.Series:
     return _series(_dist.t_two_sided_p(_np(t), _np(df)))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _t_ppf(p: pd.Series, df: pd.Series) -> pd.Series:
     return _series(_dist.t_ppf(_np(p), _np(df)))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _norm_two_sided_p(z: pd.Series) -> pd.Series:
     return _series(_dist.norm_two_sided_p(_np(z)))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _chi2_1df_sf(x: pd.Series) -> pd.Series:
     return _series(_dist.chi2_1df_sf(_np(x)))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _ttest_power(d: pd.Series, n: pd.Series, alpha: pd.Series) -> pd.Series:
     return _series(_dist.ttest_power(_np(d), _np(n), _np(alpha)))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _required_n(d: pd.Series, alpha: pd.Series, power: pd.Series) -> pd.Series:
     return _series(_dist.required_n(_np(d), _np(alpha), _np(power)))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _mde(n: pd.Series, alpha: pd.Series, power: pd.Series) -> pd.Series:
     return _series(_dist.minimum_detectable_d(_np(n), _np(alpha), _np(power)))
 
