@@ -65,3 +65,46 @@ def hash_arm_assignment(spark: SparkSession, data_dir: str, salt: str = HASH_SAL
     )
     j = users.join(F.broadcast(exps), "experiment_id", "left")
     return hash_assign(j, salt, F.col("_share")).select("experiment_id", "user_id", "bucket", "assigned_variant")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their own names).
+
+PANEL_COVARIATES_SQL = """
+covs AS (
+  SELECT experiment_id, unnest(CASE WHEN covariates IS NULL OR len(covariates) = 0
+                                    THEN ['tenure_days', 'avg_pages_per_sess'] ELSE covariates END) AS covariate
+  FROM exp_experiments),
+panel_long AS (
+  SELECT experiment_id, user_id, variant, 'total_sessions' AS covariate, CAST(total_sessions AS DOUBLE) AS value FROM exp_user_panel
+  UNION ALL SELECT experiment_id, user_id, variant, 'tenure_days', CAST(tenure_days AS DOUBLE) FROM exp_user_panel
+  UNION ALL SELECT experiment_id, user_id, variant, 'avg_pages_per_sess', avg_pages_per_sess FROM exp_user_panel
+  UNION ALL SELECT experiment_id, user_id, variant, 'avg_events_per_sess', avg_events_per_sess FROM exp_user_panel
+  UNION ALL SELECT experiment_id, user_id, variant, 'avg_session_dur', avg_session_dur FROM exp_user_panel
+  UNION ALL SELECT experiment_id, user_id, variant, 'pre_avg_session_dur', pre_avg_session_dur FROM exp_user_panel
+  UNION ALL SELECT experiment_id, user_id, variant, 'is_power_user', CAST(CAST(is_power_user AS INTEGER) AS DOUBLE) FROM exp_user_panel),
+used AS (SELECT p.* FROM panel_long p JOIN (SELECT DISTINCT experiment_id, covariate FROM covs) c USING (experiment_id, covariate))
+"""
+
+COVARIATE_BALANCE_SQL = f"""
+WITH {PANEL_COVARIATES_SQL},
+m AS (
+  SELECT experiment_id, covariate,
+         avg(value) FILTER (WHERE variant = 'control') AS mean_control,
+         avg(value) FILTER (WHERE variant = 'treatment') AS mean_treatment,
+         var_samp(value) FILTER (WHERE variant = 'control') AS vc,
+         var_samp(value) FILTER (WHERE variant = 'treatment') AS vt
+  FROM used GROUP BY ALL)
+SELECT experiment_id, covariate, mean_control, mean_treatment,
+       CASE WHEN sqrt((vc + vt) / 2) > 0 THEN (mean_treatment - mean_control) / sqrt((vc + vt) / 2) END AS smd,
+       abs(CASE WHEN sqrt((vc + vt) / 2) > 0 THEN (mean_treatment - mean_control) / sqrt((vc + vt) / 2) END) > 0.1 AS imbalanced
+FROM m
+"""
+
+HASH_ARM_ASSIGNMENT_SQL = f"""
+SELECT u.experiment_id, u.user_id,
+       CAST(('0x' || substr(md5('{HASH_SALT}' || u.experiment_id || ':' || u.user_id), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0 AS bucket,
+       CASE WHEN CAST(('0x' || substr(md5('{HASH_SALT}' || u.experiment_id || ':' || u.user_id), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0
+                 < 1 - e.expected_split THEN 'treatment' ELSE 'control' END AS assigned_variant
+FROM exp_users u LEFT JOIN exp_experiments e USING (experiment_id)
+"""

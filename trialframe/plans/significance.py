@@ -108,3 +108,19 @@ def users_welch(users: DataFrame, alpha: float = TEST_ALPHA, by=()) -> DataFrame
     by = list(by)
     res = inference.welch_ttest(users, by, "avg_session_dur", alpha=alpha)
     return res.select(*by, "n_control", "n_treatment", "mean_control", "mean_treatment", "pct_lift", "t_stat", "df", "p_value", "ci_low", "ci_high", "significant")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their own names).
+
+BENJAMINI_HOCHBERG_SQL = """
+WITH ranked AS (
+  SELECT family_id, p_value,
+         row_number() OVER (PARTITION BY family_id ORDER BY p_value) AS rk,
+         count(*) OVER (PARTITION BY family_id) AS m
+  FROM exp_hypotheses WHERE p_value IS NOT NULL AND NOT isnan(p_value)),
+k AS (SELECT family_id, any_value(m) AS m, max(rk) FILTER (WHERE p_value <= rk * 0.05 / m) AS kmax FROM ranked GROUP BY family_id)
+SELECT h.hypothesis_id, h.family_id, h.p_value, coalesce(k.m, 0) AS m, k.kmax * 0.05 / k.m AS threshold,
+       coalesce(h.p_value <= k.kmax * 0.05 / k.m, false) AS reject
+FROM exp_hypotheses h LEFT JOIN k USING (family_id)
+"""
