@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.functions import udfs
+from trialframe.functions.ranking import cumulative_below
 
 CONTROL, TREATMENT = "control", "treatment"
 
@@ -118,8 +119,7 @@ def mann_whitney(df: DataFrame, by: Sequence[str], value: str, alpha: float = 0.
         F.count_if(F.col(variant) == CONTROL).alias("_c"),
         F.count_if(F.col(variant) == TREATMENT).alias("_t"),
     )
-    w = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    dv = dv.withColumn("_t_below", F.coalesce(F.sum("_t").over(w), F.lit(0)))
+    dv = cumulative_below(dv, by, "_v", ["_t"])
     m = (F.col("_c") + F.col("_t")).cast("double")
     agg = dv.groupBy(*by).agg(
         F.sum("_c").alias("n_control"),
@@ -223,8 +223,9 @@ def benjamini_hochberg(df: DataFrame, family: str | Sequence[str], p_col: str =
     fam = [family] if isinstance(family, str) else list(family)
     p = finite(F.col(p_col))
     counts = df.filter(p.isNotNull()).groupBy(*fam, p.alias("_p")).agg(F.count(F.lit(1)).alias("_k"))
-    w = Window.partitionBy(*fam).orderBy("_p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumns({"_le": F.sum("_k").over(w), "_m": F.sum("_k").over(Window.partitionBy(*fam))})
+    ranked = cumulative_below(counts, fam, "_p", ["_k"]).withColumn("_le", F.col("_k_below") + F.col("_k"))
+    sizes = counts.groupBy(*fam).agg(F.sum("_k").alias("_m"))
+    ranked = ranked.join(sizes, fam)
     per_family = ranked.groupBy(*fam).agg(
         F.first("_m").alias("m"),
         F.max(F.when(F.col("_p") <= F.col("_le") * F.lit(alpha) / F.col("_m"), F.col("_le"))).alias("_kmax"),
