@@ -216,3 +216,65 @@ WINSORISE_SESSION_DURATION_SQL = f"""WITH {SESSIONS_CTE_SQL}
 SELECT experiment_id, user_id, session_id, variant, session_duration_sec, clip_lower, clip_upper FROM clipped"""
 
 USER_ROLLUP_SQL = f"WITH {SESSIONS_CTE_SQL} SELECT * FROM users"
+
+PERIOD_USERS_CTE_SQL = f"""{CLEAN_EVENTS_CTE_SQL},
+bounds AS (
+  SELECT experiment_id, timezone('UTC', CAST(start_date AS TIMESTAMP)) AS w_start,
+         timezone('UTC', CAST(end_date AS TIMESTAMP)) AS w_end
+  FROM exp_experiments),
+tagged AS (
+  SELECT c.*, CASE WHEN c.timestamp < b.w_start THEN 'pre' WHEN c.timestamp <= b.w_end THEN 'window' END AS period
+  FROM clean c JOIN bounds b USING (experiment_id)),
+p_sessions AS (
+  SELECT experiment_id, period, user_id, session_id, min(timestamp) AS session_start, max(timestamp) AS session_end,
+         count(event_id) AS n_events, count(DISTINCT event_type) AS n_pages,
+         arg_min(variant, (timestamp, variant)) AS variant,
+         (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 1e6 AS session_duration_sec,
+         min(variant) AS arm_min, max(variant) AS arm_max
+  FROM tagged WHERE period IS NOT NULL GROUP BY experiment_id, period, user_id, session_id),
+p_clean_sessions AS (
+  SELECT s.* FROM p_sessions s
+  WHERE NOT EXISTS (
+    SELECT 1 FROM p_sessions o WHERE o.experiment_id = s.experiment_id AND o.period = s.period AND o.session_id = s.session_id
+    GROUP BY o.experiment_id, o.period, o.session_id HAVING min(o.arm_min) <> max(o.arm_max))),
+p_settings AS (
+  SELECT experiment_id, coalesce(winsor_lower, 0.01) AS lo_q, coalesce(winsor_upper, 0.99) AS hi_q FROM exp_experiments),
+p_ordered AS (
+  SELECT experiment_id, period, session_duration_sec AS x,
+         row_number() OVER (PARTITION BY experiment_id, period ORDER BY session_duration_sec) - 1 AS r,
+         count(*) OVER (PARTITION BY experiment_id, period) AS n
+  FROM p_clean_sessions WHERE session_duration_sec IS NOT NULL),
+p_qpos AS (
+  SELECT g.experiment_id, g.period, t.lo_q * (g.n - 1) AS plo, t.hi_q * (g.n - 1) AS phi
+  FROM (SELECT DISTINCT experiment_id, period, n FROM p_ordered) g JOIN p_settings t USING (experiment_id)),
+p_bounds AS (
+  SELECT q.experiment_id, q.period,
+         max(o.x) FILTER (WHERE o.r = floor(q.plo))
+           + (q.plo - floor(q.plo)) * (coalesce(max(o.x) FILTER (WHERE o.r = floor(q.plo) + 1), max(o.x) FILTER (WHERE o.r = floor(q.plo)))
+                                      - max(o.x) FILTER (WHERE o.r = floor(q.plo))) AS clip_lower,
+         max(o.x) FILTER (WHERE o.r = floor(q.phi))
+           + (q.phi - floor(q.phi)) * (coalesce(max(o.x) FILTER (WHERE o.r = floor(q.phi) + 1), max(o.x) FILTER (WHERE o.r = floor(q.phi)))
+                                      - max(o.x) FILTER (WHERE o.r = floor(q.phi))) AS clip_upper
+  FROM p_qpos q JOIN p_ordered o USING (experiment_id, period) GROUP BY q.experiment_id, q.period, q.plo, q.phi),
+p_clipped AS (
+  SELECT s.* REPLACE (least(greatest(s.session_duration_sec, b.clip_lower), b.clip_upper) AS session_duration_sec)
+  FROM p_clean_sessions s JOIN p_bounds b USING (experiment_id, period)),
+p_users AS (
+  SELECT experiment_id, period, user_id, variant, count(*) AS total_sessions,
+         avg(session_duration_sec) AS avg_session_dur, median(session_duration_sec) AS median_session_dur,
+         sum(session_duration_sec) AS total_session_dur, avg(n_pages) AS avg_pages_per_sess,
+         avg(n_events) AS avg_events_per_sess,
+         (epoch_us(max(session_end)) - epoch_us(min(session_start))) / 1e6 / 86400.0 AS tenure_days,
+         ln(1 + avg(session_duration_sec)) AS log_avg_session_dur
+  FROM p_clipped GROUP BY experiment_id, period, user_id, variant),
+with_pre AS (
+  SELECT w.experiment_id, w.user_id, w.variant, w.total_sessions, w.avg_session_dur, w.avg_pages_per_sess,
+         w.avg_events_per_sess, w.tenure_days, p.total_sessions AS pre_total_sessions,
+         p.avg_session_dur AS pre_avg_session_dur, p.avg_pages_per_sess AS pre_avg_pages_per_sess,
+         p.avg_events_per_sess AS pre_avg_events_per_sess
+  FROM p_users w LEFT JOIN p_users p
+    ON p.period = 'pre' AND p.experiment_id = w.experiment_id AND p.user_id = w.user_id AND p.variant = w.variant
+  WHERE w.period = 'window')
+"""
+
+PRE_PERIOD_USER_FEATURES_SQL = f"WITH {PERIOD_USERS_CTE_SQL} SELECT * FROM with_pre"
