@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trialframe.operators import diagnostics, sessions
 from trialframe.operators.assignment import hash_assign
 from trialframe.plans import events as event_jobs
+from trialframe.plans.events import PERIOD_USERS_CTE_SQL
 from trialframe.settings import experiment_settings
 from trialframe.sources import tables
 
@@ -108,3 +109,34 @@ SELECT u.experiment_id, u.user_id,
                  < 1 - e.expected_split THEN 'treatment' ELSE 'control' END AS assigned_variant
 FROM exp_users u LEFT JOIN exp_experiments e USING (experiment_id)
 """
+
+
+BALANCE_FROM_EVENTS_SQL = f"""
+WITH {PERIOD_USERS_CTE_SQL},
+covs AS (
+  SELECT experiment_id, unnest(CASE WHEN covariates IS NULL OR len(covariates) = 0
+                                    THEN ['tenure_days', 'avg_pages_per_sess'] ELSE covariates END) AS covariate
+  FROM exp_experiments),
+w AS (SELECT * FROM p_users WHERE period = 'window'),
+users_long AS (
+  SELECT experiment_id, variant, 'total_sessions' AS covariate, CAST(total_sessions AS DOUBLE) AS value FROM w
+  UNION ALL SELECT experiment_id, variant, 'avg_session_dur', avg_session_dur FROM w
+  UNION ALL SELECT experiment_id, variant, 'median_session_dur', median_session_dur FROM w
+  UNION ALL SELECT experiment_id, variant, 'total_session_dur', total_session_dur FROM w
+  UNION ALL SELECT experiment_id, variant, 'avg_pages_per_sess', avg_pages_per_sess FROM w
+  UNION ALL SELECT experiment_id, variant, 'avg_events_per_sess', avg_events_per_sess FROM w
+  UNION ALL SELECT experiment_id, variant, 'tenure_days', tenure_days FROM w
+  UNION ALL SELECT experiment_id, variant, 'log_avg_session_dur', log_avg_session_dur FROM w),
+used AS (SELECT u.* FROM users_long u JOIN (SELECT DISTINCT experiment_id, covariate FROM covs) c USING (experiment_id, covariate)),
+m AS (
+  SELECT experiment_id, covariate,
+         avg(value) FILTER (WHERE variant = 'control') AS mean_control,
+         avg(value) FILTER (WHERE variant = 'treatment') AS mean_treatment,
+         var_samp(value) FILTER (WHERE variant = 'control') AS vc,
+         var_samp(value) FILTER (WHERE variant = 'treatment') AS vt
+  FROM used GROUP BY ALL)
+SELECT experiment_id, covariate, mean_control, mean_treatment,
+       CASE WHEN sqrt((vc + vt) / 2) > 0 THEN (mean_treatment - mean_control) / sqrt((vc + vt) / 2) END AS smd,
+       abs(CASE WHEN sqrt((vc + vt) / 2) > 0 THEN (mean_treatment - mean_control) / sqrt((vc + vt) / 2) END) > 0.1 AS imbalanced
+FROM m
+"""
