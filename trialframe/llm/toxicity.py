@@ -34,13 +34,15 @@ PREFIX_LENGTHS = (4, 5, 6)
 
 #: Letters that a digit or sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
-#: Log10 probabilities of the channel: a lookalike, a dropped sign, a dropped digit or lookalike, a dropped repetition, a joined gap.
-LOOKALIKE, DROPPED, LOST, REPEATED, JOINED = -0.5, -0.5, -5.0, -2.0, -0.3
+#: Log10 probabilities of the channel: a lookalike, a dropped sign, a dropped digit or lookalike, a dropped
+#: repetition of a letter written twice and of one written more often, a joined gap.
+LOOKALIKE, DROPPED, LOST, REPEATED, STRETCHED, JOINED = -0.5, -0.5, -5.0, -2.0, -0.1, -0.3
 
 _LETTER = bytes(c - 96 if 97 <= c <= 122 else c - 64 if 65 <= c <= 90 else 0 for c in range(256))
 _EDGES = b".,;:!?\"'()[]{}<>|*#&%-_"
 _SPACED = re.compile(rb"(?<![^\s])(?:[^\s][ \t]){2,}[^\s](?![^\s])")
 _ODD = re.compile(r"[^a-z]|(.)\1\1")
+_STRETCHED = re.compile(r"([a-z])\1\1+")
 _CACHED_WORDS = 300_000
 
 
@@ -76,14 +78,14 @@ def restore(word: str, model: np.ndarray) -> str:
     Keeps one path for each pair of last letters, so the work is linear in the
     length of ``word``.
     """
-    paths = {(0, 0): (0.0, None)}
+    paths, stretched = {(0, 0): (0.0, None)}, {i for m in _STRETCHED.finditer(word) for i in range(*m.span())}
     for i, char in enumerate(word):
         if char == " ":
             options = [(0, 0.0), (None, JOINED)]
         elif "a" <= char <= "z":
             options = [(ord(char) - 96, 0.0)]
             if word[i - 1 : i] == char:
-                options.append((None, REPEATED))
+                options.append((None, STRETCHED if i in stretched else REPEATED))
         else:
             options = [(ord(c) - 96, LOOKALIKE) for c in LOOKALIKES.get(char, "")] + [(None, LOST if char in LOOKALIKES or char.isalnum() else DROPPED)]
         step: dict = {}
