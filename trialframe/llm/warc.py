@@ -9,8 +9,10 @@ order of URL key and time.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -24,7 +26,7 @@ from trialframe.sources.tables import read_table
 
 #: Payloads from this size on are stored once.
 MIN_REVISIT_BYTES = 0
-#: Payload bytes of one archive.
+#: Compressed bytes of one archive.
 ARCHIVE_BYTES = 32 << 20
 CAPTURED_AT = "2024-01-01T00:00:00Z"
 
@@ -42,7 +44,7 @@ def url_key(url: Column) -> Column:
 
 
 def record(page: dict) -> bytes:
-    """One WARC record. A revisit has the headers of the payload it refers to and no payload."""
+    """One WARC record, compressed by itself. A revisit has the headers of the payload it refers to and no payload."""
     body = b"" if page["refers"] else page["text"]
     headers = [
         "WARC/1.1",
@@ -58,18 +60,25 @@ def record(page: dict) -> bytes:
         *([f"WARC-Refers-To: <urn:page-id:{page['refers_to']}>"] if page["refers"] and page["refers_to"] is not None else []),
         f"Content-Length: {len(body)}",
     ]
-    return "\r\n".join(headers).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
+    return gzip.compress("\r\n".join(headers).encode() + b"\r\n\r\n" + body + b"\r\n\r\n", 1, mtime=0)
 
 
 def records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """(offset, headers, block) of every record of an archive."""
-    at = 0
+    at, view = 0, memoryview(data)
     while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        headers = dict(line.split(": ", 1) for line in data[at:end].decode().split("\r\n")[1:] if ": " in line)
-        size = int(headers["Content-Length"])
-        yield at, headers, data[end + 4 : end + 4 + size]
-        at = end + 4 + size + 4
+        start, member, parts = at, zlib.decompressobj(31), []
+        while not member.eof:
+            piece = view[at : at + (1 << 14)]
+            if not piece:
+                raise ValueError(f"the record at {start} is cut short")
+            parts.append(member.decompress(piece))
+            at += len(piece)
+        at -= len(member.unused_data)
+        text = b"".join(parts)
+        end = text.index(b"\r\n\r\n")
+        headers = dict(line.split(": ", 1) for line in text[:end].decode().split("\r\n")[1:] if ": " in line)
+        yield start, headers, text[end + 4 : end + 4 + int(headers["Content-Length"])]
 
 
 def with_first_capture(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -105,10 +114,10 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
             held.append(record(page))
             size += len(held[-1])
             if size >= ARCHIVE_BYTES:
-                yield pa.RecordBatch.from_pylist([{"path": write_file(folder, "pages.warc", held)}])
+                yield pa.RecordBatch.from_pylist([{"path": write_file(folder, "pages.warc.gz", held)}])
                 held, size = [], 0
         if held:
-            yield pa.RecordBatch.from_pylist([{"path": write_file(folder, "pages.warc", held)}])
+            yield pa.RecordBatch.from_pylist([{"path": write_file(folder, "pages.warc.gz", held)}])
 
     sorted_runs = with_first_capture(rows, min_revisit_bytes).sortWithinPartitions("key", "time", "_row")
     return materialize(sorted_runs.mapInArrow(write, "path string"))
