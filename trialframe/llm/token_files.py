@@ -15,9 +15,11 @@ ids, smallest document id; the ids (little-endian); boundaries; document ids.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,10 @@ END_ID = 2
 #: Text bytes whose ids go into one file.
 FILE_TEXT_BYTES = 48 << 20
 SAMPLE = 256
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
+#: Text whose new words are looked for at a time.
+_GROUP_BYTES = 1 << 20
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-į]+)([.,]?)")
 
 
 class EliasFano:
@@ -112,7 +117,10 @@ def read_documents(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarra
 class WordEncoder(dict):
     """Ids of white-space separated words as bytes, kept for reuse.
 
-    Right for tokenizers that drop white space and never join words across it.
+    Right for tokenizers that drop white space, never join words across it and
+    mark the last piece of a word with a suffix. New words of Latin letters
+    (and a full stop or comma) are encoded many at a time and told apart by
+    their last pieces.
     """
 
     def __init__(self, tokenizer_json: str, width: int):
@@ -121,16 +129,54 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.kind = Tokenizer.from_str(tokenizer_json), f"<u{width}"
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for piece, i in vocabulary.items() if suffix and piece.endswith(suffix)]] = True
+        self.joined = bool(suffix)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        self[word] = found = np.array(ids, self.kind).tobytes()
+        self[word] = found = self._ids(word.decode("utf-8", "replace")).tobytes()
         return found
 
-    def encode(self, text: bytes) -> bytes:
-        if len(self) > _CACHED_WORDS:
-            self.clear()
-        return b"".join(b"".join(map(self.__getitem__, words)) for words in word_lists(text, bytes.split))
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode the plain ones among new ``words`` together."""
+        found = [m for m in map(_PLAIN.fullmatch, map(bytes.decode, words)) if m]
+        bases = list({m[1].lower() for m in found})
+        for i in range(0, len(bases), 1000):
+            part = bases[i : i + 1000]
+            ids = self._ids(" ".join(part))
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) != len(part):
+                raise ValueError("the tokenizer doesn't mark the last piece of each word")
+            data, size = ids.tobytes(), ids.itemsize
+            self.update(zip(map(str.encode, part), (data[a * size : b * size] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+        for m in found:
+            ids = self[m[1].lower().encode()]
+            self[m[0].encode()] = ids + self[m[2].encode()] if m[2] else ids
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        out, start = [], 0
+        while start < len(texts):
+            stop, size = start, 0
+            while stop < len(texts) and size < _GROUP_BYTES:
+                size, stop = size + len(texts[stop]), stop + 1
+            if len(self) > _CACHED_WORDS:
+                self.clear()
+            if self.joined and size < 4 * _GROUP_BYTES:
+                self.learn(list(set(b" ".join(texts[start:stop]).split()) - self.keys()))
+            out += [b"".join(b"".join(map(self.__getitem__, words)) for words in word_lists(t, bytes.split)) for t in texts[start:stop]]
+            start = stop
+        return out
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str, width: int) -> WordEncoder:
+    """The encoder of this Python process, whose known words serve all tasks it runs."""
+    return WordEncoder(tokenizer_json, width)
 
 
 def _bounds(docs: DataFrame, id_col: str, files: int) -> list[tuple]:
@@ -161,11 +207,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID
     shared, folder = spark.sparkContext.broadcast((definition, _bounds(docs, "id", files))), new_folder(spark, "token-files")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(shared.value[0], width), np.array([end_id], f"<u{width}").tobytes()
+        encoder, end = word_encoder(shared.value[0], width), np.array([end_id], f"<u{width}").tobytes()
         for b in batches:
             keys = zip(b.column("id").to_pylist(), b.column("_row").to_pylist())
             part = [bisect_right(shared.value[1], (d is not None, d or 0, row)) for d, row in keys]
-            ids = pa.array([encoder.encode(t.as_py()) + end for t in b.column("text")], pa.binary())
+            ids = pa.array([ids + end for ids in encoder.encode(b.column("text").to_pylist())], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), b.column("id"), b.column("_row"), ids], names=["file", "id", "_row", "ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
