@@ -164,8 +164,8 @@ def experiment_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_feature_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gated per-experiment user table, reusing every experiment already published."""
+    """Gated per-experiment user table, reusing every experiment already published; those that fail the gate have no rows."""
     return publish_user_features(
         spark, tables.events(spark, data_dir), tables.experiments(spark, data_dir),
-        output_dir(spark, "user_feature_cache", data_dir), reuse=True,
+        output_dir(spark, "user_feature_cache", data_dir), reuse=True, strict=False,
     )
