@@ -1,16 +1,24 @@
 """Exact nearest neighbours of binary codes by multi-index hashing.
 
 Codes are cut into segments, each with a hash index. If two codes differ in
-few bits, some segment differs in very few: a search that has tried every
-segment value within radius r of the query's has seen every code within
-m*r + m-1 bits (m segments). The radius grows until that bound reaches the
-distance of the k-th neighbour found.
+few bits, some segment differs in very few: once all segments have been tried
+up to radius r - 1 and the first a + 1 of m also at radius r, every code within
+m*r + a bits of the query has been seen. The search grows the radius segment
+by segment until that bound reaches the distance of the k-th neighbour found.
+
+The codes lie in blocks of bounded size. Each task indexes a block and
+streams all queries past it; the best of each block are then merged.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +27,13 @@ from trialframe.sources.tables import read_table
 
 BITS = 64
 NEIGHBOURS = 10
+#: Codes that one task indexes at a time.
+BLOCK_CODES = 1 << 18
+#: Probes and candidates that are looked at together.
+_STEP = 1 << 20
+#: A neighbour is held as one number: its distance above this many bits of its position in the block.
+_PLACE_BITS = np.uint64(40)
+_NONE = np.uint64(2**64 - 1)
 
 
 def sign_code(vector: Column) -> Column:
@@ -27,22 +42,113 @@ def sign_code(vector: Column) -> Column:
     return F.when(F.size(vector) > 0, F.aggregate(bits, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)))
 
 
-def _segments(code: Column, count: int) -> Column:
-    """(segment, value) of each of ``count`` segments of nearly equal width."""
-    edges = [BITS * i // count for i in range(count + 1)]
-    return F.array(*[F.struct(F.lit(i).alias("segment"), F.shiftrightunsigned(code, a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("value")) for i, (a, b) in enumerate(zip(edges, edges[1:]))])
-
-
-def _masks(width: int, radius: int) -> Column:
-    """All numbers of ``width`` bits with ``radius`` bits set, built bit by bit."""
-    grown = F.array(F.lit(0).cast("long"))
-    for _ in range(radius):
-        # Each mask is extended above its highest bit only, so that none comes twice.
-        grown = F.flatten(F.transform(grown, lambda m: F.transform(F.filter(F.sequence(F.lit(0), F.lit(width - 1)), lambda b: F.call_function("shiftleft", F.lit(1).cast("long"), b) > m), lambda b: m + F.call_function("shiftleft", F.lit(1).cast("long"), b))))
-    return grown
-
-
-def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_col: str = "id", code_col: str = "code") -> DataFrame:
+@lru_cache(maxsize=None)
+def _masks(width: int, radius: int) -> np.ndarray:
+    """All numbers of ``width`` bits with ``radius`` bits set."""
+    return np.array([sum(1 << b for b in bits) for bits in combinations(range(width), radius)], np.int64)
+
+
+class SegmentIndex:
+    """Hash indexes over the segments of 64-bit codes; ``owners`` numbers the ids that the codes belong to."""
+
+    def __init__(self, codes: np.ndarray, owners: np.ndarray):
+        self.codes, self.owners = codes, owners
+        # About one code for each segment value.
+        count = -(-BITS // min(16, max(4, len(codes).bit_length())))
+        edges = [BITS * i // count for i in range(count + 1)]
+        self.segments = []
+        for low, high in zip(edges, edges[1:]):
+            values = self._values(codes, low, high - low)
+            starts = np.r_[0, np.cumsum(np.bincount(values, minlength=1 << high - low))]
+            self.segments.append((low, high - low, np.argsort(values, kind="stable"), starts))
+
+    @staticmethod
+    def _values(codes: np.ndarray, low: int, width: int) -> np.ndarray:
+        return (codes >> np.uint64(low) & np.uint64((1 << width) - 1)).astype(np.int64)
+
+    def nearest(self, queries: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
+        """Per query its ``k`` nearest codes as distance and position in one number, without those of owner ``own`` (-1: none)."""
+        best = np.full((len(queries), k), _NONE)
+        active = np.arange(len(queries))
+        for radius in range(max(width for _, width, _, _ in self.segments) + 1):
+            for number, (low, width, order, starts) in enumerate(self.segments):
+                masks = _masks(width, radius)
+                rows = max(1, _STEP // max(1, len(masks)))
+                for i in range(0, len(active) if len(masks) else 0, rows):
+                    part = active[i : i + rows]
+                    probes = self._values(queries[part], low, width)[:, None] ^ masks
+                    self._verify(queries, own, best, part, starts[probes], starts[probes + 1], order)
+                covered = np.uint64(len(self.segments) * radius + number)
+                active = active[best[active, -1] >> _PLACE_BITS > covered]
+                if not len(active):
+                    return best
+        return best
+
+    def _verify(self, queries, own, best, part, first, last, order) -> None:
+        """Measure the codes between ``first`` and ``last`` of each query's probes and keep the nearest."""
+        sizes = (last - first).sum(axis=1)
+        groups = np.cumsum(sizes) // _STEP
+        for group in np.unique(groups[sizes > 0]):
+            at = np.flatnonzero((groups == group) & (sizes > 0))
+            begin, length = first[at].ravel(), (last[at] - first[at]).ravel()
+            places = order[np.repeat(begin - np.r_[0, np.cumsum(length)[:-1]], length) + np.arange(length.sum())]
+            query = np.repeat(part[at], sizes[at])
+            found = np.bitwise_count(self.codes[places] ^ queries[query]).astype(np.uint64) << _PLACE_BITS | places.astype(np.uint64)
+            closer = (found < best[query, -1]) & (self.owners[places] != own[query])
+            if not closer.any():
+                continue
+            touched = np.unique(query[closer])
+            query = np.r_[query[closer], np.repeat(touched, best.shape[1])]
+            found = np.r_[found[closer], best[touched].ravel()]
+            by_distance = np.lexsort((found, query))
+            query, found = query[by_distance], found[by_distance]
+            # Several segments may lead to the same code.
+            new = np.r_[True, (query[1:] != query[:-1]) | (found[1:] != found[:-1])] | (found == _NONE)
+            query, found = query[new], found[new]
+            heads = np.searchsorted(query, touched)
+            rank = np.arange(len(query)) - np.repeat(heads, np.diff(np.r_[heads, len(query)]))
+            kept = rank < best.shape[1]
+            best[touched] = _NONE
+            best[query[kept], rank[kept]] = found[kept]
+
+
+def _search_blocks(k: int):
+    """Tasks' search: rows come by block, each block's codes in order of their ids before the queries."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, parts, index = None, [], None
+        for b in batches:
+            turns = b.column("block").to_numpy() * 2 + b.column("is_query").to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(np.diff(turns)) + 1).tolist(), len(turns)]
+            for start, stop in zip(cuts, cuts[1:]):
+                if start == stop:
+                    continue
+                rows, is_query = b.slice(start, stop - start), turns[start] % 2
+                if turns[start] // 2 != block:
+                    block, parts, index = turns[start] // 2, [], None
+                if not is_query:
+                    parts.append(rows)
+                    continue
+                if not parts:
+                    continue
+                if index is None:
+                    codes = pa.Table.from_batches(parts)
+                    ids = codes.column("id").combine_chunks()
+                    index = SegmentIndex(codes.column("code").to_numpy().view(np.uint64), pc.index_in(ids, ids).to_numpy())
+                own = pc.index_in(rows.column("id"), ids).fill_null(-1).to_numpy(zero_copy_only=False)
+                best = index.nearest(rows.column("code").to_numpy().view(np.uint64), own, k)
+                query, rank = np.nonzero(best != _NONE)
+                found = best[query, rank]
+                places = (found & np.uint64((1 << 40) - 1)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("id").take(pa.array(query)), rows.column("code").take(pa.array(query)), ids.take(pa.array(places)), pa.array((found >> _PLACE_BITS).astype(np.int32))],
+                    names=["query_id", "query", "neighbour_id", "distance"],
+                )
+
+    return run
+
+
+def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_col: str = "id", code_col: str = "code", block_codes: int = BLOCK_CODES) -> DataFrame:
     """The ``k`` rows of ``codes`` nearest to each row of ``queries`` in Hamming distance.
 
     Both tables have an id and a 64-bit code. Returns ``query_id``, ``rank``
@@ -50,43 +156,19 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_
     no neighbour of its own id. Null ids and codes are left out, repeated rows
     count once. With fewer than ``k`` other rows, all of them are returned.
     """
-    codes = codes.select(F.col(id_col).alias("id"), F.col(code_col).alias("code")).dropna()
-    # Equal codes are one entry with its k + 1 smallest ids: more could never be among k neighbours.
-    first = codes.distinct().withColumn("n", F.row_number().over(Window.partitionBy("code").orderBy("id"))).where(F.col("n") <= k + 1)
-    entries = materialize(first.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    size, total = entries.count(), entries.agg(F.sum(F.size("ids"))).first()[0] or 0
-    segments = max(2, min(8, round(BITS / math.log2(size + 2))))
-    width = BITS // segments + 1
-    index = materialize(entries.select("code", F.inline(_segments(F.col("code"), segments))))
-    active = materialize(queries.select(F.col(id_col).alias("query_id"), F.col(code_col).alias("query")).dropna().distinct())
-    found, done, radius = None, [], 0
-    ends = F.element_at(F.array(*[F.lit(BITS * (i + 1) // segments - BITS * i // segments) for i in range(segments)]), F.col("segment") + 1)
-    while not active.isEmpty():
-        tried = active.select("query_id", "query", F.inline(_segments(F.col("query"), segments))).withColumn("mask", F.explode(_masks(width, radius)))
-        probes = tried.where(F.col("mask") < F.pow(F.lit(2), ends)).select("query_id", "query", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value"))
-        new = probes.join(index, ["segment", "value"]).select("query_id", "query", "code")
-        best = (new if found is None else new.unionByName(found.join(active, ["query_id", "query"], "left_semi"))).distinct()
-        best = best.withColumn("distance", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))))
-        near = best.join(entries, "code").withColumn("own", F.array_contains("ids", F.col("query_id")).cast("int"))
-        order = Window.partitionBy("query_id", "query").orderBy("distance", "code")
-        held = F.sum(F.size("ids") - F.col("own")).over(order)
-        wanted = F.least(F.lit(k), F.lit(total) - F.max("own").over(Window.partitionBy("query_id", "query")))
-        near = materialize(near.withColumns({"held": held, "wanted": wanted}))
-        covered = segments * radius + segments - 1
-        full = near.where((F.col("held") >= F.col("wanted")) & (F.col("distance") <= covered)).select("query_id", "query").distinct()
-        if covered >= BITS or radius >= width:
-            full = active
-        done.append(near.join(full, ["query_id", "query"], "left_semi").select("query_id", "query", "distance", "ids"))
-        active, found = materialize(active.join(full, ["query_id", "query"], "left_anti")), near.select("query_id", "query", "code")
-        radius += 1
-    if not done:
-        return entries.sparkSession.createDataFrame([], f"query_id {codes.schema['id'].dataType.simpleString()}, rank int, neighbour_id {codes.schema['id'].dataType.simpleString()}, distance int")
-    all_found = done[0]
-    for part in done[1:]:
-        all_found = all_found.unionByName(part)
-    pairs = all_found.select("query_id", "query", "distance", F.explode("ids").alias("neighbour_id")).where("neighbour_id <> query_id")
+    columns = [F.col(id_col).alias("id"), F.col(code_col).cast("long").alias("code")]
+    codes, queries = codes.select(*columns).dropna().distinct(), queries.select(*columns).dropna().distinct()
+    # Of equal codes, more than the k + 1 smallest ids could never be among k neighbours.
+    kept = materialize(codes.withColumn("n", F.row_number().over(Window.partitionBy("code").orderBy("id"))).where(F.col("n") <= k + 1).drop("n"))
+    blocks = max(codes.sparkSession.sparkContext.defaultParallelism, -(-kept.count() // block_codes))
+    # An id lies in one block, whatever its codes.
+    placed = kept.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("is_query"), "id", "code")
+    asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("is_query"), "id", "code")
+    dealt = placed.unionByName(asked).repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "is_query", "id", "code")
+    kind = codes.schema["id"].dataType.simpleString()
+    found = dealt.mapInArrow(_search_blocks(k), f"query_id {kind}, query long, neighbour_id {kind}, distance int")
     rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy("distance", "neighbour_id"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "neighbour_id", "distance")
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "neighbour_id", "distance")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
