@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trialframe.functions import distributions as dist
 from trialframe.functions.quantiles import exact_quantiles
 from trialframe.functions.ranking import cumulative_below
-from trialframe.operators import inference, matching, regression
+from trialframe.operators import bootstrap, inference, matching, regression
 
 
 def test_t_distribution_known_values():
@@ -176,3 +176,28 @@ def test_hc3_regression_matches_numpy(spark):
     for j, name in enumerate(["Intercept", "treated", "x"]):
         assert got[name]["coef"] == pytest.approx(b[j], rel=1e-9)
         assert got[name]["std_err"] == pytest.approx(math.sqrt(v[j, j]), rel=1e-8)
+
+
+def test_bootstrap_interval_is_that_of_a_million_resamples(spark):
+    """Small, tied and heavy-tailed arms; drawn counts per distinct value stand for whole resamples."""
+    rng = np.random.default_rng(3)
+    arms = {
+        "small": (np.array([1.0, 2.5, 4.0, 9.0, 3.2, 7.7]), np.array([2.0, 8.1, 5.5, 6.4, 11.0])),
+        "tied": (rng.integers(0, 4, 300).astype(float), rng.integers(0, 5, 200).astype(float)),
+        "heavy": (np.r_[np.zeros(150), np.round(rng.lognormal(3, 1.5, 50), 1), 9000.0], np.r_[np.zeros(100), np.round(rng.lognormal(3, 1.5, 40), 1)]),
+        "constant": (np.full(5, 2.0), np.full(4, 3.0)),
+    }
+    rows = [(g, v, float(y)) for g, pair in arms.items() for v, ys in zip(("control", "treatment"), pair) for y in ys]
+    rows += [("one arm", "control", 1.0), ("small", "control", None), ("small", "treatment", float("nan")), ("small", "holdout", 50.0)]
+    table = spark.createDataFrame(rows, "g string, variant string, y double")
+    got = {r["g"]: r for r in bootstrap.bootstrap_mean_diff(table, ["g"], "y").collect()}
+    assert got["one arm"]["ci_low"] is None and got["one arm"]["mean_diff"] is None
+    assert (got["constant"]["ci_low"], got["constant"]["ci_high"], got["constant"]["significant"]) == (1.0, 1.0, True)
+    for g in ("small", "tied", "heavy"):
+        means = []
+        for ys in arms[g]:
+            values, counts = np.unique(ys, return_counts=True)
+            means.append(np.concatenate([rng.multinomial(len(ys), counts / len(ys), 100_000) @ values / len(ys) for _ in range(10)]))
+        low, high = np.quantile(means[1] - means[0], [0.005, 0.995])
+        se = np.sqrt(sum(ys.var(ddof=1) / len(ys) for ys in arms[g]))
+        assert abs(got[g]["ci_low"] - low) < 0.05 * se and abs(got[g]["ci_high"] - high) < 0.05 * se

@@ -70,5 +70,5 @@ def model_term_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_significance_battery(spark: SparkSession, data_dir: str) -> DataFrame:
     return battery.significance_battery(
-        matched_users(spark, data_dir), ["experiment_id"], "avg_session_dur", "user_id", pre_col="pre_avg_session_dur"
+        matched_users(spark, data_dir), ["experiment_id"], "avg_session_dur", pre_col="pre_avg_session_dur"
     )

@@ -58,7 +58,7 @@ def matched_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("ci_low").alias("ancova_ci_low"), F.col("ci_high").alias("ancova_ci_high"),
         F.col("p_value").alias("ancova_p_value"), F.col("n_obs").alias("n_matched_users"), F.col("r_squared").alias("ancova_r_squared"),
     )
-    bat = battery.significance_battery(matched, ["experiment_id"], "avg_session_dur", "user_id", pre_col="pre_avg_session_dur")
+    bat = battery.significance_battery(matched, ["experiment_id"], "avg_session_dur", pre_col="pre_avg_session_dur")
     out = n_pairs.join(before, "experiment_id", "left").join(after, "experiment_id", "left")
     return out.join(fit, "experiment_id", "left").join(_battery_wide(bat), "experiment_id", "left")
 
@@ -75,7 +75,7 @@ def experiment_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     panel, settings, pairs, matched = _matched(spark, data_dir)
     alpha = settings.select("experiment_id", F.col("alpha").alias("_alpha"), F.col("power").alias("_power"), F.col("mde_pct").alias("_mde"))
     fit = causal.model_term_summary(causal.ancova(matched, settings, log_outcome=True), ["experiment_id"], "ancova_log")
-    bat = _battery_wide(battery.significance_battery(matched, ["experiment_id"], "avg_session_dur", "user_id", pre_col="pre_avg_session_dur"))
+    bat = _battery_wide(battery.significance_battery(matched, ["experiment_id"], "avg_session_dur", pre_col="pre_avg_session_dur"))
     after = _balance_summary(diagnostics.covariate_balance(matched, settings), "after")
     base = planning.control_baselines(panel, ["experiment_id"], "avg_session_dur").join(F.broadcast(alpha), "experiment_id")
     d = planning.effect_size(F.col("baseline_mean"), F.col("baseline_std"), F.col("_mde"))

@@ -38,7 +38,7 @@ def mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_mean_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bootstrap.bootstrap_mean_diff(_samples(spark, data_dir), ["experiment_id", "metric"], "value", unit="unit_id")
+    return bootstrap.bootstrap_mean_diff(_samples(spark, data_dir), ["experiment_id", "metric"], "value")
 
 
 def cuped_adjusted_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +62,12 @@ def benjamini_hochberg(spark: SparkSession, data_dir: str) -> DataFrame:
 def significance_battery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch, rank, bootstrap and CUPED rows per experiment on the user panel."""
     panel = tables.user_panel(spark, data_dir)
-    return battery.significance_battery(panel, ["experiment_id"], "avg_session_dur", "user_id", pre_col="pre_avg_session_dur")
+    return battery.significance_battery(panel, ["experiment_id"], "avg_session_dur", pre_col="pre_avg_session_dur")
 
 
 def effect_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = tables.user_panel(spark, data_dir)
-    bat = battery.significance_battery(panel, ["experiment_id"], "avg_session_dur", "user_id", pre_col="pre_avg_session_dur")
+    bat = battery.significance_battery(panel, ["experiment_id"], "avg_session_dur", pre_col="pre_avg_session_dur")
     return battery.effect_comparison(bat, panel, ["experiment_id"], "avg_session_dur")
 
 
