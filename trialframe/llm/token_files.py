@@ -20,14 +20,16 @@ import struct
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialframe.llm.storage import new_folder, read_file, write_file
-from trialframe.llm.texts import text_bytes, with_row_id, word_lists
+from trialframe.llm.texts import text_bytes, with_row_id
 from trialframe.session import materialize
 from trialframe.sources.tables import read_table
 
@@ -39,7 +41,9 @@ FILE_TEXT_BYTES = 48 << 20
 SAMPLE = 256
 _CACHED_WORDS = 1_000_000
 #: Text whose new words are looked for at a time.
-_GROUP_BYTES = 1 << 20
+_GROUP_BYTES = 4 << 20
+#: Words that the tokenizer gets as one text; longer texts take it more time a word.
+_JOINED_WORDS = 100
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-į]+)([.,]?)")
 
 
@@ -136,41 +140,57 @@ class WordEncoder(dict):
         self.joined = bool(suffix)
 
     def __missing__(self, word: bytes) -> bytes:
-        self[word] = found = self._ids(word.decode("utf-8", "replace")).tobytes()
+        self[word] = found = np.array(self._ids([word.decode("utf-8", "replace")])[0], self.kind).tobytes()
         return found
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        # Without the places of the pieces in the text, which nothing here needs.
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode the plain ones among new ``words`` together."""
-        found = [m for m in map(_PLAIN.fullmatch, map(bytes.decode, words)) if m]
-        bases = list({m[1].lower() for m in found})
-        for i in range(0, len(bases), 1000):
-            part = bases[i : i + 1000]
-            ids = self._ids(" ".join(part))
-            ends = np.flatnonzero(self.last[ids]) + 1
-            if len(ends) != len(part):
-                raise ValueError("the tokenizer doesn't mark the last piece of each word")
-            data, size = ids.tobytes(), ids.itemsize
-            self.update(zip(map(str.encode, part), (data[a * size : b * size] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
-        for m in found:
-            ids = self[m[1].lower().encode()]
-            self[m[0].encode()] = ids + self[m[2].encode()] if m[2] else ids
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        out, start = [], 0
+        """Encode new ``words``: the plain ones together, the others each by itself."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        matches = list(map(_PLAIN.fullmatch, texts))
+        others = [i for i, m in enumerate(matches) if not m]
+        self.update((words[i], np.array(ids, self.kind).tobytes()) for i, ids in zip(others, self._ids([texts[i] for i in others])))
+        found = [(w, m[1].lower().encode(), m[2]) for w, m in zip(words, matches) if m]
+        bases = list({base for _, base, _ in found} - self.keys())
+        joined = [b" ".join(bases[i : i + _JOINED_WORDS]).decode() for i in range(0, len(bases), _JOINED_WORDS)]
+        ids = np.array(list(chain.from_iterable(self._ids(joined))), self.kind)
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(bases):
+            raise ValueError("the tokenizer doesn't mark the last piece of each word")
+        data, cuts = ids.tobytes(), [0, *(ends * ids.itemsize).tolist()]
+        self.update(zip(bases, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+        self.update((word, self[base] + self[mark.encode()] if mark else self[base]) for word, base, mark in found if word != base)
+
+    def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """The ids of each of the binary ``texts``, ``end_id`` after them, as bytes."""
+        sizes, done, start = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)), [], 0
         while start < len(texts):
-            stop, size = start, 0
-            while stop < len(texts) and size < _GROUP_BYTES:
-                size, stop = size + len(texts[stop]), stop + 1
-            if len(self) > _CACHED_WORDS:
-                self.clear()
-            if self.joined and size < 4 * _GROUP_BYTES:
-                self.learn(list(set(b" ".join(texts[start:stop]).split()) - self.keys()))
-            out += [b"".join(b"".join(map(self.__getitem__, words)) for words in word_lists(t, bytes.split)) for t in texts[start:stop]]
+            before = sizes[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(sizes, before + _GROUP_BYTES)))
+            done.append(self._encode_group(texts[start:stop], end_id))
             start = stop
-        return out
+        return pa.concat_arrays(done) if done else pa.array([], pa.binary())
+
+    def _encode_group(self, texts: pa.Array, end_id: int) -> pa.Array:
+        if len(self) > _CACHED_WORDS:
+            self.clear()
+        words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        coded = words.flatten().view(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if self.joined:
+            self.learn([w for w in distinct if w not in self])
+        known = list(map(self.__getitem__, distinct))
+        cuts = np.r_[0, np.cumsum(np.fromiter(map(len, known), np.int64, len(known)))] // np.dtype(self.kind).itemsize
+        pieces = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.frombuffer(b"".join(known), self.kind)))
+        spread = pieces.take(coded.indices)
+        word_ends = np.r_[0, np.cumsum(pc.list_value_length(spread).to_numpy(zero_copy_only=False))]
+        ends = word_ends[np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))]
+        ids = np.insert(spread.flatten().to_numpy(zero_copy_only=False), ends, end_id).astype(self.kind)
+        offsets = np.r_[0, ends + np.arange(1, len(texts) + 1)] * ids.itemsize
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)])
 
 
 @lru_cache(maxsize=1)
@@ -207,11 +227,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID
     shared, folder = spark.sparkContext.broadcast((definition, _bounds(docs, "id", files))), new_folder(spark, "token-files")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(shared.value[0], width), np.array([end_id], f"<u{width}").tobytes()
+        encoder = word_encoder(shared.value[0], width)
         for b in batches:
             keys = zip(b.column("id").to_pylist(), b.column("_row").to_pylist())
             part = [bisect_right(shared.value[1], (d is not None, d or 0, row)) for d, row in keys]
-            ids = pa.array([ids + end for ids in encoder.encode(b.column("text").to_pylist())], pa.binary())
+            ids = encoder.encode(b.column("text"), end_id)
             yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), b.column("id"), b.column("_row"), ids], names=["file", "id", "_row", "ids"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,7 +267,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 own = [ids[a:b].astype("<u4").tobytes() for a, b in zip(starts[i : i + 1000], ends[i : i + 1000])]
                 yield pa.RecordBatch.from_arrays([pa.array(doc_ids[i : i + 1000], pa.int64()), pa.array(starts[i : i + 1000] + first), pa.array(own, pa.binary())], names=["doc_id", "start", "ids"])
 
-    return files.select("path", "start").repartition(F.col("path")).mapInArrow(run, "doc_id long, start long, ids binary")
+    return files.select("path", "start").repartition(max(1, files.count()), "path").mapInArrow(run, "doc_id long, start long, ids binary")
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
