@@ -92,7 +92,9 @@ def exact_quantiles(
     )
     # Values above the bracket are dropped, values below it collapse into one
     # null-valued count per group and level, values inside keep their multiplicity.
-    j = rows.join(brackets, keys).filter(F.col("_x") <= F.col("_hi"))
+    # There are a few brackets per group, and groups are experiments, metrics or columns: without the hint
+    # a hot group's rows would all be shuffled to one task.
+    j = rows.join(F.broadcast(brackets), keys).filter(F.col("_x") <= F.col("_hi"))
     inside = F.when(F.col("_x") >= F.col("_lo"), F.col("_x"))
     counted = j.groupBy(*keys, "n", "_lvl", "_pos", "_r", inside.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys, "_lvl").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -75,11 +75,13 @@ def drop_contaminated_sessions(events: DataFrame, group: Sequence[str] = ("exper
 
 
 def contamination_report(events: DataFrame) -> DataFrame:
-    """Per experiment: sessions before the drop and sessions dropped as contaminated."""
+    """Per experiment: sessions before and after the drop, those dropped as contaminated, and their distinct ids."""
     flagged = flag_contaminated_sessions(session_rollup(events, with_arm_range=True))
     return flagged.groupBy("experiment_id").agg(
-        F.count(F.lit(1)).alias("sessions_in"),
+        F.count(F.lit(1)).alias("sessions_before"),
         F.count_if("contaminated").alias("sessions_dropped"),
+        F.count_distinct(F.when(F.col("contaminated"), F.col("session_id"))).alias("contaminated_ids"),
+        F.count_if(~F.col("contaminated")).alias("sessions_after"),
     )
 
 

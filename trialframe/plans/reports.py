@@ -6,7 +6,7 @@ users, and build every table of the report from that one sample.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.operators import battery, causal, diagnostics, matching, planning
@@ -43,6 +43,7 @@ def _battery_wide(bat: DataFrame) -> DataFrame:
             F.max(F.when(row, F.col("p_value"))).alias(f"{t}_p_value"),
             F.max(F.when(row, F.col("significant").cast("int"))).cast("boolean").alias(f"{t}_significant"),
         ]
+    aggs.append(F.max(F.when(F.col("test") == "mann_whitney", F.col("effect_size"))).alias("rank_biserial"))
     return bat.groupBy("experiment_id").agg(*aggs)
 
 
@@ -63,14 +64,20 @@ def matched_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.join(fit, "experiment_id", "left").join(_battery_wide(bat), "experiment_id", "left")
 
 
+def _agrees(significant: str, effect: str) -> Column:
+    """The test is significant and points the way of the matched effect."""
+    return F.coalesce(F.col(significant) & (F.signum(F.col(effect)) == F.signum(F.col("pct_lift"))), F.lit(False))
+
+
 def experiment_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ship, do-not-ship or keep-running verdict per experiment.
+    """Ship, do-not-ship or keep-running verdict for every experiment in the settings.
 
     Ship needs a significant matched log-ANCOVA effect with a positive lift,
     agreement of the Welch and rank tests with it in sign and significance,
     balance after matching (every ``|smd| <= 0.1``) and at least the required
     arm size for the planned effect. A significant negative effect is
-    ``do_not_ship``; anything else is ``keep_running``.
+    ``do_not_ship``; anything else, also an experiment without matched users or
+    of unknown balance, is ``keep_running``.
     """
     panel, settings, pairs, matched = _matched(spark, data_dir)
     alpha = settings.select("experiment_id", F.col("alpha").alias("_alpha"), F.col("power").alias("_power"), F.col("mde_pct").alias("_mde"))
@@ -81,19 +88,15 @@ def experiment_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     d = planning.effect_size(F.col("baseline_mean"), F.col("baseline_std"), F.col("_mde"))
     plan = base.select("experiment_id", planning.sample_size(d, F.col("_alpha"), F.col("_power")).alias("required_n_per_group"))
     j = (
-        fit.select("experiment_id", "pct_lift", "ci_low", "ci_high", "p_value", "n_obs")
-        .join(F.broadcast(alpha), "experiment_id", "left")
+        alpha.join(fit.select("experiment_id", "pct_lift", "ci_low", "ci_high", "p_value", "n_obs"), "experiment_id", "left")
         .join(bat, "experiment_id", "left")
         .join(after, "experiment_id", "left")
         .join(plan, "experiment_id", "left")
     )
     significant = F.coalesce(F.col("p_value") < F.col("_alpha"), F.lit(False))
     positive = F.col("pct_lift") > 0
-    same_sign = F.coalesce(F.signum(F.col("welch_pct_lift")) == F.signum(F.col("pct_lift")), F.lit(False))
-    welch_agrees = F.coalesce(F.col("welch_significant"), F.lit(False)) & same_sign
-    rank_agrees = F.coalesce(F.col("mann_whitney_significant"), F.lit(False))
-    agree = welch_agrees & rank_agrees
-    balanced = F.coalesce(F.col("max_abs_smd_after") <= BALANCE_LIMIT, F.lit(True))
+    agree = _agrees("welch_significant", "welch_pct_lift") & _agrees("mann_whitney_significant", "rank_biserial")
+    balanced = F.coalesce(F.col("max_abs_smd_after") <= BALANCE_LIMIT, F.lit(False))
     n_per_arm = (F.col("n_obs") / 2).cast("long")
     powered = F.coalesce(n_per_arm >= F.col("required_n_per_group"), F.lit(False))
     verdict = (
@@ -104,7 +107,7 @@ def experiment_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select(
         "experiment_id",
         F.col("pct_lift").alias("lift"), "ci_low", "ci_high", "p_value", F.col("_alpha").alias("alpha"),
-        significant.alias("significant"), F.col("n_obs").alias("users_analysed"),
+        significant.alias("significant"), F.coalesce("n_obs", F.lit(0)).cast("long").alias("users_analysed"),
         agree.alias("tests_agree"), balanced.alias("balanced"), "max_abs_smd_after",
         "required_n_per_group", powered.alias("sufficiently_powered"), verdict.alias("verdict"),
     )
