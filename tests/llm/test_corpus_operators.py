@@ -204,3 +204,11 @@ def test_language_model_counts_and_held_out_scores(spark):
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
     assert language_model.score_texts(docs(spark, [(10**6, "zq xj")])).first().score < 0
     assert language_model.score_texts(docs(spark, [])).count() == 0
+
+
+def test_language_model_tells_word_order(spark):
+    cycle = ["river", "stone", "garden", "window", "paper", "little"]
+    rows = [(i, " ".join(cycle[(i + j) % 6] for j in range(30))) for i in range(300)]
+    rows += [(1001, " ".join(cycle * 5)), (1002, " ".join(cycle[::-1] * 5))]
+    got = {r.doc_id: r for r in language_model.score_texts(docs(spark, rows)).collect()}
+    assert math.isclose(got[1001].base_score, got[1002].base_score) and got[1001].score > got[1002].score + 10

@@ -1,16 +1,15 @@
 """Text scores from a language model learned from the corpus.
 
-A word that the corpus has is coded by its count; any word can also be spelled.
-Spelling goes bit by bit: one predictor for each context length looks up its
-hashed context in a table of bit counts, a gate (how many of the contexts were
-seen) picks the weights that mix the predictions in the logistic domain, and
-an adaptive map corrects the mixed probability by how such probabilities
-turned out. Weights and map are refined word after word while the corpus's
-words are read. A word's cost is worked out once, however often it occurs.
-
-Texts come in kinds (languages) with word shares of their own. A text's
-probability is that of all kinds together, so the words themselves tell which
-kind they are from; the text's own label is never used.
+A text is predicted bit by bit from its first word to its end. Predictors look
+up their hashed contexts in tables of bit counts: the last bytes, across word
+borders; the word so far; and the word so far with the word before it. A gate
+(how many of the contexts were seen) picks the weights that mix the
+predictions in the logistic domain, and an adaptive map corrects the mixed
+probability by how such probabilities turned out. Weights and map are refined
+while the texts are read, each piece being predicted before it is counted.
+
+All contexts of a word lie in it and the word before it, so the bits of equal
+pairs of neighbours are worked out once for a group of texts.
 """
 
 from __future__ import annotations
@@ -18,10 +17,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,248 +30,282 @@ from trialframe.llm.texts import spaced_words, text_bytes, with_row_id, word_lis
 from trialframe.session import materialize
 from trialframe.sources.tables import read_table
 
-#: Context lengths in bytes, within the word; each has a table of 2**TABLE_BITS bit contexts.
-ORDERS, TABLE_BITS = (1, 2, 3, 5), 18
+#: Lengths in bytes of the contexts that cross word borders.
+ORDERS = (2, 3, 5)
+#: Each predictor has a table of 2**TABLE_BITS bit contexts; two more than ORDERS know words.
+PREDICTORS, TABLE_BITS = len(ORDERS) + 2, 21
 #: The adaptive map has so many steps of half a logistic unit.
 STEPS = 33
-RATE, PIECE = 0.3, 1 << 14
-#: Tasks that each gather a whole set of tables; their number bounds what is merged.
-MODEL_TASKS = 64
+RATE = 0.2
+#: Bytes predicted at a time, and words of the texts whose pairs are gathered.
+PIECE, GROUP_WORDS = 1 << 13, 1 << 20
+#: Tasks that each gather a whole set of tables, and counts sent at a time; they bound what is merged.
+MODEL_TASKS, SENT = 64, 1 << 18
 #: Words with at least this share of all tokens, at most a million, are known to every task.
 FREQUENT = 1e-6
-#: The most frequent kinds have word counts of their own, the others share the last.
-KINDS = 6
+#: Stands before the first word of a text and after its last; no word holds it.
+END = b"\n"
 _HELD_WORDS = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_UNMIX = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-def _bits(flat: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each bit of the bytes: the slot of every predictor's context, and the bit. Words end in a space."""
-    contexts, context, inside = [], np.zeros(len(flat), np.uint64), np.ones(len(flat), bool)
-    for back in range(1, max(ORDERS) + 1):
-        before = np.r_[np.full(back, 32, np.uint8), flat[:-back]][: len(flat)]
-        context = np.where(inside, (context + before + np.uint64(back)) * _MIX, context)
-        inside &= before != 32
-        if back in ORDERS:
-            contexts.append(context)
-    for k in range(8):
-        node = ((flat.astype(np.uint64) | np.uint64(256)) >> np.uint64(8 - k)) * np.uint64(0xD6E8FEB86659FD93)
-        slots = [(((c + node) * _MIX) >> np.uint64(64 - TABLE_BITS)).astype(np.int64) + (i << TABLE_BITS) for i, c in enumerate(contexts)]
-        yield np.stack(slots), flat >> (7 - k) & 1
+class _Codes(dict):
+    def __missing__(self, word: bytes) -> int:
+        self[word] = code = len(self)
+        return code
 
 
-def _flat(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The words with a space after each, and where each starts."""
-    return np.frombuffer(b" ".join(words) + b" ", np.uint8), np.cumsum([0, *(len(w) + 1 for w in words[:-1])])
+class Pairs:
+    """The distinct pairs of neighbouring words in a group of texts.
 
+    ``n`` counts each pair; ``place`` gives the pair of each word in the group, and ``text`` its text.
+    """
 
-class Speller:
-    """Bit counts of the contexts, mixing weights for each gate, and the adaptive map."""
+    def __init__(self, words: list[bytes], before: np.ndarray, after: np.ndarray, text: np.ndarray):
+        pairs, self.place, self.n = np.unique(before << 32 | after, return_inverse=True, return_counts=True)
+        self.text, self.before, self.after = text, pairs >> 32, pairs & 0xFFFFFFFF
+        self.flat = np.frombuffer(b" ".join(words) + b" ", np.uint8)
+        self.lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        start = np.repeat(self.starts, self.lengths)
+        self.at = np.arange(len(self.flat)) - start
+        # the bytes before each byte that belong to its word: the last ones, and a hash of all
+        self.last = np.zeros(len(self.flat), np.uint64)
+        for back in range(1, max(ORDERS) + 1):
+            shifted = np.r_[np.zeros(back, np.uint8), self.flat[:-back]][: len(self.flat)]
+            self.last |= np.where(self.at >= back, shifted, 0).astype(np.uint64) << np.uint64(8 * back - 8)
+        power = lambda x: np.cumprod(np.r_[np.uint64(1), np.full(len(self.flat) - 1, x)])
+        sums = np.cumsum((self.flat + np.uint64(1)) * power(_MIX)) - (self.flat + np.uint64(1)) * power(_MIX)
+        self.prefix = (sums - sums[start]) * power(_UNMIX)[start]
+        ends = self.starts + self.lengths - 1
+        self.tail, self.whole = self.last[ends] << np.uint64(8) | np.uint64(32), (self.prefix[ends] + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+
+    def pieces(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Some pairs at a time: which, where the second word of each starts, its bytes, and their contexts."""
+        sizes = self.lengths[self.after]
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PIECE)) + 1
+        for i, j in zip([0, *cuts], [*cuts, len(sizes)]):
+            size, after = sizes[i:j], self.after[i:j]
+            starts = np.cumsum(size) - size
+            at = np.arange(size.sum()) + np.repeat(self.starts[after] - starts, size)
+            last = self.last[at] | np.repeat(self.tail[self.before[i:j]], size) << (np.minimum(self.at[at], max(ORDERS)) * 8).astype(np.uint64)
+            contexts = [last & np.uint64((1 << 8 * n) - 1) for n in ORDERS]
+            contexts += [self.prefix[at], self.prefix[at] ^ np.repeat(self.whole[self.before[i:j]], size)]
+            yield slice(i, j), starts, self.flat[at], np.stack(contexts)
+
+
+def word_pairs(texts: Iterator[bytes]) -> Iterator[Pairs]:
+    """The pairs of ``texts`` in groups; a long text may be in several."""
+    known, before, after, text, held = _Codes(), [], [], [], 0
+    for i, t in enumerate(texts):
+        last = END
+        for words in chain(word_lists(t, spaced_words), ([END],)):
+            codes = np.fromiter(map(known.__getitem__, chain((last,), words)), np.int64, len(words) + 1)
+            before.append(codes[:-1])
+            after.append(codes[1:])
+            text.append(np.full(len(words), i))
+            last, held = words[-1] if words else last, held + len(words)
+            if held >= GROUP_WORDS:
+                yield Pairs(list(known), *map(np.concatenate, (before, after, text)))
+                known, before, after, text, held = _Codes(), [], [], [], 0
+    if held:
+        yield Pairs(list(known), *map(np.concatenate, (before, after, text)))
+
+
+def _bits(flat: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each bit of the bytes: the slot of every predictor's context, and the bit. Half a byte's slots lie together."""
+    tables = (np.arange(PREDICTORS) << TABLE_BITS)[:, None]
+    for half in (flat >> 4, flat & 15):
+        mixed = (contexts ^ contexts >> np.uint64(29)) * _MIX
+        lines = ((mixed >> np.uint64(68 - TABLE_BITS)).astype(np.int64) << 4) + tables
+        node = np.ones(len(flat), np.int64)
+        for k in (3, 2, 1, 0):
+            bit = half >> k & 1
+            yield lines + node, bit
+            node = 2 * node + bit
+        contexts = mixed + node.astype(np.uint64)
+
+
+class BitModel:
+    """Log odds of the contexts' bits, mixing weights for each gate, and the adaptive map."""
+
+    def __init__(self):
+        self.odds = np.zeros(PREDICTORS << TABLE_BITS, np.float32)
+        self.weights = np.full((PREDICTORS + 1, PREDICTORS), 0.3, np.float32)
+        self.map = np.tile((np.arange(STEPS) - STEPS // 2) / 2, (PREDICTORS + 1, 1)).astype(np.float32)
 
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts.astype(np.float32)
-        self.weights = np.full((len(ORDERS) + 1, len(ORDERS) + 1), 0.3, np.float32)
-        self.weights[:, -1] = 0
-        self.map = np.tile((np.arange(STEPS) - STEPS // 2) / 2, (len(ORDERS) + 1, 1)).astype(np.float32)
+    @staticmethod
+    def log_odds(counts: np.ndarray) -> np.ndarray:
+        return np.log((counts[..., 1] + np.float32(0.3)) / (counts[..., 0] + np.float32(0.3)))
 
-    def mixed(self, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Gate, inputs and mixed prediction, as log odds of a set bit."""
-        gate = (zeros + ones > 0).sum(0)
-        inputs = np.vstack([np.log((ones + 0.2) / (zeros + 0.2)), np.ones((1, len(gate)), np.float32)])
-        return gate, inputs, np.einsum("ij,ji->i", self.weights[gate], inputs)
+    def mixed(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gate and mixed prediction, as log odds of a set bit."""
+        gate = np.count_nonzero(inputs, axis=0)
+        return gate, (self.weights @ inputs).ravel().take(gate * inputs.shape[1] + np.arange(inputs.shape[1]))
 
     @staticmethod
-    def step(mixed: np.ndarray) -> np.ndarray:
-        return np.clip(np.rint(mixed * 2) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
-
-    def refine(self, words: list[bytes], seen: np.ndarray) -> None:
-        """Learn weights from words that are part of the counts, each predicted as if it were new; ``seen`` counts the map's outcomes."""
-        flat, _ = _flat(words)
-        for i in range(0, len(flat), PIECE):
-            for slots, bit in _bits(flat[i : i + PIECE]):
-                zeros, ones = np.maximum(self.counts[slots, 0] - (1 - bit), 0), np.maximum(self.counts[slots, 1] - bit, 0)
-                gate, inputs, mixed = self.mixed(zeros, ones)
-                error = bit - 1 / (1 + np.exp(-mixed))
-                n = np.maximum(np.bincount(gate, minlength=len(self.weights)), 1)
-                for k, x in enumerate(inputs):
-                    self.weights[:, k] += RATE * np.bincount(gate, error * x, len(self.weights)) / n
-                seen += np.bincount((gate * STEPS + self.step(mixed)) * 2 + bit, minlength=seen.size).reshape(seen.shape)
-
-    def cost(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word's spelling, its end included."""
-        flat, starts = _flat(words)
-        total = np.zeros(len(flat))
-        for i in range(0, len(flat), 4 * PIECE):
-            # a piece begins with the bytes before it, which are its first contexts
-            lead = min(i, max(ORDERS))
-            part = slice(i - lead, i + 4 * PIECE)
-            for slots, bit in _bits(flat[part]):
-                gate, _, mixed = self.mixed(self.counts[slots, 0], self.counts[slots, 1])
-                odds = (mixed + self.map[gate, self.step(mixed)]) / 2
-                total[part][lead:] -= np.logaddexp(0, np.where(bit, -odds, odds))[lead:] / math.log(10)
-        return np.add.reduceat(total, starts)
+    def step(gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+        return gate * STEPS + np.clip(np.rint(mixed * 2) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
+
+    def learn(self, pairs: Pairs, counts: np.ndarray, seen: np.ndarray) -> None:
+        """Predict the pairs, refine the weights by the errors, then add to the bits' ``counts``; ``seen`` counts the map's outcomes."""
+        for which, _, flat, contexts in pairs.pieces():
+            n = np.repeat(pairs.n[which].astype(np.float32), pairs.lengths[pairs.after[which]])
+            added, share = np.tile(n.astype(counts.dtype), PREDICTORS), np.zeros((len(self.weights), len(n)), np.float32)
+            for slots, bit in _bits(flat, contexts):
+                inputs = self.log_odds(counts.view(np.uint64).take(slots).view(np.uint32).reshape(*slots.shape, 2).astype(np.float32))
+                gate, mixed = self.mixed(inputs)
+                place = gate * len(n) + np.arange(len(n))
+                share.reshape(-1)[place] = n * (bit - 1 / (1 + np.exp(-mixed)))
+                outcomes = np.bincount(self.step(gate, mixed) * 2 + bit, n, seen.size).reshape(seen.shape)
+                self.weights += RATE * (share @ inputs.T) / np.maximum(outcomes.sum((1, 2)), 1000).astype(np.float32)[:, None]
+                share.reshape(-1)[place] = 0
+                seen += outcomes
+                np.add.at(counts.reshape(-1), (2 * slots + bit).ravel(), added)
+
+    def cost(self, pairs: Pairs) -> np.ndarray:
+        """log10 probability of each pair's second word after the first."""
+        total = np.zeros(len(pairs.n))
+        for which, starts, flat, contexts in pairs.pieces():
+            bits = np.zeros(len(flat), np.float32)
+            for slots, bit in _bits(flat, contexts):
+                gate, mixed = self.mixed(self.odds.take(slots))
+                odds = (mixed + self.map.take(self.step(gate, mixed))) / 2
+                bits += np.log(1 + np.exp(np.where(bit, -odds, odds)))
+            total[which] = np.add.reduceat(bits, starts, dtype=np.float64) / -math.log(10)
+        return total
 
 
 def _remainder(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
-def count_words(docs: DataFrame, kinds: int) -> DataFrame:
-    """``word``, ``n`` (its count in the rows of ``docs`` with ``learn``) and ``by_kind``; words of other rows have 0."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word`` and ``n``, its count in the rows of ``docs`` with ``learn``; words of other rows have 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: list[Counter] = [Counter() for _ in range(kinds)]
+        counts: Counter = Counter()
         for b in batches:
-            for text, learn, kind in zip(b.column("text"), b.column("learn").to_pylist(), b.column("kind").to_pylist()):
+            for text, learn in zip(b.column("text"), b.column("learn").to_pylist()):
                 for words in word_lists(text.as_py(), spaced_words):
-                    counts[kind].update(words if learn else dict.fromkeys(words, 0))
-                if sum(map(len, counts)) > _HELD_WORDS:
-                    yield from map(rows, range(kinds), counts)
-                    counts = [Counter() for _ in range(kinds)]
-        yield from map(rows, range(kinds), counts)
+                    counts.update(words if learn else dict.fromkeys(words, 0))
+                if len(counts) > _HELD_WORDS:
+                    yield rows(counts)
+                    counts = Counter()
+        yield rows(counts)
 
-    def rows(kind: int, counts: Counter) -> pa.RecordBatch:
-        columns = [pa.array(counts.keys(), pa.binary()), pa.array([kind] * len(counts), pa.int32()), pa.array(counts.values(), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, names=["word", "kind", "n"])
+    def rows(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
-    counted = docs.select("text", "learn", "kind").mapInArrow(run, "word binary, kind int, n long")
-    by_kind = F.array(*[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)) for k in range(kinds)])
-    return materialize(counted.groupBy("word").agg(F.sum("n").alias("n"), by_kind.alias("by_kind")))
+    counted = docs.select("text", "learn").mapInArrow(run, "word binary, n long")
+    return materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def learn_spelling(words: DataFrame) -> Speller:
-    """Learn bit counts, then weights and map, from all words with a count."""
-    spark = words.sparkSession
-    known = words.where("n > 0").select("word").coalesce(min(MODEL_TASKS, spark.sparkContext.defaultParallelism))
-    size = len(ORDERS) << TABLE_BITS
+def learn_bits(docs: DataFrame) -> BitModel:
+    """Learn bit counts, weights and map from all texts of ``docs``."""
+    tasks = min(MODEL_TASKS, docs.sparkSession.sparkContext.defaultParallelism)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * size, np.int64)
-        for b in batches:
-            flat, _ = _flat(b.column("word").to_pylist()) if b.num_rows else (np.empty(0, np.uint8), None)
-            for slots, bit in _bits(flat) if len(flat) else ():
-                counts += np.bincount((slots * 2 + bit).ravel(), minlength=2 * size)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
-
-    merged = known.mapInArrow(gather, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).select(F.col("slot").cast("int"), F.col("n").cast("float"))
-    table, counts = merged.toArrow(), np.zeros(2 * size, np.float32)
-    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
-    speller = Speller(counts.reshape(-1, 2))
-    shared = spark.sparkContext.broadcast(speller)
-
-    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen, n = shared.value, np.zeros((*speller_shape, 2)), 0
-        for b in batches:
-            if b.num_rows:
-                own.refine(b.column("word").to_pylist(), seen)
-                n += b.num_rows
-        yield pa.RecordBatch.from_pydict({"n": pa.array([n]), "weights": pa.array([(own.weights * n).ravel().tolist()]), "seen": pa.array([seen.ravel().tolist()])})
-
-    speller_shape = speller.map.shape
-    tasks = known.mapInArrow(refine, "n long, weights array<double>, seen array<double>").where("n > 0").collect()
-    if tasks:
-        speller.weights = (np.sum([r.weights for r in tasks], 0) / sum(r.n for r in tasks)).reshape(speller.weights.shape).astype(np.float32)
-        seen = np.sum([r.seen for r in tasks], 0).reshape(*speller_shape, 2)
-        expected = 1 / (1 + np.exp(-speller.map))
-        speller.map = np.log((seen[..., 1] + 4 * expected) / (seen[..., 0] + 4 * (1 - expected))).astype(np.float32)
-    return speller
-
-
-def score_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", folds: int = 7, held_out: int = 2, kind_col: str | None = None) -> DataFrame:
+        model, counts, n = BitModel(), np.zeros((PREDICTORS << TABLE_BITS, 2), np.uint32), 0
+        seen = np.zeros((*model.map.shape, 2))
+        for pairs in word_pairs(t.as_py() for b in batches for t in b.column("text")):
+            model.learn(pairs, counts, seen)
+            n += len(pairs.place)
+        if n:
+            yield sent(-1, np.r_[n, n * model.weights.ravel(), seen.ravel()])
+            for i, part in enumerate(counts.reshape(-1, SENT)):
+                if part.any():
+                    yield sent(i, part.astype(np.float32))
+
+    def sent(part: int, values: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([values.tobytes()], pa.binary())], names=["part", "data"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        part = rows["part"][0].as_py()
+        return pa.Table.from_batches([sent(part, sum(np.frombuffer(x.as_py(), np.float32 if part >= 0 else np.float64) for x in rows["data"]))])
+
+    schema, model = "part int, data binary", BitModel()
+    merged = docs.select("text").coalesce(tasks).mapInArrow(gather, schema).groupBy("part").applyInArrow(add, schema)
+    counts = np.zeros((2 * len(model.odds) // SENT, SENT), np.float32)
+    for r in merged.toLocalIterator():
+        if r.part >= 0:
+            counts[r.part] = np.frombuffer(r.data, np.float32)
+            continue
+        n, weights, seen = np.split(np.frombuffer(r.data), [1, 1 + model.weights.size])
+        model.weights = (weights / n).reshape(model.weights.shape).astype(np.float32)
+        seen, expected = seen.reshape(*model.map.shape, 2), 1 / (1 + np.exp(-model.map))
+        model.map = np.log((seen[..., 1] + 4 * expected) / (seen[..., 0] + 4 * (1 - expected))).astype(np.float32)
+    model.odds = model.log_odds(counts.reshape(-1, 2))
+    return model
+
+
+def score_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", folds: int = 7, held_out: int = 2) -> DataFrame:
     """Score every row of ``docs`` by a model learned from the rows outside the held-out fold.
 
     A text is its white-space separated words and one end. Returns the id
     column, ``held_out``, ``n_tokens``, ``n_known`` (tokens that the learning rows
     have), ``train_tokens``, ``base_score`` (add-one unigram log10 probability),
     ``score`` (the model's log10 probability) and ``bits_per_byte``. Null and empty
-    texts consist of the end. ``kind_col`` tells the kinds of the learning rows apart. Rows with null ids are learned from. Repeated
+    texts consist of the end. Rows with null ids are learned from. Repeated
     rows count each time.
     """
     spark, fold = docs.sparkSession, F.coalesce(_remainder(id_col, folds) == held_out, F.lit(False))
-    label = F.coalesce(F.col(kind_col).cast("string"), F.lit("")) if kind_col else F.lit("")
-    rows = with_row_id(docs.select(F.col(id_col).alias("id"), text_bytes(text_col), (~fold).alias("learn"), label.alias("label")))
-    sizes = rows.where("learn").groupBy("label").count().orderBy(F.desc("count"), "label").limit(KINDS - 1).collect()
-    ends, kinds = rows.where("learn").count(), len(sizes) + 1
-    kind = F.coalesce(F.array_position(F.array(F.lit(None).cast("string"), *[F.lit(r.label) for r in sizes]), F.col("label")) - 2, F.lit(-1))
-    rows = rows.withColumn("kind", F.when(kind >= 0, kind).otherwise(kinds - 1).cast("int"))
-    texts = [r["count"] for r in sizes]
-    texts = np.array([*texts, ends - sum(texts)])
-    words = count_words(rows, kinds)
-    total, distinct, once, *own = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), *[F.coalesce(F.sum(F.col("by_kind")[k]), F.lit(0)) for k in range(kinds)]).first()
+    rows = docs.select(F.col(id_col).alias("id"), text_bytes(text_col), (~fold).alias("learn"))
+    ends, words = rows.where("learn").count(), count_words(rows)
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     tokens, distinct = total + ends, distinct + (ends > 0)
     base = math.log10(tokens + distinct + 1)
-    speller = spark.sparkContext.broadcast(learn_spelling(words))
-    # Share of ends; and share of words not seen before, estimated by those seen once.
-    end, novel = (ends + 0.5) / (tokens + 1), (once + 1) / (total + 1)
-
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if b.num_rows:
-                spelled = np.log10(novel) + speller.value.cost(b.column("word").to_pylist())
-                n = b.column("n").to_numpy()
-                counted = np.log10(np.maximum(n * (1 - novel) / max(total, 1), 1e-300))
-                overall = np.logaddexp(spelled * math.log(10), counted * math.log(10))
-                by_kind = np.stack(b.column("by_kind").to_numpy(zero_copy_only=False))
-                # a kind's own counts, and for what it lacks the overall shares
-                score = np.logaddexp(np.log(np.maximum(by_kind, 1e-300)), overall[:, None] + np.log(spare)) - np.log(np.array(own) + spare)
-                score = pa.array((score / math.log(10) + math.log10(1 - end)).tolist(), pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([b.column("word"), b.column("n"), score], names=["word", "n", "score"])
-
-    spare = novel * np.array(own) + 1
-    priced = materialize(words.mapInArrow(price, "word binary, n long, score array<double>"))
-    frequent = priced.where(F.col("n") >= max(1.0, FREQUENT * tokens)).toArrow()  # at most 1 / FREQUENT words
+    frequent = words.where(F.col("n") >= max(1.0, FREQUENT * tokens)).toArrow()  # at most 1 / FREQUENT words
     known = {w: i for i, w in enumerate(frequent["word"].to_pylist())}
-    shared = spark.sparkContext.broadcast((known, np.r_[np.log10(frequent["n"].to_numpy() + 1.0), 0], np.vstack([*frequent["score"].to_pylist(), [0.0] * kinds])))
+    shared = spark.sparkContext.broadcast((known, np.r_[np.log10(frequent["n"].to_numpy() + 1.0), 0]))
+    model = spark.sparkContext.broadcast(learn_bits(rows.where("learn")))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with the sums over frequent words, and one for each other word in it."""
-        index, logs, scores = shared.value
-        names = ["_row", "key", "n", "n_known", "base", "score", "tokens"]
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.list_(pa.float64()), pa.int64()]
+        """A row for each text with its score and the sums over frequent words, and one for each other word in it."""
+        index, logs = shared.value
+        names = ["_row", "key", "n", "n_known", "base", "score", "tokens", "id", "learn", "bytes"]
         for b in batches:
-            texts, others = [], Counter()
+            texts, others, score = [], Counter(), np.zeros(b.num_rows)
+            for pairs in word_pairs(t.as_py() for t in b.column("text")):
+                score += np.bincount(pairs.text, model.value.cost(pairs)[pairs.place], b.num_rows)
             for row, text in zip(b.column("_row").to_pylist(), b.column("text")):
-                sums = [0, 0.0, np.zeros(kinds), 0]
+                sums = [0, 0.0, 0]
                 for part in word_lists(text.as_py(), spaced_words):
                     found = np.fromiter(map(index.get, part, repeat(len(index))), np.int64, len(part))
                     rare = np.flatnonzero(found == len(index))
-                    sums = [sums[0] + len(part) - len(rare), sums[1] + logs[found].sum(), sums[2] + scores[found].sum(0), sums[3] + len(part)]
+                    sums = [sums[0] + len(part) - len(rare), sums[1] + logs[found].sum(), sums[2] + len(part)]
                     others.update((row, part[i]) for i in rare.tolist())
-                texts.append((row, *sums[:2], sums[2].tolist(), sums[3]))
-            row, n_known, base_sum, score, tokens_ = zip(*texts) if texts else [()] * 5
-            none = repeat(None, len(row))
+                texts.append(sums)
+            n_known, base_sum, tokens_ = zip(*texts) if texts else [()] * 3
+            row, size = b.column("_row"), pc.binary_length(b.column("text")).cast(pa.int64())
             # a text's own row needs no word: its key only spreads it
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip((row, row, none, n_known, base_sum, score, tokens_), types)], names=names)
+            own = [row, row, pa.nulls(b.num_rows, pa.int32()), pa.array(n_known, pa.int64()), pa.array(base_sum, pa.float64()), pa.array(score), pa.array(tokens_, pa.int64()), b.column("id"), b.column("learn"), size]
+            yield pa.RecordBatch.from_arrays(own, names=names)
             keys = np.fromiter((xxhash.xxh64_intdigest(w, 42) for _, w in others), np.uint64, len(others)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array([r for r, _ in others], pa.int64()), pa.array(keys), pa.array(others.values(), pa.int32()), *(pa.nulls(len(others), k) for k in types[3:])], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array([r for r, _ in others], pa.int64()), pa.array(keys), pa.array(others.values(), pa.int32()), *(pa.nulls(len(others), c.type) for c in own[3:])], names=names)
 
-    looked_up = rows.select("_row", "text").mapInArrow(look_up, "_row long, key long, n int, n_known long, base double, score array<double>, tokens long")
-    rest = priced.where(F.col("n") < max(1.0, FREQUENT * tokens)).select(F.xxhash64("word").alias("key"), F.col("n").alias("count"), F.col("score").alias("word_score"))
-    both = looked_up.join(rest, "key", "left")
+    schema = f"_row long, key long, n int, n_known long, base double, score double, tokens long, id {rows.schema['id'].dataType.simpleString()}, learn boolean, bytes long"
+    looked_up = with_row_id(rows).mapInArrow(look_up, schema)
+    rest = words.where(F.col("n") < max(1.0, FREQUENT * tokens)).select(F.xxhash64("word").alias("key"), F.col("n").alias("count"))
     word = F.col("n").isNotNull()
-    sums = both.groupBy("_row").agg(
+    sums = looked_up.join(rest, "key", "left").groupBy("_row").agg(
         F.sum(F.when(word, F.when(F.col("count") > 0, F.col("n")).otherwise(0)).otherwise(F.col("n_known"))).alias("n_known"),
         F.sum(F.when(word, F.col("n") * F.log10(F.col("count") + 1.0)).otherwise(F.col("base"))).alias("base"),
-        *[F.sum(F.when(word, F.col("n") * F.col("word_score")[k]).otherwise(F.col("score")[k])).alias(f"score{k}") for k in range(kinds)],
-        F.max("tokens").alias("tokens"),
+        *[F.max(c).alias(c) for c in ("score", "tokens", "id", "learn", "bytes")],
     )
-    shares = (texts + 0.5) / (ends + 0.5 * kinds)
-    joint = [F.col(f"score{k}") + math.log10(shares[k]) for k in range(kinds)]
-    most = F.greatest(*joint, F.lit(-math.inf))
-    score = most + F.log10(sum((F.pow(F.lit(10.0), x - most) for x in joint[1:]), F.pow(F.lit(10.0), joint[0] - most))) + math.log10(end)
-    return rows.select("_row", "id", "learn", F.octet_length("text").alias("bytes")).join(sums, "_row").select(
+    return sums.select(
         F.col("id").alias(id_col),
         (~F.col("learn")).alias("held_out"),
         (F.col("tokens") + 1).alias("n_tokens"),
         (F.col("n_known") + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + math.log10(ends + 1) - (F.col("tokens") + 1) * base).alias("base_score"),
-        score.alias("score"),
-        (-score * math.log2(10) / (F.col("bytes") + 1)).alias("bits_per_byte"),
+        "score",
+        (-F.col("score") * math.log2(10) / (F.col("bytes") + 1)).alias("bits_per_byte"),
     )
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document."""
-    return score_texts(read_table(spark, data_dir, "documents"), kind_col="lang")
+    return score_texts(read_table(spark, data_dir, "documents"))
