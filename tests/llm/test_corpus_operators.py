@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 
 from trialframe.llm import binary_search, decontamination, language_model, licenses, packing, token_files, toxicity, url_filter, warc
+from trialframe.llm.texts import with_row_id
 
 DOCS = "doc_id long, text string, n_words string, score string"
 ODD = [(None, None, "x", "y"), (None, "one two", "x", "y"), (3, "", None, None), (3, "", None, None), (4, " \n\t", None, None), (-5, "È Été, Ça!", None, None)]
@@ -212,3 +213,19 @@ def test_language_model_tells_word_order(spark):
     rows += [(1001, " ".join(cycle * 5)), (1002, " ".join(cycle[::-1] * 5))]
     got = {r.doc_id: r for r in language_model.score_texts(docs(spark, rows)).collect()}
     assert math.isclose(got[1001].base_score, got[1002].base_score) and got[1001].score > got[1002].score + 10
+
+
+def test_row_numbers_outlast_a_change_of_cores(spark, tmp_path):
+    path, cores, splits = str(tmp_path / "docs"), "spark.default.parallelism", "spark.sql.leafNodeDefaultParallelism"
+    spark.range(0, 240, 1, 24).write.parquet(path)
+    conf, before = spark.sparkContext._jsc.sc().conf(), spark.conf.get(splits, None)
+    spark.conf.unset(splits)
+    conf.set(cores, "12")
+    try:
+        numbered = with_row_id(spark.read.parquet(path))
+        first = {r.id: r._row for r in numbered.select("id", "_row").collect()}
+        conf.set(cores, "2")
+        assert {r.id: r._row for r in numbered.select("_row", "id").collect()} == first
+    finally:
+        conf.remove(cores)
+        spark.conf.unset(splits) if before is None else spark.conf.set(splits, before)

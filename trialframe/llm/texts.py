@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 _WORD_TABLE = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
 _SPACE = re.compile(rb"[\t-\r ]")
+_SPLIT_FOR = "spark.sql.leafNodeDefaultParallelism"
 
 
 def spaced_words(text: bytes) -> list[bytes]:
@@ -50,8 +51,13 @@ def with_row_id(docs: DataFrame) -> DataFrame:
     """Number the rows so that results can be joined back to rows whose ids repeat or are null.
 
     ``docs`` must come from stored tables: reading them again yields the same
-    numbers.
+    numbers. They follow from how files are split, which Spark fits to the
+    cores present at each read; the session is therefore held to the number
+    it has now, so that executors may come and go between two reads.
     """
+    spark = docs.sparkSession
+    if spark.conf.get(_SPLIT_FOR, None) is None:
+        spark.conf.set(_SPLIT_FOR, spark.sparkContext.defaultParallelism)
     return docs.withColumn("_row", F.monotonically_increasing_id())
 
 
