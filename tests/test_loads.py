@@ -25,7 +25,7 @@ def test_cache_restart_finishes_only_missing_experiments(spark, small_dir):
     first_two = exps.filter(F.col("experiment_id").isin("onboarding_tour_v2", "feed_density"))
     part = loads.publish_user_features(spark, events, first_two, out)
     assert {r[0] for r in part.select("experiment_id").distinct().collect()} <= {"onboarding_tour_v2", "feed_density"}
-    # The rerun reads no events of finished experiments: give it a log without them.
+    # Finished experiments are not computed again: give the rerun a log without them.
     rest = events.filter(~F.col("experiment_id").isin("onboarding_tour_v2", "feed_density"))
     done = loads.publish_user_features(spark, rest, exps, out)
     assert _rows(done) == _rows(fresh)
@@ -33,6 +33,21 @@ def test_cache_restart_finishes_only_missing_experiments(spark, small_dir):
     assert _rows(again) == _rows(fresh)
 
 
+def test_cache_restart_sees_copies_in_finished_experiments(spark, small_dir):
+    events = tables.events(spark, small_dir)
+    exps = tables.experiments(spark, small_dir).filter(F.col("experiment_id").isin("onboarding_tour_v2", "feed_density"))
+    # Made-up earlier copies, in the other experiment, of some events: they win the deduplication.
+    copied = events.filter((F.col("experiment_id") == "feed_density") & (F.crc32(F.col("event_id").cast("binary")) % 5 == 0))
+    copies = copied.withColumn("experiment_id", F.lit("onboarding_tour_v2")).withColumn("timestamp", F.col("timestamp") - F.expr("INTERVAL 1 SECOND"))
+    events = events.unionByName(copies)
+    fresh = loads.publish_user_features(spark, events, exps, tempfile.mkdtemp(prefix="fresh-"), reuse=False, strict=False)
+    out = tempfile.mkdtemp(prefix="cache-")
+    loads.publish_user_features(spark, events, exps.filter(F.col("experiment_id") == "onboarding_tour_v2"), out, strict=False)
+    again = loads.publish_user_features(spark, events, exps, out, strict=False)
+    assert {r[0] for r in fresh.select("experiment_id").distinct().collect()} == {"onboarding_tour_v2", "feed_density"}
+    assert _rows(again) == _rows(fresh)
+
+
 def test_gate_names_mismatched_experiment_and_writes_the_others(spark, small_dir):
     from trialframe.operators.diagnostics import SampleRatioMismatchError
 

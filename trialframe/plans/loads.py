@@ -105,7 +105,8 @@ def publish_user_features(
     under ``out_dir/users`` (partitioned by experiment, dynamic overwrite) and
     recorded in ``out_dir/_finished``; the covariate balance and the cleaning
     audit are written beside. With ``reuse`` an experiment already recorded is
-    never recomputed and its events are not read. A stop before the record is
+    never recomputed; its events are read only while others are unfinished, as
+    they may hold copies of the others' events. A stop before the record is
     written leaves the experiment unfinished; the next run rewrites its
     partition whole, so restarts never duplicate rows. With ``strict`` the job
     ends in :class:`SampleRatioMismatchError` naming the failed experiments,
@@ -118,8 +119,8 @@ def publish_user_features(
     pending = [r[0] for r in pending_exps.select("experiment_id").collect()]
     failed: list[str] = []
     if pending:
-        ev = events.filter(F.col("experiment_id").isin(*pending))
-        users = materialize(features.build_users(ev, pending_exps))
+        # Copies of an event may lie in several experiments, so deduplication sees the whole log.
+        users = materialize(features.build_users(events, pending_exps))
         srm = diagnostics.sample_ratio_check(users, pending_exps).select("experiment_id", "mismatch").collect()
         failed = sorted(r["experiment_id"] for r in srm if r["mismatch"])
         passed = users.filter(~F.col("experiment_id").isin(*failed)) if failed else users
@@ -137,7 +138,7 @@ def publish_user_features(
             .parquet(f"{out_dir}/balance")
         )
         (
-            cleaning.cleaning_audit(ev)
+            cleaning.cleaning_audit(events).filter(F.col("experiment_id").isin(*pending))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("experiment_id")
             .parquet(f"{out_dir}/cleaning_audit")
         )
