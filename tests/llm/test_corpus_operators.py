@@ -210,9 +210,10 @@ def test_language_model_counts_and_held_out_scores(spark):
 def test_language_model_tells_word_order(spark):
     cycle = ["river", "stone", "garden", "window", "paper", "little"]
     rows = [(i, " ".join(cycle[(i + j) % 6] for j in range(30))) for i in range(300)]
-    rows += [(1001, " ".join(cycle * 5)), (1002, " ".join(cycle[::-1] * 5))]
+    new = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 7 == 2]  # not learned from
+    rows += [(new[0], " ".join(cycle * 5)), (new[1], " ".join(cycle[::-1] * 5))]
     got = {r.doc_id: r for r in language_model.score_texts(docs(spark, rows)).collect()}
-    assert math.isclose(got[1001].base_score, got[1002].base_score) and got[1001].score > got[1002].score + 10
+    assert math.isclose(got[new[0]].base_score, got[new[1]].base_score) and got[new[0]].score > got[new[1]].score + 10
 
 
 def test_row_numbers_outlast_a_change_of_cores(spark, tmp_path):

@@ -147,7 +147,8 @@ def learn_languages(docs: DataFrame) -> ByteNetwork | None:
     Each gives up to ``TEXT_WINDOWS`` windows from its whole length. None if no text has a language.
     """
     share = docs.groupBy("lang").agg((F.lit(TEXTS) / F.count("*")).alias("share"))
-    chosen = docs.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    # one row for each language, so no more than the network has labels
+    chosen = docs.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

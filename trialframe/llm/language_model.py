@@ -1,19 +1,24 @@
 """Text scores from a language model learned from the corpus.
 
-A text is predicted bit by bit from its first word to its end. Predictors look
-up their hashed contexts in tables of bit counts: the last bytes, across word
-borders; the word so far; and the word so far with the word before it. A gate
-(how many of the contexts were seen) picks the weights that mix the
-predictions in the logistic domain, and an adaptive map corrects the mixed
-probability by how such probabilities turned out. Weights and map are refined
-while the texts are read, each piece being predicted before it is counted.
-
-All contexts of a word lie in it and the word before it, so the bits of equal
-pairs of neighbours are worked out once for a group of texts.
+A text is written as bits and every bit is predicted. Frequent words have
+binary codes, short ones for the most frequent; any other word is announced by
+a code of its own and then spelled. Predictors count, in hashed contexts,
+which bits followed: the bits so far of the word alone, after the word before
+it, and after the two before it; in spelled words, after the last byte, the
+last three and the last six.
+
+What a context has counted is reduced to a state: log odds and how much they
+rest on. Each combination of states is mixed in the logistic domain by weights
+that a gate picks, and then refined by how such bits turned out. For that,
+every bit of the corpus is predicted from what all the others have counted.
+
+All counts are whole numbers that add up, so scores don't depend on how many
+tasks share the work.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -30,150 +35,185 @@ from trialframe.llm.texts import spaced_words, text_bytes, with_row_id, word_lis
 from trialframe.session import materialize
 from trialframe.sources.tables import read_table
 
-#: Lengths in bytes of the contexts that cross word borders.
-ORDERS = (2, 3, 5)
-#: Each predictor has a table of 2**TABLE_BITS bit contexts; two more than ORDERS know words.
-PREDICTORS, TABLE_BITS = len(ORDERS) + 2, 21
-#: The adaptive map has so many steps of half a logistic unit.
-STEPS = 33
-RATE = 0.2
-#: Bytes predicted at a time, and words of the texts whose pairs are gathered.
-PIECE, GROUP_WORDS = 1 << 13, 1 << 20
-#: Tasks that each gather a whole set of tables, and counts sent at a time; they bound what is merged.
-MODEL_TASKS, SENT = 64, 1 << 18
-#: Words with at least this share of all tokens, at most a million, are known to every task.
+#: Each predictor has a table of 2**TABLE_BITS contexts.
+PREDICTORS, TABLE_BITS = 3, 21
+#: Bytes before a spelled one that the predictors know.
+SPELLED = (1, 3, 6)
+#: A context's log odds in steps, to either side of 0, for each of the three amounts they can rest on.
+STEP, STEPS, AMOUNTS = 0.7, 8, (2, 12)
+STATES = 1 + (2 * STEPS + 1) * (len(AMOUNTS) + 1)
+#: The mixed prediction counts as so many outcomes when it is refined.
+PRIOR = 30
+#: Words coded at a time, and words whose bits are looked up at a time.
+GROUP_WORDS, PIECE_WORDS = 1 << 18, 1 << 13
+#: A task counts the contexts of about so many bytes of text; tables are added so many at a time, in parts.
+LEARN_BYTES, ADDED, PART = 1 << 27, 32, 1 << 18
+#: Words with at least this share of all tokens, at most a million, have codes.
 FREQUENT = 1e-6
-#: Stands before the first word of a text and after its last; no word holds it.
-END = b"\n"
+END, NEW = 0, 1
 _HELD_WORDS = 500_000
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_UNMIX = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_MIX, _NODE, _TURN = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F))
 
 
-class _Codes(dict):
-    def __missing__(self, word: bytes) -> int:
-        self[word] = code = len(self)
-        return code
+class WordCodes:
+    """Binary codes of the frequent words, of the end of a text and of the sign for another word.
 
+    The bits of code ``c`` start at ``first[c]`` in ``bits``; ``nodes`` says where in the code tree each is read.
+    """
 
-class Pairs:
-    """The distinct pairs of neighbouring words in a group of texts.
-
-    ``n`` counts each pair; ``place`` gives the pair of each word in the group, and ``text`` its text.
+    def __init__(self, words: dict[bytes, int], ends: int, others: int):
+        self.codes = {w: i for i, w in enumerate(words, 2)}
+        n = len(words) + 2
+        heap = [(c, i) for i, c in enumerate([ends, others, *words.values()])]
+        heapq.heapify(heap)
+        parent, side = np.zeros(2 * n, np.int64), np.zeros(2 * n, np.int64)
+        for node in range(n, 2 * n - 1):
+            (less, left), (more, right) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[[left, right]], side[right] = node, 1
+            heapq.heappush(heap, (less + more, node))
+        at = own = np.arange(n)
+        path = []
+        while len(own):
+            path.append((own, parent[at], side[at]))
+            inner = parent[at] != 2 * n - 2
+            at, own = parent[at][inner], own[inner]
+        own, nodes, bits = (np.concatenate(x) for x in zip(*path))
+        order = np.argsort(own, kind="stable")
+        self.nodes, self.bits, self.sizes = nodes[order].astype(np.uint64) * _NODE, bits[order], np.bincount(own)
+        self.first = np.cumsum(self.sizes) - self.sizes
+
+
+class Coded:
+    """A group of texts as codes; ``text`` is -1 where a code only stands before others.
+
+    ``spelled`` says which of the words ``new`` each sign for another word means, and ``new_in`` in which text.
     """
 
-    def __init__(self, words: list[bytes], before: np.ndarray, after: np.ndarray, text: np.ndarray):
-        pairs, self.place, self.n = np.unique(before << 32 | after, return_inverse=True, return_counts=True)
-        self.text, self.before, self.after = text, pairs >> 32, pairs & 0xFFFFFFFF
-        self.flat = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-        self.lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        start = np.repeat(self.starts, self.lengths)
-        self.at = np.arange(len(self.flat)) - start
-        # the bytes before each byte that belong to its word: the last ones, and a hash of all
-        self.last = np.zeros(len(self.flat), np.uint64)
-        for back in range(1, max(ORDERS) + 1):
-            shifted = np.r_[np.zeros(back, np.uint8), self.flat[:-back]][: len(self.flat)]
-            self.last |= np.where(self.at >= back, shifted, 0).astype(np.uint64) << np.uint64(8 * back - 8)
-        power = lambda x: np.cumprod(np.r_[np.uint64(1), np.full(len(self.flat) - 1, x)])
-        sums = np.cumsum((self.flat + np.uint64(1)) * power(_MIX)) - (self.flat + np.uint64(1)) * power(_MIX)
-        self.prefix = (sums - sums[start]) * power(_UNMIX)[start]
-        ends = self.starts + self.lengths - 1
-        self.tail, self.whole = self.last[ends] << np.uint64(8) | np.uint64(32), (self.prefix[ends] + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
-
-    def pieces(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Some pairs at a time: which, where the second word of each starts, its bytes, and their contexts."""
-        sizes = self.lengths[self.after]
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PIECE)) + 1
-        for i, j in zip([0, *cuts], [*cuts, len(sizes)]):
-            size, after = sizes[i:j], self.after[i:j]
-            starts = np.cumsum(size) - size
-            at = np.arange(size.sum()) + np.repeat(self.starts[after] - starts, size)
-            last = self.last[at] | np.repeat(self.tail[self.before[i:j]], size) << (np.minimum(self.at[at], max(ORDERS)) * 8).astype(np.uint64)
-            contexts = [last & np.uint64((1 << 8 * n) - 1) for n in ORDERS]
-            contexts += [self.prefix[at], self.prefix[at] ^ np.repeat(self.whole[self.before[i:j]], size)]
-            yield slice(i, j), starts, self.flat[at], np.stack(contexts)
-
-
-def word_pairs(texts: Iterator[bytes]) -> Iterator[Pairs]:
-    """The pairs of ``texts`` in groups; a long text may be in several."""
-    known, before, after, text, held = _Codes(), [], [], [], 0
+    def __init__(self, codes: list[np.ndarray], text: list[np.ndarray], new: dict[bytes, int], spelled: list[int]):
+        self.codes, self.text = np.concatenate(codes), np.concatenate(text)
+        self.new, self.spelled, self.new_in = list(new), np.array(spelled, np.int64), self.text[(self.codes == NEW) & (self.text >= 0)]
+
+    def bits(self, codes: WordCodes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The bits of all codes in pieces: each bit's text, its slots by predictor, and the bit."""
+        own = np.flatnonzero(self.text >= 0)
+        before = (self.codes.astype(np.uint64) + np.uint64(1)) * _TURN
+        for i in range(0, len(own), PIECE_WORDS):
+            at = own[i : i + PIECE_WORDS]
+            last = before[at - 1] ^ before[at - 1] >> np.uint64(29)
+            contexts = np.stack([np.zeros(len(at), np.uint64), last, last * _MIX + before[at - 2]])
+            sizes, first = codes.sizes[self.codes[at]], codes.first[self.codes[at]]
+            word = np.repeat(np.arange(len(at)), sizes)
+            bit = np.arange(len(word)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+            contexts = contexts.take(word, 1)
+            contexts += codes.nodes[bit]
+            yield self.text[at][word], _slots(contexts), codes.bits[bit]
+
+
+def spelled_bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The bits of spelled words in pieces: each bit's word, its slots by predictor, and the bit."""
+    for i in range(0, len(words), PIECE_WORDS):
+        some = words[i : i + PIECE_WORDS]
+        flat = np.frombuffer(b"\n".join(some) + b"\n", np.uint8).astype(np.uint64)
+        sizes = np.fromiter(map(len, some), np.int64, len(some)) + 1
+        word, last = np.repeat(np.arange(len(some)), sizes), np.zeros(len(flat), np.uint64)
+        place = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        for back in range(1, max(SPELLED) + 1):
+            last[back:] |= np.where(place[back:] >= back, flat[:-back], 0) << np.uint64(8 * back - 8)
+        contexts = np.stack([((last & np.uint64((1 << 8 * n) - 1)) + np.uint64(n << 56)) * _TURN for n in SPELLED])
+        shift = np.arange(8, dtype=np.uint64)
+        node = (flat[:, None] | np.uint64(256)) >> (np.uint64(8) - shift)
+        bit = (flat[:, None] >> (np.uint64(7) - shift) & np.uint64(1)).astype(np.int64)
+        contexts = (contexts ^ contexts >> np.uint64(29))[..., None] + node * _NODE
+        yield np.repeat(word + i, 8), _slots(contexts.reshape(PREDICTORS, -1)), bit.ravel()
+
+
+def _slots(contexts: np.ndarray) -> np.ndarray:
+    contexts *= _MIX
+    contexts >>= np.uint64(64 - TABLE_BITS)
+    slots = contexts.view(np.int64)
+    slots += (np.arange(PREDICTORS) << TABLE_BITS)[:, None]
+    return slots
+
+
+def coded(texts: Iterator[bytes], codes: dict[bytes, int]) -> Iterator[Coded]:
+    """The codes of ``texts`` in groups; a long text may be in several."""
+    held, found, text, new, spelled = 0, [], [], {}, []
     for i, t in enumerate(texts):
-        last = END
-        for words in chain(word_lists(t, spaced_words), ([END],)):
-            codes = np.fromiter(map(known.__getitem__, chain((last,), words)), np.int64, len(words) + 1)
-            before.append(codes[:-1])
-            after.append(codes[1:])
-            text.append(np.full(len(words), i))
-            last, held = words[-1] if words else last, held + len(words)
+        before = np.array([END, END])
+        for words in chain(word_lists(t, spaced_words), (None,)):
+            own = np.array([END]) if words is None else np.fromiter(map(codes.get, words, repeat(NEW)), np.int64, len(words))
+            spelled += [new.setdefault(words[k], len(new)) for k in np.flatnonzero(own == NEW).tolist()]
+            found += [before, own]
+            text += [np.array([-1, -1]), np.full(len(own), i)]
+            before, held = np.concatenate([before, own[-2:]])[-2:], held + len(own)
             if held >= GROUP_WORDS:
-                yield Pairs(list(known), *map(np.concatenate, (before, after, text)))
-                known, before, after, text, held = _Codes(), [], [], [], 0
+                yield Coded(found, text, new, spelled)
+                held, found, text, new, spelled = 0, [], [], {}, []
     if held:
-        yield Pairs(list(known), *map(np.concatenate, (before, after, text)))
+        yield Coded(found, text, new, spelled)
 
 
-def _bits(flat: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each bit of the bytes: the slot of every predictor's context, and the bit. Half a byte's slots lie together."""
-    tables = (np.arange(PREDICTORS) << TABLE_BITS)[:, None]
-    for half in (flat >> 4, flat & 15):
-        mixed = (contexts ^ contexts >> np.uint64(29)) * _MIX
-        lines = ((mixed >> np.uint64(68 - TABLE_BITS)).astype(np.int64) << 4) + tables
-        node = np.ones(len(flat), np.int64)
-        for k in (3, 2, 1, 0):
-            bit = half >> k & 1
-            yield lines + node, bit
-            node = 2 * node + bit
-        contexts = mixed + node.astype(np.uint64)
+def _states() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The state of each pair of counts up to 255 (row 0; rows 1 and 2: without one of its bits 0 or 1), and each state's log odds and amount."""
+    zero, one = np.arange(1 << 16) & 255, np.arange(1 << 16) >> 8
+    amount = np.searchsorted(AMOUNTS, zero + one)
+    step = np.clip(np.rint(np.log((one + 0.4) / (zero + 0.4)) / STEP), -STEPS, STEPS) + STEPS
+    state = np.where(zero + one > 0, 1 + amount * (2 * STEPS + 1) + step, 0).astype(np.int64)
+    fewer = [state[np.maximum(zero - 1, 0) | one << 8], state[zero | np.maximum(one - 1, 0) << 8]]
+    odds = np.r_[0, np.tile((np.arange(2 * STEPS + 1) - STEPS) * STEP, len(AMOUNTS) + 1)]
+    return np.stack([state, *fewer]).astype(np.uint8), odds, np.r_[0, np.repeat(np.arange(len(AMOUNTS) + 1) + 1, 2 * STEPS + 1)]
 
 
 class BitModel:
-    """Log odds of the contexts' bits, mixing weights for each gate, and the adaptive map."""
-
-    def __init__(self):
-        self.odds = np.zeros(PREDICTORS << TABLE_BITS, np.float32)
-        self.weights = np.full((PREDICTORS + 1, PREDICTORS), 0.3, np.float32)
-        self.map = np.tile((np.arange(STEPS) - STEPS // 2) / 2, (PREDICTORS + 1, 1)).astype(np.float32)
-
-    @staticmethod
-    def log_odds(counts: np.ndarray) -> np.ndarray:
-        return np.log((counts[..., 1] + np.float32(0.3)) / (counts[..., 0] + np.float32(0.3)))
-
-    def mixed(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Gate and mixed prediction, as log odds of a set bit."""
-        gate = np.count_nonzero(inputs, axis=0)
-        return gate, (self.weights @ inputs).ravel().take(gate * inputs.shape[1] + np.arange(inputs.shape[1]))
-
-    @staticmethod
-    def step(gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-        return gate * STEPS + np.clip(np.rint(mixed * 2) + STEPS // 2, 0, STEPS - 1).astype(np.int64)
-
-    def learn(self, pairs: Pairs, counts: np.ndarray, seen: np.ndarray) -> None:
-        """Predict the pairs, refine the weights by the errors, then add to the bits' ``counts``; ``seen`` counts the map's outcomes."""
-        for which, _, flat, contexts in pairs.pieces():
-            n = np.repeat(pairs.n[which].astype(np.float32), pairs.lengths[pairs.after[which]])
-            added, share = np.tile(n.astype(counts.dtype), PREDICTORS), np.zeros((len(self.weights), len(n)), np.float32)
-            for slots, bit in _bits(flat, contexts):
-                inputs = self.log_odds(counts.view(np.uint64).take(slots).view(np.uint32).reshape(*slots.shape, 2).astype(np.float32))
-                gate, mixed = self.mixed(inputs)
-                place = gate * len(n) + np.arange(len(n))
-                share.reshape(-1)[place] = n * (bit - 1 / (1 + np.exp(-mixed)))
-                outcomes = np.bincount(self.step(gate, mixed) * 2 + bit, n, seen.size).reshape(seen.shape)
-                self.weights += RATE * (share @ inputs.T) / np.maximum(outcomes.sum((1, 2)), 1000).astype(np.float32)[:, None]
-                share.reshape(-1)[place] = 0
-                seen += outcomes
-                np.add.at(counts.reshape(-1), (2 * slots + bit).ravel(), added)
-
-    def cost(self, pairs: Pairs) -> np.ndarray:
-        """log10 probability of each pair's second word after the first."""
-        total = np.zeros(len(pairs.n))
-        for which, starts, flat, contexts in pairs.pieces():
-            bits = np.zeros(len(flat), np.float32)
-            for slots, bit in _bits(flat, contexts):
-                gate, mixed = self.mixed(self.odds.take(slots))
-                odds = (mixed + self.map.take(self.step(gate, mixed))) / 2
-                bits += np.log(1 + np.exp(np.where(bit, -odds, odds)))
-            total[which] = np.add.reduceat(bits, starts, dtype=np.float64) / -math.log(10)
+    """Counts of the contexts, two of 8 bits in each slot, and log10 probabilities for each combination of states."""
+
+    def __init__(self, codes: WordCodes, counts: np.ndarray):
+        self.codes, self.counts = codes, counts
+        self.states, self.odds, self.amounts = _states()
+        self.known = self.states[0].take(counts)
+        self.cost = np.full(4 * STATES**PREDICTORS, math.log10(0.5), np.float32)
+
+    def cells(self, kind: int, slots: np.ndarray, bit: np.ndarray, without_itself: bool) -> np.ndarray:
+        """Where in ``cost`` each bit lies: by kind (0 in codes, 1 in spelled words), states and bit."""
+        if without_itself:
+            states = self.states.ravel().take(self.counts.take(slots) + ((1 + bit) << 16))
+        else:
+            states = self.known.take(slots)
+        cell = states[0] + np.int64(kind * STATES)
+        for s in states[1:]:
+            cell *= STATES
+            cell += s
+        cell *= 2
+        cell += bit
+        return cell
+
+    def mix(self, outcomes: np.ndarray) -> None:
+        """Fit the weights of each gate to the ``outcomes`` by cell, then refine the mixed predictions by them."""
+        outcomes = outcomes.reshape(-1, 2)
+        kind_and_states = np.unravel_index(np.arange(len(outcomes)), (2, *[STATES] * PREDICTORS))
+        inputs = np.stack([self.odds[s] for s in kind_and_states[1:]] + [np.ones(len(outcomes))], 1)
+        gate = kind_and_states[0]
+        for s in kind_and_states[2:]:
+            gate = gate * 4 + self.amounts[s]
+        mixed, total = np.empty(len(outcomes)), outcomes.sum(1)
+        for g in range(gate.max() + 1):
+            own = np.flatnonzero(gate == g)
+            x, n, ones, weights = inputs[own], total[own], outcomes[own, 1], np.array([*[1 / PREDICTORS] * PREDICTORS, 0])
+            for _ in range(12):
+                p = 1 / (1 + np.exp(-x @ weights))
+                slope = x.T @ (ones - n * p) - 10 * (weights - 1 / PREDICTORS) * [*[1] * PREDICTORS, 0]
+                curve = (x * (n * p * (1 - p))[:, None]).T @ x + 10 * np.eye(PREDICTORS + 1)
+                step = np.linalg.solve(curve, slope)
+                weights = weights + step * min(1, 1 / (1e-9 + np.abs(step).max()))
+            mixed[own] = 1 / (1 + np.exp(-np.clip(x @ weights, -12, 12)))
+        refined = (outcomes[:, 1] + PRIOR * mixed) / (total + PRIOR)
+        self.cost = np.log10(np.stack([1 - refined, refined], 1)).ravel().astype(np.float32)
+
+    def score(self, kind: int, bits: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], owners: int) -> np.ndarray:
+        """log10 probability of the bits of each text or word."""
+        total = np.zeros(owners)
+        for own, slots, bit in bits:
+            total += np.bincount(own, self.cost.take(self.cells(kind, slots, bit, False)), owners)
         return total
 
 
@@ -202,41 +242,87 @@ def count_words(docs: DataFrame) -> DataFrame:
     return materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def learn_bits(docs: DataFrame) -> BitModel:
-    """Learn bit counts, weights and map from all texts of ``docs``."""
-    tasks = min(MODEL_TASKS, docs.sparkSession.sparkContext.defaultParallelism)
+def _kept_ratio(counts: np.ndarray) -> np.ndarray:
+    """Pairs of counts as two numbers of 8 bits in one; larger ones are scaled down, and none but 0 becomes 0."""
+    both = np.ceil(counts / np.maximum(counts.max(1, keepdims=True) / 255, 1)).astype(np.uint16)
+    return both[:, 0] | both[:, 1] << 8
+
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, counts, n = BitModel(), np.zeros((PREDICTORS << TABLE_BITS, 2), np.uint32), 0
-        seen = np.zeros((*model.map.shape, 2))
-        for pairs in word_pairs(t.as_py() for b in batches for t in b.column("text")):
-            model.learn(pairs, counts, seen)
-            n += len(pairs.place)
-        if n:
-            yield sent(-1, np.r_[n, n * model.weights.ravel(), seen.ravel()])
-            for i, part in enumerate(counts.reshape(-1, SENT)):
-                if part.any():
-                    yield sent(i, part.astype(np.float32))
+def _counts(texts: DataFrame, words: DataFrame, codes, size: int) -> np.ndarray:
+    """How often each context had bit 0 and bit 1 in ``texts`` and in the spelled ``words``."""
+    tasks = size // LEARN_BYTES + 1
+
+    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(PREDICTORS << TABLE_BITS + 1, np.uint32)
+        for group in coded((t.as_py() for b in batches for t in b.column("text")), codes.value.codes):
+            for _, slots, bit in group.bits(codes.value):
+                for s in slots:
+                    np.add.at(counts, 2 * s + bit, np.uint32(1))
+        yield from parts(counts)
+
+    def of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(PREDICTORS << TABLE_BITS + 1, np.uint32)
+        for b in batches:
+            times = b.column("n").to_numpy().astype(np.uint32)
+            for own, slots, bit in spelled_bits(b.column("word").to_pylist()):
+                for s in slots:
+                    np.add.at(counts, 2 * s + bit, times[own])
+        yield from parts(counts)
+
+    def parts(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i, part in enumerate(counts.reshape(-1, PART)):
+            if part.any():
+                yield sent(i, part.astype(np.int64))
 
     def sent(part: int, values: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([values.tobytes()], pa.binary())], names=["part", "data"])
 
-    def add(rows: pa.Table) -> pa.Table:
-        part = rows["part"][0].as_py()
-        return pa.Table.from_batches([sent(part, sum(np.frombuffer(x.as_py(), np.float32 if part >= 0 else np.float64) for x in rows["data"]))])
-
-    schema, model = "part int, data binary", BitModel()
-    merged = docs.select("text").coalesce(tasks).mapInArrow(gather, schema).groupBy("part").applyInArrow(add, schema)
-    counts = np.zeros((2 * len(model.odds) // SENT, SENT), np.float32)
-    for r in merged.toLocalIterator():
-        if r.part >= 0:
-            counts[r.part] = np.frombuffer(r.data, np.float32)
-            continue
-        n, weights, seen = np.split(np.frombuffer(r.data), [1, 1 + model.weights.size])
-        model.weights = (weights / n).reshape(model.weights.shape).astype(np.float32)
-        seen, expected = seen.reshape(*model.map.shape, 2), 1 / (1 + np.exp(-model.map))
-        model.map = np.log((seen[..., 1] + 4 * expected) / (seen[..., 0] + 4 * (1 - expected))).astype(np.float32)
-    model.odds = model.log_odds(counts.reshape(-1, 2))
+    def add(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([sent(key[0].as_py(), sum(np.frombuffer(x.as_py(), np.int64) for x in rows["data"]))])
+
+    schema = "part int, data binary"
+    tables = texts.coalesce(tasks).mapInArrow(of_texts, schema).unionByName(words.coalesce(tasks).mapInArrow(of_words, schema))
+    tasks *= 2
+    while tasks > 1:
+        tasks = -(-tasks // ADDED)
+        tables = tables.withColumn("few", F.shiftright(F.monotonically_increasing_id(), 33) % tasks).groupBy("part", "few").applyInArrow(add, schema)
+    counts = np.zeros(PREDICTORS << TABLE_BITS, np.uint16)
+    for r in tables.toLocalIterator():  # as many parts as the tables have, whatever the corpus
+        counts[r.part * PART // 2 : (r.part + 1) * PART // 2] = _kept_ratio(np.frombuffer(r.data, np.int64).reshape(-1, 2))
+    return counts
+
+
+def learn_bits(texts: DataFrame, words: DataFrame, codes: WordCodes, size: int) -> BitModel:
+    """Learn a model from ``texts``, of about ``size`` bytes, and the ``words`` in them that have no code, with their counts ``n``."""
+    context = texts.sparkSession.sparkContext
+    model = BitModel(codes, _counts(texts, words, context.broadcast(codes), size))
+    shared = context.broadcast(model)
+
+    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        outcomes = np.zeros(len(model.cost), np.int64)
+        for group in coded((t.as_py() for b in batches for t in b.column("text")), model.codes.codes):
+            outcomes += np.bincount(np.concatenate([model.cells(0, slots, bit, True) for _, slots, bit in group.bits(model.codes)]), minlength=len(outcomes))
+        yield found(outcomes)
+
+    def of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        outcomes = np.zeros(len(model.cost), np.int64)
+        for b in batches:
+            times = b.column("n").to_numpy()
+            for own, slots, bit in spelled_bits(b.column("word").to_pylist()):
+                np.add.at(outcomes, model.cells(1, slots, bit, True), times[own])
+        yield found(outcomes)
+
+    def found(outcomes: np.ndarray) -> pa.RecordBatch:
+        cell = np.flatnonzero(outcomes)
+        return pa.RecordBatch.from_arrays([pa.array(cell), pa.array(outcomes[cell])], names=["cell", "n"])
+
+    schema = "cell long, n long"
+    cells = texts.mapInArrow(of_texts, schema).unionByName(words.mapInArrow(of_words, schema)).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    outcomes = np.zeros(len(model.cost))
+    outcomes[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    model.mix(outcomes)
     return model
 
 
@@ -256,43 +342,52 @@ def score_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     tokens, distinct = total + ends, distinct + (ends > 0)
     base = math.log10(tokens + distinct + 1)
-    frequent = words.where(F.col("n") >= max(1.0, FREQUENT * tokens)).toArrow()  # at most 1 / FREQUENT words
-    known = {w: i for i, w in enumerate(frequent["word"].to_pylist())}
-    shared = spark.sparkContext.broadcast((known, np.r_[np.log10(frequent["n"].to_numpy() + 1.0), 0]))
-    model = spark.sparkContext.broadcast(learn_bits(rows.where("learn")))
+    least = max(2.0, FREQUENT * tokens)
+    frequent = words.where(F.col("n") >= least).toArrow()  # at most 1 / FREQUENT words
+    times = frequent["n"].to_pylist()
+    codes = WordCodes(dict(zip(frequent["word"].to_pylist(), times)), ends, total - sum(times))
+    size = rows.where("learn").agg(F.sum(F.length("text"))).first()[0] or 0
+    rest = words.where(F.col("n") < least)
+    shared = spark.sparkContext.broadcast((learn_bits(rows.where("learn").select("text"), rest.where("n > 0"), codes, size), np.r_[0, 0, np.log10(frequent["n"].to_numpy() + 1.0)]))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text with its score and the sums over frequent words, and one for each other word in it."""
-        index, logs = shared.value
+        model, logs = shared.value
         names = ["_row", "key", "n", "n_known", "base", "score", "tokens", "id", "learn", "bytes"]
         for b in batches:
-            texts, others, score = [], Counter(), np.zeros(b.num_rows)
-            for pairs in word_pairs(t.as_py() for t in b.column("text")):
-                score += np.bincount(pairs.text, model.value.cost(pairs)[pairs.place], b.num_rows)
-            for row, text in zip(b.column("_row").to_pylist(), b.column("text")):
-                sums = [0, 0.0, 0]
-                for part in word_lists(text.as_py(), spaced_words):
-                    found = np.fromiter(map(index.get, part, repeat(len(index))), np.int64, len(part))
-                    rare = np.flatnonzero(found == len(index))
-                    sums = [sums[0] + len(part) - len(rare), sums[1] + logs[found].sum(), sums[2] + len(part)]
-                    others.update((row, part[i]) for i in rare.tolist())
-                texts.append(sums)
-            n_known, base_sum, tokens_ = zip(*texts) if texts else [()] * 3
-            row, size = b.column("_row"), pc.binary_length(b.column("text")).cast(pa.int64())
+            n, row = b.num_rows, b.column("_row")
+            score, base_sum, n_known, n_words = np.zeros((4, n))
+            size = pc.binary_length(b.column("text")).cast(pa.int64())
             # a text's own row needs no word: its key only spreads it
-            own = [row, row, pa.nulls(b.num_rows, pa.int32()), pa.array(n_known, pa.int64()), pa.array(base_sum, pa.float64()), pa.array(score), pa.array(tokens_, pa.int64()), b.column("id"), b.column("learn"), size]
-            yield pa.RecordBatch.from_arrays(own, names=names)
-            keys = np.fromiter((xxhash.xxh64_intdigest(w, 42) for _, w in others), np.uint64, len(others)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array([r for r, _ in others], pa.int64()), pa.array(keys), pa.array(others.values(), pa.int32()), *(pa.nulls(len(others), c.type) for c in own[3:])], names=names)
+            own = lambda: [row, row, pa.nulls(n, pa.int32()), pa.array(n_known.astype(np.int64)), pa.array(base_sum), pa.array(score), pa.array(n_words.astype(np.int64)), b.column("id"), b.column("learn"), size]
+            for group in coded((t.as_py() for t in b.column("text")), model.codes.codes):
+                code, text = group.codes[group.text >= 0], group.text[group.text >= 0]
+                score += model.score(0, group.bits(model.codes), n)
+                base_sum += np.bincount(text, logs[code], n)
+                n_known += np.bincount(text, code > NEW, n)
+                n_words += np.bincount(text, code != END, n)
+                keys = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in group.new), np.uint64, len(group.new)).view(np.int64)
+                pair, count = np.unique(group.new_in * max(1, len(keys)) + group.spelled, return_counts=True)
+                in_text, word = np.divmod(pair, max(1, len(keys)))
+                yield pa.RecordBatch.from_arrays([row.take(pa.array(in_text)), pa.array(keys[word]), pa.array(count.astype(np.int32)), *(pa.nulls(len(pair), c.type) for c in own()[3:])], names=names)
+            yield pa.RecordBatch.from_arrays(own(), names=names)
 
     schema = f"_row long, key long, n int, n_known long, base double, score double, tokens long, id {rows.schema['id'].dataType.simpleString()}, learn boolean, bytes long"
     looked_up = with_row_id(rows).mapInArrow(look_up, schema)
-    rest = words.where(F.col("n") < max(1.0, FREQUENT * tokens)).select(F.xxhash64("word").alias("key"), F.col("n").alias("count"))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value[0]
+        for b in batches:
+            cost = model.score(1, spelled_bits(b.column("word").to_pylist()), b.num_rows)
+            yield pa.RecordBatch.from_arrays([b.column("key"), b.column("count"), pa.array(cost)], names=["key", "count", "cost"])
+
+    spelled = rest.select("word", F.xxhash64("word").alias("key"), F.col("n").alias("count")).mapInArrow(spell, "key long, count long, cost double")
     word = F.col("n").isNotNull()
-    sums = looked_up.join(rest, "key", "left").groupBy("_row").agg(
+    sums = looked_up.join(spelled, "key", "left").groupBy("_row").agg(
         F.sum(F.when(word, F.when(F.col("count") > 0, F.col("n")).otherwise(0)).otherwise(F.col("n_known"))).alias("n_known"),
         F.sum(F.when(word, F.col("n") * F.log10(F.col("count") + 1.0)).otherwise(F.col("base"))).alias("base"),
-        *[F.max(c).alias(c) for c in ("score", "tokens", "id", "learn", "bytes")],
+        (F.max("score") + F.coalesce(F.sum(F.when(word, F.col("n") * F.col("cost"))), F.lit(0))).alias("score"),
+        *[F.max(c).alias(c) for c in ("tokens", "id", "learn", "bytes")],
     )
     return sums.select(
         F.col("id").alias(id_col),
