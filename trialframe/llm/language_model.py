@@ -45,7 +45,7 @@ STATES = 1 + (2 * STEPS + 1) * (len(AMOUNTS) + 1)
 #: The mixed prediction counts as so many outcomes when it is refined.
 PRIOR = 30
 #: Words coded at a time, and words whose bits are looked up at a time.
-GROUP_WORDS, PIECE_WORDS = 1 << 18, 1 << 13
+GROUP_WORDS, PIECE_WORDS = 1 << 18, 1 << 12
 #: A task counts the contexts of about so many bytes of text; tables are added so many at a time, in parts.
 LEARN_BYTES, ADDED, PART = 1 << 27, 32, 1 << 18
 #: Words with at least this share of all tokens, at most a million, have codes.
@@ -280,6 +280,11 @@ def _counts(texts: DataFrame, words: DataFrame, codes, size: int) -> np.ndarray:
     def add(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         return pa.Table.from_batches([sent(key[0].as_py(), sum(np.frombuffer(x.as_py(), np.int64) for x in rows["data"]))])
 
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for r in b.to_pylist():
+                yield sent(r["part"], _kept_ratio(np.frombuffer(r["data"], np.int64).reshape(-1, 2)))
+
     schema = "part int, data binary"
     tables = texts.coalesce(tasks).mapInArrow(of_texts, schema).unionByName(words.coalesce(tasks).mapInArrow(of_words, schema))
     tasks *= 2
@@ -287,15 +292,17 @@ def _counts(texts: DataFrame, words: DataFrame, codes, size: int) -> np.ndarray:
         tasks = -(-tasks // ADDED)
         tables = tables.withColumn("few", F.shiftright(F.monotonically_increasing_id(), 33) % tasks).groupBy("part", "few").applyInArrow(add, schema)
     counts = np.zeros(PREDICTORS << TABLE_BITS, np.uint16)
-    for r in tables.toLocalIterator():  # as many parts as the tables have, whatever the corpus
-        counts[r.part * PART // 2 : (r.part + 1) * PART // 2] = _kept_ratio(np.frombuffer(r.data, np.int64).reshape(-1, 2))
+    for r in tables.mapInArrow(reduce, schema).toLocalIterator():  # as many parts as the tables have, whatever the corpus
+        counts[r.part * PART // 2 : (r.part + 1) * PART // 2] = np.frombuffer(r.data, np.uint16)
     return counts
 
 
 def learn_bits(texts: DataFrame, words: DataFrame, codes: WordCodes, size: int) -> BitModel:
     """Learn a model from ``texts``, of about ``size`` bytes, and the ``words`` in them that have no code, with their counts ``n``."""
     context = texts.sparkSession.sparkContext
-    model = BitModel(codes, _counts(texts, words, context.broadcast(codes), size))
+    shared = context.broadcast(codes)
+    model = BitModel(codes, _counts(texts, words, shared, size))
+    shared.destroy()
     shared = context.broadcast(model)
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,7 +327,8 @@ def learn_bits(texts: DataFrame, words: DataFrame, codes: WordCodes, size: int)
 
     schema = "cell long, n long"
     cells = texts.mapInArrow(of_texts, schema).unionByName(words.mapInArrow(of_words, schema)).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    outcomes = np.zeros(len(model.cost))
+    shared.destroy()
+    outcomes, model.counts = np.zeros(len(model.cost)), None  # scoring needs the states alone
     outcomes[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     model.mix(outcomes)
     return model
