@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.operators import regression
+from trialframe.operators.adjusted import adjusted_ols
 from trialframe.operators.diagnostics import numeric_columns
 from trialframe.operators.inference import CONTROL, TREATMENT, finite
 
@@ -78,6 +79,27 @@ def ancova(
     return fit.withColumn("pct_lift", F.when(treated, lift)).drop("control_mean")
 
 
+def adjusted_effects(
+    users: DataFrame, numbers: Sequence[str], texts: Sequence[str], by: str = "experiment_id", unit: str = "user_id",
+    outcome: str = "avg_session_dur", pre_col: str = "pre_avg_session_dur", variant: str = "variant",
+) -> DataFrame:
+    """The treatment effect adjusted for number and text covariates, by two models.
+
+    ``ancova_log`` fits the log outcome with HC3 errors; ``pct_lift`` on its treated
+    row is ``exp(coef) - 1``. ``did`` fits both periods of each user, with errors
+    clustered by user.
+    """
+    y = F.col(outcome).cast("double")
+    treated = [("treated", F.when(F.col(variant) == TREATMENT, 1.0).otherwise(0.0))]
+    given = [(c, F.col(c)) for c in numbers]
+    log = adjusted_ols(users, by, F.when(y > -1, F.log1p(y)), treated + given, texts)
+    panel = did_panel(users, (by, unit, variant, *numbers, *texts), outcome, pre_col, variant)
+    did = adjusted_ols(panel, by, F.col("y"), [(c, F.col(c)) for c in DID_TERMS[1:]] + given, texts, cluster=unit)
+    lift = F.when((F.col("model") == "ancova_log") & (F.col("term") == "treated"), F.exp("coef") - 1)
+    both = log.withColumn("model", F.lit("ancova_log")).unionByName(did.withColumn("model", F.lit("did")))
+    return both.withColumn("pct_lift", lift).select(by, "model", *MODEL_COLUMNS)
+
+
 MODEL_COLUMNS = ("term", "coef", "std_err", "p_value", "ci_low", "ci_high", "pct_lift", "n_obs", "r_squared")
 
 
