@@ -72,6 +72,35 @@ def test_gate_names_mismatched_experiment_and_writes_the_others(spark, small_dir
     assert {r[0] for r in stored.select("experiment_id").distinct().collect()} == {"feed_density"}
 
 
+def test_finished_experiments_are_not_read_again(spark, small_dir):
+    events, exps = tables.events(spark, small_dir), tables.experiments(spark, small_dir)
+    first = exps.filter(F.col("experiment_id").isin("feed_density", "dark_mode_default"))  # the second one fails the gate
+    unreadable = events.withColumn("user_id", F.raise_error(F.lit("the log was read")).cast("string"))
+    out = tempfile.mkdtemp(prefix="record-")
+    assert {r[0] for r in loads.publish_user_features(spark, events, first, out, strict=False, log_version="a").select("experiment_id").distinct().collect()} == {"feed_density"}
+    again = loads.publish_user_features(spark, unreadable, first, out, strict=False, log_version="a")
+    assert {r[0] for r in again.select("experiment_id").distinct().collect()} == {"feed_density"}
+    # experiments added later are built from the stored clean log
+    more = loads.publish_user_features(spark, unreadable, exps, out, strict=False, log_version="a")
+    fresh = loads.publish_user_features(spark, events, exps, tempfile.mkdtemp(prefix="fresh-"), strict=False)
+    assert _rows(more) == _rows(fresh)
+    with pytest.raises(Exception, match="the log was read"):
+        loads.publish_user_features(spark, unreadable, exps, tempfile.mkdtemp(prefix="other-"), strict=False)
+
+
+def test_new_failure_removes_rows_and_a_stopped_run_changes_nothing(spark, small_dir):
+    events = tables.events(spark, small_dir)
+    exps = tables.experiments(spark, small_dir).filter(F.col("experiment_id").isin("feed_density", "onboarding_tour_v2"))
+    out = tempfile.mkdtemp(prefix="switch-")
+    before = _rows(loads.publish_user_features(spark, events, exps, out, reuse=False, strict=False))
+    # a run that stopped before its record: its rows are there, but nothing names them
+    spark.read.parquet(f"{out}/users").drop("run").write.partitionBy("experiment_id").parquet(f"{out}/users/run=stopped")
+    assert _rows(loads.published_users(spark, out)) == before
+    one_arm = events.filter((F.col("experiment_id") != "feed_density") | (F.col("variant") == "control"))
+    after = loads.publish_user_features(spark, one_arm, exps, out, reuse=False, strict=False)
+    assert {r[0] for r in after.select("experiment_id").distinct().collect()} == {"onboarding_tour_v2"}
+
+
 def test_missing_required_column_is_named(spark, small_dir):
     events = tables.events(spark, small_dir).drop("variant", "session_id")
     with pytest.raises(cleaning.MissingColumnsError) as err:

@@ -18,9 +18,9 @@ from trialframe.settings import experiment_settings
 IN_WINDOW, PRE_PERIOD = "window", "pre"
 
 
-def clean_sessions(events: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Clean, window and sessionise; contaminated session ids removed, unclipped."""
-    windowed = cleaning.window_events(cleaning.clean_events(events), experiments)
+def clean_sessions(events: DataFrame, experiments: DataFrame, cleaned: bool = False) -> DataFrame:
+    """Clean (unless ``cleaned`` already), window and sessionise; contaminated session ids removed, unclipped."""
+    windowed = cleaning.window_events(events if cleaned else cleaning.clean_events(events), experiments)
     return sessions.drop_contaminated_sessions(windowed)
 
 
@@ -30,9 +30,9 @@ def sessions_to_users(session_rows: DataFrame, experiments: DataFrame, exact: bo
     return sessions.user_rollup(clipped, group=group)
 
 
-def build_users(events: DataFrame, experiments: DataFrame, exact: bool = True) -> DataFrame:
-    """One row per experiment, user and arm, built from the raw event log (no gate)."""
-    return sessions_to_users(clean_sessions(events, experiments), experiments, exact=exact)
+def build_users(events: DataFrame, experiments: DataFrame, exact: bool = True, cleaned: bool = False) -> DataFrame:
+    """One row per experiment, user and arm, built from the raw event log or the ``cleaned`` one (no gate)."""
+    return sessions_to_users(clean_sessions(events, experiments, cleaned), experiments, exact=exact)
 
 
 def period_events(events: DataFrame, experiments: DataFrame) -> DataFrame:

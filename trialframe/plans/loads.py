@@ -8,6 +8,8 @@ on another machine finds them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,12 +84,25 @@ def load_event_directory(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------ gated user features
 
 
-def _done_ids(spark: SparkSession, out_dir: str) -> set[str]:
-    marker = f"{out_dir}/_finished"
-    if not tables.path_exists(spark, marker):
-        return set()
-    # One marker row per finished experiment: a catalogue-sized list.
-    return {r[0] for r in spark.read.parquet(marker).select("experiment_id").distinct().collect()}
+def _last_record(spark: SparkSession, out_dir: str) -> tuple[int, dict[str, tuple[str, bool]]]:
+    """Number of the last record, and for each experiment in it the run that built it and whether it passed the gate."""
+    names = tables.complete_folders(spark, f"{out_dir}/records")
+    if not names:
+        return 0, {}
+    # A record has one row for each experiment of the catalogue.
+    rows = spark.read.parquet(f"{out_dir}/records/{names[-1]}").collect()
+    return int(names[-1].split("-")[0]), {r["experiment_id"]: (r["run"], r["passed"]) for r in rows}
+
+
+def _stored_clean_log(spark: SparkSession, events: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The clean log and its audit, both stored by experiment under ``folder``; written if no earlier run ended that."""
+    stored = tables.complete_folders(spark, folder, "events")
+    if not stored:
+        stored = [uuid.uuid4().hex]
+        cleaning.cleaning_audit(events).write.parquet(f"{folder}/{stored[0]}/audit")
+        cleaning.clean_events(events).write.partitionBy("experiment_id").parquet(f"{folder}/{stored[0]}/events")
+    clean = spark.read.schema(events.schema).parquet(f"{folder}/{stored[0]}/events").select(*events.columns)
+    return clean, spark.read.parquet(f"{folder}/{stored[0]}/audit")
 
 
 def publish_user_features(
@@ -97,63 +112,70 @@ def publish_user_features(
     out_dir: str,
     reuse: bool = True,
     strict: bool = True,
+    log_version: str | None = None,
 ) -> DataFrame:
     """Build, gate and write the per-experiment user table; return the published rows.
 
     Per experiment: clean, window, sessions, contamination drop, clipping and
-    user rollup, then the sample-ratio gate. Experiments that pass are written
-    under ``out_dir/users`` (partitioned by experiment, dynamic overwrite) and
-    recorded in ``out_dir/_finished``; the covariate balance and the cleaning
-    audit are written beside. With ``reuse`` an experiment already recorded is
-    never recomputed; its events are read only while others are unfinished, as
-    they may hold copies of the others' events. A stop before the record is
-    written leaves the experiment unfinished; the next run rewrites its
-    partition whole, so restarts never duplicate rows. With ``strict`` the job
-    ends in :class:`SampleRatioMismatchError` naming the failed experiments,
-    after the others are written.
+    user rollup, then the sample-ratio gate. Each run writes the users of the
+    experiments that pass, the covariate balance and the cleaning audit into
+    folders of its own. Its last step is a small record that names the run and
+    the gate's verdict for each experiment; readers follow the last complete
+    record, so all experiments change at once and a run stopped before has no
+    effect. Folders of earlier runs stay for those who still read them.
+
+    With ``reuse`` an experiment in the last record, passed or failed, is not
+    computed again. ``log_version`` names the state of the log: the clean log is
+    then stored once by experiment, and later runs over the same state read
+    only what they need of it. With ``strict`` the job ends in
+    :class:`SampleRatioMismatchError` naming all failed experiments.
     """
     cleaning.require_columns(events)
-    done = _done_ids(spark, out_dir) if reuse else set()
-    pending_exps = experiments.filter(~F.col("experiment_id").isin(*done)) if done else experiments
+    number, known = _last_record(spark, out_dir)
     # The experiment catalogue is a fixed dimension table (one row per experiment).
-    pending = [r[0] for r in pending_exps.select("experiment_id").collect()]
-    failed: list[str] = []
+    catalogue = [r[0] for r in experiments.select("experiment_id").collect()]
+    known = known if reuse else {}
+    pending = [e for e in catalogue if e not in known]
     if pending:
-        # Copies of an event may lie in several experiments, so deduplication sees the whole log.
-        users = materialize(features.build_users(events, pending_exps))
+        run, wanted = uuid.uuid4().hex, F.col("experiment_id").isin(*pending)
+        pending_exps = experiments.where(wanted)
+        # Copies of an event may lie in several experiments, so cleaning sees the whole log.
+        if log_version:
+            clean, audit = _stored_clean_log(spark, events, f"{out_dir}/clean_log/{log_version}")
+        else:
+            clean, audit = cleaning.clean_events(events), cleaning.cleaning_audit(events)
+        users = materialize(features.build_users(clean.where(wanted), pending_exps, cleaned=True))
         srm = diagnostics.sample_ratio_check(users, pending_exps).select("experiment_id", "mismatch").collect()
-        failed = sorted(r["experiment_id"] for r in srm if r["mismatch"])
-        passed = users.filter(~F.col("experiment_id").isin(*failed)) if failed else users
-        (
-            passed.select(*[f.name for f in USER_SCHEMA.fields])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("experiment_id")
-            .parquet(f"{out_dir}/users")
-        )
-        settings = experiment_settings(pending_exps)
-        (
-            diagnostics.covariate_balance(users, settings)
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("experiment_id")
-            .parquet(f"{out_dir}/balance")
-        )
-        (
-            cleaning.cleaning_audit(events).filter(F.col("experiment_id").isin(*pending))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("experiment_id")
-            .parquet(f"{out_dir}/cleaning_audit")
-        )
-        finished = [e for e in pending if e not in failed]
-        if finished:
-            spark.createDataFrame([(e,) for e in finished], "experiment_id string").write.mode("append").parquet(f"{out_dir}/_finished")
-    published = _done_ids(spark, out_dir)
-    if tables.path_exists(spark, f"{out_dir}/users"):
-        stored = spark.read.schema(USER_SCHEMA).parquet(f"{out_dir}/users")
+        failed = [r["experiment_id"] for r in srm if r["mismatch"]]
+        for name, table in (
+            ("users", users.where(~F.col("experiment_id").isin(*failed)).select(*[f.name for f in USER_SCHEMA.fields])),
+            ("balance", diagnostics.covariate_balance(users, experiment_settings(pending_exps))),
+            ("cleaning_audit", audit.where(wanted)),
+        ):
+            table.write.partitionBy("experiment_id").parquet(f"{out_dir}/{name}/run={run}")
+        known |= {e: (run, e not in failed) for e in pending}
+        record = spark.createDataFrame([(e, *v) for e, v in known.items()], "experiment_id string, run string, passed boolean")
+        record.coalesce(1).write.parquet(f"{out_dir}/records/{number + 1:09d}-{run}")
+    mismatched = sorted(e for e in catalogue if not known[e][1])
+    if strict and mismatched:
+        raise diagnostics.SampleRatioMismatchError(mismatched)
+    return published_users(spark, out_dir)
+
+
+def published_users(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The user rows of every experiment that passed the gate, by the last complete record."""
+    runs: dict[str, list[str]] = {}
+    for experiment, (run, passed) in _last_record(spark, out_dir)[1].items():
+        if passed:
+            runs.setdefault(run, []).append(experiment)
+    published = F.lit(False)
+    for run, passed in runs.items():
+        published |= (F.col("run") == run) & F.col("experiment_id").isin(*passed)
+    if runs:
+        stored = spark.read.schema(T.StructType([*USER_SCHEMA, T.StructField("run", T.StringType())])).parquet(f"{out_dir}/users")
     else:
         stored = spark.createDataFrame([], USER_SCHEMA)
-    result = stored.filter(F.col("experiment_id").isin(*published)).select("experiment_id", *sessions.USER_COLUMNS[1:])
-    if strict and failed:
-        raise diagnostics.SampleRatioMismatchError(failed)
-    return result
+    return stored.where(published).select("experiment_id", *sessions.USER_COLUMNS[1:])
 
 
 def experiment_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,4 +191,5 @@ def user_feature_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_user_features(
         spark, tables.events(spark, data_dir), tables.experiments(spark, data_dir),
         output_dir(spark, "user_feature_cache", data_dir), reuse=True, strict=False,
+        log_version=tables.files_version(spark, f"{data_dir.rstrip('/')}/exp_events.parquet"),
     )

@@ -60,6 +60,24 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def complete_folders(spark: SparkSession, folder: str, part: str = "") -> list[str]:
+    """Names of the sub-folders of ``folder`` whose table (in ``part``) was written to its end, in order."""
+    fs, p = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if path_exists(spark, f"{s.getPath()}/{part}/_SUCCESS"))
+
+
+def files_version(spark: SparkSession, path: str) -> str:
+    """A name for the present state of a file or folder: it changes with any file's name, size or time."""
+    fs, p = _fs_path(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns by name with their declared types; absent ones are null."""
     present = set(df.columns)
