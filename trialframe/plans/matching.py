@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe.operators import battery, causal, diagnostics, matching
+from trialframe.operators import battery, candidates, causal, diagnostics, matching
 from trialframe.session import materialize
 from trialframe.settings import experiment_settings
 from trialframe.sources import tables
@@ -72,3 +72,37 @@ def matched_significance_battery(spark: SparkSession, data_dir: str) -> DataFram
     return battery.significance_battery(
         matched_users(spark, data_dir), ["experiment_id"], "avg_session_dur", pre_col="pre_avg_session_dur"
     )
+
+
+CANDIDATES = 5
+
+
+def compare_designs(users: DataFrame, trimmed: DataFrame, settings: DataFrame, outcome: str = "avg_session_dur") -> DataFrame:
+    """Pairs, distance, balance and effect of three matching designs, for every experiment of ``users``."""
+    near = {n: materialize(candidates.nearest_controls(trimmed, n, MATCH_CALIPER)) for n in (1, CANDIDATES)}
+    designs = {"one_candidate": candidates.first_free_pairs(near[1]), "five_candidates": candidates.first_free_pairs(near[CANDIDATES]), "reuse": candidates.nearest_pairs(near[1])}
+    pairs = None
+    for name, found in designs.items():
+        found = found.withColumn("design", F.lit(name))
+        pairs = found if pairs is None else pairs.unionByName(found)
+    pairs = materialize(pairs)
+    sides = pairs.select("experiment_id", "design", F.explode(F.array("match_id", "control_id")).alias("user_id"))
+    matched = users.join(sides, ["experiment_id", "user_id"]).withColumn("group", F.struct("experiment_id", "design"))
+    names = F.explode(F.array(*map(F.lit, designs))).alias("design")
+    groups = settings.select("experiment_id", "covariates", names).select(F.struct("experiment_id", "design").alias("group"), "covariates")
+    balance = diagnostics.covariate_balance(matched, groups, by="group").groupBy("group").agg(F.max(F.abs("smd")).alias("max_abs_smd"))
+    arm = lambda name: F.avg(F.when(F.col("variant") == name, F.col(outcome)))
+    effect = matched.groupBy("group").agg((arm("treatment") - arm("control")).alias("att"))
+    counted = pairs.groupBy("experiment_id", "design").agg(F.count("*").alias("n_pairs"), F.count_distinct("control_id").alias("n_controls"), F.avg("distance").alias("mean_distance"))
+    keys, none = ["experiment_id", "design"], F.lit(0).cast("long")
+    both = balance.join(effect, "group").select("group.*", "max_abs_smd", "att")
+    rows = users.select("experiment_id").distinct().select("experiment_id", names)
+    return rows.join(counted, keys, "left").join(both, keys, "left").select(
+        *keys, F.coalesce("n_pairs", none).alias("n_pairs"), F.coalesce("n_controls", none).alias("n_controls"), "mean_distance", "max_abs_smd", "att"
+    )
+
+
+def matching_design_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One candidate, five candidates, or nearest control with reuse: what each design finds in the panel."""
+    panel, settings = _inputs(spark, data_dir)
+    return compare_designs(panel, materialize(common_support_trim(spark, data_dir)), settings)
