@@ -115,6 +115,25 @@ def test_unknown_format_and_missing_folder_are_rejected(spark, small_dir):
         loads.load_event_directory(spark, os.path.join(small_dir, "no_such_folder"))
 
 
+def test_text_files_return_every_value_unchanged(spark):
+    # Made-up texts that a delimited file can easily damage.
+    texts = [None, "", " a ", "x,y", 'q"q', '"', "l1\nl2", "c\r\nd", "\\", 'a\\"b', "é☃", "null", "#c", "\t", '"a",']
+    schema = "id string, note string, at timestamp, n long"
+    rows = spark.range(0, 60).select(
+        F.col("id").cast("string"), F.array(*[F.lit(t) for t in texts])[(F.col("id") % len(texts)).cast("int")].alias("note"),
+        F.when(F.col("id") % 7 > 0, F.timestamp_micros(F.lit(1704067200123456) + F.col("id"))).alias("at"), F.when(F.col("id") % 5 > 0, F.col("id")).alias("n"),
+    )
+    folder = os.path.join(tempfile.mkdtemp(prefix="text-"), "log")
+    written = rows.withColumn("at", F.date_format("at", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    for half, compression in (("id < 30", "none"), ("id >= 30", "gzip")):
+        written.where(half).write.mode("append").csv(folder, header=True, escape='"', nullValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, compression=compression)
+    got = tables.load_text_events(spark, folder, spark.createDataFrame([], schema).schema)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, rows.collect()))
+    open(os.path.join(folder, "notes.xlsx"), "w").close()
+    with pytest.raises(tables.UnknownFormatError, match="notes.xlsx"):
+        tables.load_text_events(spark, folder, rows.schema)
+
+
 def test_text_feed_is_typed_and_clean(spark, small_dir):
     out = tempfile.mkdtemp(prefix="feed-")
     df = loads.load_text_feed(spark, os.path.join(small_dir, "exp_events_raw.parquet"), out)

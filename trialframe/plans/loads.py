@@ -9,6 +9,7 @@ on another machine finds them.
 from __future__ import annotations
 
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,11 +180,17 @@ def published_users(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def experiment_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gated per-experiment user table, rebuilt from the raw log on every run."""
-    return publish_user_features(
-        spark, tables.events(spark, data_dir), tables.experiments(spark, data_dir),
-        output_dir(spark, "user_features", data_dir), reuse=False,
-    )
+    """Gated per-experiment user table, rebuilt from the raw log on every run.
+
+    Returns the table as it stands after the run. Experiments that failed the
+    gate have no rows in it; a warning names them.
+    """
+    out_dir = output_dir(spark, "user_features", data_dir)
+    try:
+        return publish_user_features(spark, tables.events(spark, data_dir), tables.experiments(spark, data_dir), out_dir, reuse=False)
+    except diagnostics.SampleRatioMismatchError as error:
+        warnings.warn(str(error), stacklevel=2)
+        return published_users(spark, out_dir)
 
 
 def user_feature_cache(spark: SparkSession, data_dir: str) -> DataFrame:

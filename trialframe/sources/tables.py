@@ -9,6 +9,7 @@ instead of being parsed as garbage.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,6 +119,30 @@ def load_events(spark: SparkSession, path: str, schema: T.StructType | None = No
     return conform(df, schema) if schema is not None else df
 
 
+def load_text_events(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Every ``.csv`` and ``.gz`` file of ``folder`` as one log, with each value as it was written.
+
+    Files have a header with the columns of ``schema`` in its order. An empty
+    field is null and ``""`` an empty text; quotes inside quoted texts are
+    doubled, and line breaks belong to the text. Timestamps are read in the
+    session's time zone. A file is read by one task, as a line break may lie
+    inside a text. Names that begin with ``_`` or ``.`` are ignored; any other file
+    raises :class:`UnknownFormatError`.
+    """
+    fs, p = _fs_path(spark, folder)
+    if not fs.exists(p):
+        raise FileNotFoundError(f"no such event folder: {folder}")
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    other = sorted(n for n in names if n[0] not in "._" and not n.lower().endswith(TEXT_SUFFIXES))
+    if other:
+        raise UnknownFormatError(f"unknown event log format: {folder}/{other[0]}")
+    # Spark gives null and empty fields one value unless told otherwise; no text holds these.
+    null, empty = f"null-{uuid.uuid4().hex}", f"empty-{uuid.uuid4().hex}"
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    rows = spark.read.schema(texts).csv(folder, header=True, enforceSchema=False, multiLine=True, escape='"', nullValue=null, emptyValue=empty, mode="FAILFAST")
+    return rows.select(*[F.when(F.col(f.name) == empty, "").otherwise(F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def dataset_tag(data_dir: str) -> str:
     """Short stable name for an input folder, used to keep outputs of different inputs apart."""
     return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
