@@ -58,7 +58,8 @@ _MIX, _NODE, _TURN = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659F
 class WordCodes:
     """Binary codes of the frequent words, of the end of a text and of the sign for another word.
 
-    The bits of code ``c`` start at ``first[c]`` in ``bits``; ``nodes`` says where in the code tree each is read.
+    The bits of code ``c`` start at ``first[c]`` in ``bits``; ``nodes`` says where in the code tree
+    each is read, and ``alone`` is its slot for the predictor that knows nothing else.
     """
 
     def __init__(self, words: dict[bytes, int], ends: int, others: int):
@@ -80,7 +81,7 @@ class WordCodes:
         own, nodes, bits = (np.concatenate(x) for x in zip(*path))
         order = np.argsort(own, kind="stable")
         self.nodes, self.bits, self.sizes = nodes[order].astype(np.uint64) * _NODE, bits[order], np.bincount(own)
-        self.first = np.cumsum(self.sizes) - self.sizes
+        self.first, self.alone = np.cumsum(self.sizes) - self.sizes, _slots(self.nodes[None].copy())[0]
 
 
 class Coded:
@@ -94,19 +95,19 @@ class Coded:
         self.new, self.spelled, self.new_in = list(new), np.array(spelled, np.int64), self.text[(self.codes == NEW) & (self.text >= 0)]
 
     def bits(self, codes: WordCodes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The bits of all codes in pieces: each bit's text, its slots by predictor, and the bit."""
+        """The bits of all codes in pieces: each bit's text, its slots for the predictors that know words before it, and its place in ``codes``."""
         own = np.flatnonzero(self.text >= 0)
         before = (self.codes.astype(np.uint64) + np.uint64(1)) * _TURN
         for i in range(0, len(own), PIECE_WORDS):
             at = own[i : i + PIECE_WORDS]
             last = before[at - 1] ^ before[at - 1] >> np.uint64(29)
-            contexts = np.stack([np.zeros(len(at), np.uint64), last, last * _MIX + before[at - 2]])
+            contexts = np.stack([last, last * _MIX + before[at - 2]])
             sizes, first = codes.sizes[self.codes[at]], codes.first[self.codes[at]]
             word = np.repeat(np.arange(len(at)), sizes)
             bit = np.arange(len(word)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
             contexts = contexts.take(word, 1)
             contexts += codes.nodes[bit]
-            yield self.text[at][word], _slots(contexts), codes.bits[bit]
+            yield self.text[at][word], _slots(contexts, 1), bit
 
 
 def spelled_bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -127,11 +128,12 @@ def spelled_bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, n
         yield np.repeat(word + i, 8), _slots(contexts.reshape(PREDICTORS, -1)), bit.ravel()
 
 
-def _slots(contexts: np.ndarray) -> np.ndarray:
+def _slots(contexts: np.ndarray, first: int = 0) -> np.ndarray:
+    """Where the contexts lie in the tables of the predictors from ``first`` on; reuses the array."""
     contexts *= _MIX
     contexts >>= np.uint64(64 - TABLE_BITS)
     slots = contexts.view(np.int64)
-    slots += (np.arange(PREDICTORS) << TABLE_BITS)[:, None]
+    slots += (np.arange(first, first + len(slots)) << TABLE_BITS)[:, None]
     return slots
 
 
@@ -173,13 +175,16 @@ class BitModel:
         self.known = self.states[0].take(counts)
         self.cost = np.full(4 * STATES**PREDICTORS, math.log10(0.5), np.float32)
 
-    def cells(self, kind: int, slots: np.ndarray, bit: np.ndarray, without_itself: bool) -> np.ndarray:
-        """Where in ``cost`` each bit lies: by kind (0 in codes, 1 in spelled words), states and bit."""
+    def cells(self, slots: np.ndarray, bit: np.ndarray, without_itself: bool, first: np.ndarray | int) -> np.ndarray:
+        """Where in ``cost`` each bit lies: by kind (0 in codes, 1 in spelled words), states and bit.
+
+        ``first`` holds the kind and the states of predictors that have no ``slots``.
+        """
         if without_itself:
             states = self.states.ravel().take(self.counts.take(slots) + ((1 + bit) << 16))
         else:
             states = self.known.take(slots)
-        cell = states[0] + np.int64(kind * STATES)
+        cell = np.int64(first) * STATES + states[0]
         for s in states[1:]:
             cell *= STATES
             cell += s
@@ -187,6 +192,19 @@ class BitModel:
         cell += bit
         return cell
 
+    def coded_cells(self, group: Coded, without_itself: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each bit's text and cell, for the codes of a group of texts."""
+        bits = self.codes.bits
+        alone = self.states.ravel().take(self.counts.take(self.codes.alone) + ((1 + bits) << 16)) if without_itself else self.known.take(self.codes.alone)
+        alone = alone.astype(np.int64)
+        for text, slots, place in group.bits(self.codes):
+            yield text, self.cells(slots, bits.take(place), without_itself, alone.take(place))
+
+    def spelled_cells(self, words: list[bytes], without_itself: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each bit's word and cell, for spelled words."""
+        for word, slots, bit in spelled_bits(words):
+            yield word, self.cells(slots, bit, without_itself, 1)
+
     def mix(self, outcomes: np.ndarray) -> None:
         """Fit the weights of each gate to the ``outcomes`` by cell, then refine the mixed predictions by them."""
         outcomes = outcomes.reshape(-1, 2)
@@ -209,11 +227,11 @@ class BitModel:
         refined = (outcomes[:, 1] + PRIOR * mixed) / (total + PRIOR)
         self.cost = np.log10(np.stack([1 - refined, refined], 1)).ravel().astype(np.float32)
 
-    def score(self, kind: int, bits: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], owners: int) -> np.ndarray:
+    def score(self, cells: Iterator[tuple[np.ndarray, np.ndarray]], owners: int) -> np.ndarray:
         """log10 probability of the bits of each text or word."""
         total = np.zeros(owners)
-        for own, slots, bit in bits:
-            total += np.bincount(own, self.cost.take(self.cells(kind, slots, bit, False)), owners)
+        for own, cell in cells:
+            total += np.bincount(own, self.cost.take(cell), owners)
         return total
 
 
@@ -253,11 +271,15 @@ def _counts(texts: DataFrame, words: DataFrame, codes, size: int) -> np.ndarray:
     tasks = size // LEARN_BYTES + 1
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(PREDICTORS << TABLE_BITS + 1, np.uint32)
-        for group in coded((t.as_py() for b in batches for t in b.column("text")), codes.value.codes):
-            for _, slots, bit in group.bits(codes.value):
+        counts, known = np.zeros(PREDICTORS << TABLE_BITS + 1, np.uint32), codes.value
+        times = np.zeros(len(known.sizes), np.int64)
+        for group in coded((t.as_py() for b in batches for t in b.column("text")), known.codes):
+            times += np.bincount(group.codes[group.text >= 0], minlength=len(times))
+            for _, slots, place in group.bits(known):
+                bit = known.bits.take(place)
                 for s in slots:
                     np.add.at(counts, 2 * s + bit, np.uint32(1))
+        np.add.at(counts, 2 * known.alone + known.bits, np.repeat(times, known.sizes).astype(np.uint32))
         yield from parts(counts)
 
     def of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -309,7 +331,7 @@ def learn_bits(texts: DataFrame, words: DataFrame, codes: WordCodes, size: int)
         model = shared.value
         outcomes = np.zeros(len(model.cost), np.int64)
         for group in coded((t.as_py() for b in batches for t in b.column("text")), model.codes.codes):
-            outcomes += np.bincount(np.concatenate([model.cells(0, slots, bit, True) for _, slots, bit in group.bits(model.codes)]), minlength=len(outcomes))
+            outcomes += np.bincount(np.concatenate([cell for _, cell in model.coded_cells(group, True)]), minlength=len(outcomes))
         yield found(outcomes)
 
     def of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -317,8 +339,8 @@ def learn_bits(texts: DataFrame, words: DataFrame, codes: WordCodes, size: int)
         outcomes = np.zeros(len(model.cost), np.int64)
         for b in batches:
             times = b.column("n").to_numpy()
-            for own, slots, bit in spelled_bits(b.column("word").to_pylist()):
-                np.add.at(outcomes, model.cells(1, slots, bit, True), times[own])
+            for own, cell in model.spelled_cells(b.column("word").to_pylist(), True):
+                np.add.at(outcomes, cell, times[own])
         yield found(outcomes)
 
     def found(outcomes: np.ndarray) -> pa.RecordBatch:
@@ -370,7 +392,7 @@ def score_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
             own = lambda: [row, row, pa.nulls(n, pa.int32()), pa.array(n_known.astype(np.int64)), pa.array(base_sum), pa.array(score), pa.array(n_words.astype(np.int64)), b.column("id"), b.column("learn"), size]
             for group in coded((t.as_py() for t in b.column("text")), model.codes.codes):
                 code, text = group.codes[group.text >= 0], group.text[group.text >= 0]
-                score += model.score(0, group.bits(model.codes), n)
+                score += model.score(model.coded_cells(group, False), n)
                 base_sum += np.bincount(text, logs[code], n)
                 n_known += np.bincount(text, code > NEW, n)
                 n_words += np.bincount(text, code != END, n)
@@ -386,7 +408,7 @@ def score_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value[0]
         for b in batches:
-            cost = model.score(1, spelled_bits(b.column("word").to_pylist()), b.num_rows)
+            cost = model.score(model.spelled_cells(b.column("word").to_pylist(), False), b.num_rows)
             yield pa.RecordBatch.from_arrays([b.column("key"), b.column("count"), pa.array(cost)], names=["key", "count", "cost"])
 
     spelled = rest.select("word", F.xxhash64("word").alias("key"), F.col("n").alias("count")).mapInArrow(spell, "key long, count long, cost double")
