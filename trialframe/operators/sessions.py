@@ -74,6 +74,13 @@ def drop_contaminated_sessions(events: DataFrame, group: Sequence[str] = ("exper
     return flagged.filter(~F.col("contaminated")).select(*keys, *SESSION_COLUMNS[3:])
 
 
+def kept_session_events(events: DataFrame, group: Sequence[str] = ("experiment_id",)) -> DataFrame:
+    """The events of the sessions that :func:`drop_contaminated_sessions` keeps."""
+    keys = [*group, "session_id"]
+    arms = events.groupBy(*keys).agg(F.min("variant").alias("_first"), F.max("variant").alias("_last"))
+    return events.join(arms.where("_first <> _last").select(*keys), keys, "left_anti")
+
+
 def contamination_report(events: DataFrame) -> DataFrame:
     """Per experiment: sessions before and after the drop, those dropped as contaminated, and their distinct ids."""
     flagged = flag_contaminated_sessions(session_rollup(events, with_arm_range=True))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe.operators import battery, bootstrap, inference
+from trialframe.operators import battery, bootstrap, by_day, cleaning, funnel, inference, sessions
 from trialframe.plans import events as event_jobs
-from trialframe.settings import TEST_ALPHA
+from trialframe.plans import features
+from trialframe.session import materialize
+from trialframe.settings import TEST_ALPHA, experiment_settings
 from trialframe.sources import tables
 
 
@@ -103,6 +105,45 @@ def cuped_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.select(*CUPED_COLUMNS)
 
 
+def cumulative_effect_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session-duration test on everything gathered up to each date of an experiment."""
+    catalogue = tables.experiments(spark, data_dir)
+    clipped = sessions.winsorise_sessions(features.clean_sessions(tables.events(spark, data_dir), catalogue), experiment_settings(catalogue))
+    return by_day.effect_by_day(clipped, experiment_settings(catalogue)).select(
+        "experiment_id", "day", "n_control", "n_treatment", "mean_control", "mean_treatment", "pct_lift", "t_stat", "p_value", "ci_low", "ci_high", "significant"
+    )
+
+
+def conversion_funnel_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who get from page view to purchase, step by step, compared between the arms."""
+    clean = cleaning.clean_events(tables.events(spark, data_dir))
+    windowed = materialize(cleaning.window_events(clean, tables.experiments(spark, data_dir)).select("experiment_id", "user_id", "session_id", "variant", "event_type", "timestamp"))
+    return funnel.funnel_test(sessions.kept_session_events(windowed)).select(
+        "experiment_id", "step", "event_type", "n_control", "n_treatment", "reached_control", "reached_treatment", "rate_control", "rate_treatment", "z", "p_value"
+    )
+
+
+SCORECARD_METRICS = ("total_sessions", "avg_session_dur", "avg_pages_per_sess", "avg_events_per_sess")
+
+
+def segment_scorecard(users: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Welch tests of every measure, overall and by segment, with false discoveries controlled per experiment."""
+    text = {d: F.coalesce(F.col(d).cast("string"), F.lit("(null)")) for d in SEGMENT_DIMENSIONS}
+    parts = F.array(*[F.struct(F.lit(d).alias("dimension"), v.alias("segment")) for d, v in {"all": F.lit("all"), **text}.items()])
+    rows = users.join(attributes.select("user_id", *SEGMENT_DIMENSIONS), "user_id", "left").select("experiment_id", "variant", *SCORECARD_METRICS, F.inline(parts))
+    keys = ["experiment_id", "metric", "dimension", "segment"]
+    long = rows.select("experiment_id", "variant", "dimension", "segment", F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in SCORECARD_METRICS])))
+    tested = materialize(inference.welch_ttest(long, keys, "value", alpha=0.05))
+    return inference.benjamini_hochberg(tested, "experiment_id", alpha=0.05).select(
+        *keys, "n_control", "n_treatment", "mean_control", "mean_treatment", "pct_lift", "t_stat", "p_value", "m", "reject"
+    )
+
+
+def segment_scorecard_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard of all experiments, from the raw log."""
+    return segment_scorecard(event_jobs.users_from_events(spark, data_dir), tables.read_table(spark, data_dir, "exp_users"))
+
+
 def users_welch(users: DataFrame, alpha: float = TEST_ALPHA, by=()) -> DataFrame:
     """Welch test of ``avg_session_dur`` on a user table, per ``by`` group (one row when empty)."""
     by = list(by)
