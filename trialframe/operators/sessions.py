@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialframe.functions.quantiles import clip, grouped_bounds
+from trialframe.functions.quantiles import clip, exact_quantiles, grouped_bounds
 from trialframe.session import materialize
 
 SESSION_KEYS = ("experiment_id", "user_id", "session_id")
@@ -16,6 +16,9 @@ SESSION_COLUMNS = (
     "experiment_id", "user_id", "session_id", "session_start", "session_end",
     "n_events", "n_pages", "variant", "session_duration_sec",
 )
+#: Sessions of one user and arm that a task may hold to find their median.
+HELD_SESSIONS = 100_000
+
 USER_COLUMNS = (
     "experiment_id", "user_id", "variant", "total_sessions", "avg_session_dur", "median_session_dur",
     "total_session_dur", "avg_pages_per_sess", "avg_events_per_sess", "first_seen", "last_seen",
@@ -114,25 +117,37 @@ def winsorise_sessions(
     )
 
 
-def user_rollup(sessions: DataFrame, group: Sequence[str] = ("experiment_id",)) -> DataFrame:
+def user_rollup(sessions: DataFrame, group: Sequence[str] = ("experiment_id",), median: bool = True, held: int = HELD_SESSIONS) -> DataFrame:
     """One row per experiment, user and arm; a user seen in both arms has two rows.
 
-    The median of a user's sessions is exact; a user's sessions are few next
-    to an experiment's, so the per-user buffer stays small.
+    The median of a user's sessions is exact. Tasks hold the sessions of users
+    that have at most ``held``; medians of the others are selected over all
+    tasks. Without ``median`` the column is left out, and no user's sessions are held.
     """
-    group = list(group)
-    users = sessions.groupBy(*group, "user_id", "variant").agg(
-        F.count(F.lit(1)).alias("total_sessions"),
-        F.avg("session_duration_sec").alias("avg_session_dur"),
-        F.median("session_duration_sec").alias("median_session_dur"),
-        F.sum("session_duration_sec").alias("total_session_dur"),
-        F.avg("n_pages").alias("avg_pages_per_sess"),
-        F.avg("n_events").alias("avg_events_per_sess"),
-        F.min("session_start").alias("first_seen"),
-        F.max("session_end").alias("last_seen"),
-    )
+    keys = [*group, "user_id", "variant"]
+    columns = {
+        "total_sessions": F.count(F.lit(1)),
+        "avg_session_dur": F.avg("session_duration_sec"),
+        "total_session_dur": F.sum("session_duration_sec"),
+        "avg_pages_per_sess": F.avg("n_pages"),
+        "avg_events_per_sess": F.avg("n_events"),
+        "first_seen": F.min("session_start"),
+        "last_seen": F.max("session_end"),
+    }
+    if median:
+        # Users with so many sessions are few: no more than all sessions over ``held``.
+        busy = materialize(sessions.groupBy(*keys).count().where(F.col("count") > held).select(*keys, F.lit(True).alias("_busy")))
+        if busy.isEmpty():
+            columns["median_session_dur"] = F.median("session_duration_sec")
+        else:
+            sessions = sessions.join(F.broadcast(busy), keys, "left")
+            selected = exact_quantiles(sessions.where("_busy"), keys, "session_duration_sec", [0.5])
+            columns["_few"] = F.median(F.when(F.col("_busy").isNull(), F.col("session_duration_sec")))
+    users = sessions.groupBy(*keys).agg(*[v.alias(k) for k, v in columns.items()])
+    if "_few" in columns:
+        users = users.join(F.broadcast(selected), keys, "left").withColumn("median_session_dur", F.coalesce("_few", F.col("quantiles")[0]))
     return users.select(
-        *group, *USER_COLUMNS[1:11],
+        *group, *[c for c in USER_COLUMNS[1:11] if median or c != "median_session_dur"],
         (seconds_between(F.col("first_seen"), F.col("last_seen")) / F.lit(86400.0)).alias("tenure_days"),
         F.log1p("avg_session_dur").alias("log_avg_session_dur"),
     )

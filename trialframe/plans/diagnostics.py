@@ -41,7 +41,7 @@ def covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covariate balance of the users built from the raw log."""
-    users = event_jobs.users_from_events(spark, data_dir)
+    users = event_jobs.users_from_events(spark, data_dir, median=True)
     return diagnostics.covariate_balance(users, _settings(spark, data_dir)).select(*BALANCE_COLUMNS)
 
 

@@ -81,9 +81,9 @@ def user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.user_rollup(_winsorised(spark, data_dir, exact=True))
 
 
-def users_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_from_events(spark: SparkSession, data_dir: str, median: bool = False) -> DataFrame:
     """Per-experiment user table built from the raw log, before the sample-ratio gate."""
-    return features.build_users(tables.events(spark, data_dir), tables.experiments(spark, data_dir))
+    return features.build_users(tables.events(spark, data_dir), tables.experiments(spark, data_dir), median=median)
 
 
 def pre_period_user_features(spark: SparkSession, data_dir: str) -> DataFrame:

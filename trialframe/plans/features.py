@@ -24,15 +24,15 @@ def clean_sessions(events: DataFrame, experiments: DataFrame, cleaned: bool = Fa
     return sessions.drop_contaminated_sessions(windowed)
 
 
-def sessions_to_users(session_rows: DataFrame, experiments: DataFrame, exact: bool = True, group=("experiment_id",)) -> DataFrame:
+def sessions_to_users(session_rows: DataFrame, experiments: DataFrame, exact: bool = True, group=("experiment_id",), median: bool = True) -> DataFrame:
     """Clip session durations per group and roll up to users."""
     clipped = sessions.winsorise_sessions(session_rows, experiment_settings(experiments), exact=exact, group=group)
-    return sessions.user_rollup(clipped, group=group)
+    return sessions.user_rollup(clipped, group=group, median=median)
 
 
-def build_users(events: DataFrame, experiments: DataFrame, exact: bool = True, cleaned: bool = False) -> DataFrame:
+def build_users(events: DataFrame, experiments: DataFrame, exact: bool = True, cleaned: bool = False, median: bool = True) -> DataFrame:
     """One row per experiment, user and arm, built from the raw event log or the ``cleaned`` one (no gate)."""
-    return sessions_to_users(clean_sessions(events, experiments, cleaned), experiments, exact=exact)
+    return sessions_to_users(clean_sessions(events, experiments, cleaned), experiments, exact=exact, median=median)
 
 
 def period_events(events: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -53,10 +53,10 @@ def period_events(events: DataFrame, experiments: DataFrame) -> DataFrame:
 
 
 def build_period_users(events: DataFrame, experiments: DataFrame, exact: bool = True) -> DataFrame:
-    """User rows of both periods, keyed by experiment, period, user and arm."""
+    """User rows of both periods, keyed by experiment, period, user and arm; without medians."""
     group = ["experiment_id", "period"]
     sess = sessions.drop_contaminated_sessions(period_events(events, experiments), group=group)
-    return sessions_to_users(sess, experiments, exact=exact, group=group)
+    return sessions_to_users(sess, experiments, exact=exact, group=group, median=False)
 
 
 PRE_COLUMNS = ("total_sessions", "avg_session_dur", "avg_pages_per_sess", "avg_events_per_sess")
