@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -28,20 +29,21 @@ MAX_LABELLED = 30_000
 #: a share as high has a probability under exp(-20), little enough for 100 million words to be tried.
 MIN_SHARE = 0.8
 MIN_EVIDENCE = 20.0
-#: With so much more evidence, and at most one clean document in a hundred, a feature needs no further proof.
-SURE_EVIDENCE, SURE_ERRORS = 100.0, 0.01
+#: The fit starts from each feature's own share of toxic documents and holds it worth this many documents.
+PRIOR = 1.0
 PREFIX_LENGTHS = (4, 5, 6)
 
-#: Letters that a digit or sign may stand for.
-LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
+#: Letters that a digit, a sign or a letter of another script may stand for.
+LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "eo", "а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x"}
 #: Log10 probabilities of the channel: a lookalike, a dropped sign, a dropped digit or lookalike, a dropped
 #: repetition of a letter written twice and of one written more often, a joined gap.
 LOOKALIKE, DROPPED, LOST, REPEATED, STRETCHED, JOINED = -0.5, -0.5, -5.0, -2.0, -0.1, -0.3
 
 _LETTER = bytes(c - 96 if 97 <= c <= 122 else c - 64 if 65 <= c <= 90 else 0 for c in range(256))
 _EDGES = b".,;:!?\"'()[]{}<>|*#&%-_"
-_SPACED = re.compile(rb"(?<![^\s])(?:[^\s][ \t]){2,}[^\s](?![^\s])")
-_ODD = re.compile(r"[^a-z]|(.)\1\1")
+_CHAR = rb"(?:[^\s\x80-\xff]|[\xc0-\xff][\x80-\xbf]+)"
+_SPACED = re.compile(rb"(?<![^\s(\"'])(?:" + _CHAR + rb"[ \t]+){2,}" + _CHAR + rb"(?![^\s.,;:!?)\"'])")
+_ODD = re.compile(r"[^a-z]|(.)\1")
 _STRETCHED = re.compile(r"([a-z])\1\1+")
 _CACHED_WORDS = 300_000
 
@@ -80,6 +82,8 @@ def restore(word: str, model: np.ndarray) -> str:
     """
     paths, stretched = {(0, 0): (0.0, None)}, {i for m in _STRETCHED.finditer(word) for i in range(*m.span())}
     for i, char in enumerate(word):
+        if not char.isascii() and char not in LOOKALIKES:
+            char = unicodedata.normalize("NFD", char)[0]  # an accented letter is read as the plain one
         if char == " ":
             options = [(0, 0.0), (None, JOINED)]
         elif "a" <= char <= "z":
@@ -118,10 +122,11 @@ class Restorer(dict):
         return frozenset(found if self.weights is None else found & self.weights.keys())
 
     def read(self, written: str) -> str:
-        """``written`` without signs at its ends, restored if it mixes letters with other signs or repeats them."""
-        if not written.isascii() or not _ODD.search(written) or not re.search("[a-z].*[a-z]", written):
+        """``written``, and its likeliest reading unless every character can only stand for itself."""
+        if len(written) < 3 or not _ODD.search(written) or not any(map(str.isalpha, written)):
             return written
-        return restore(written, self.model)
+        restored = restore(written, self.model)
+        return restored if _STRETCHED.search(written) else f"{written} {restored}"
 
     def __missing__(self, written: bytes) -> frozenset[str]:
         if len(self) > _CACHED_WORDS:
@@ -199,36 +204,47 @@ def _evidence(toxic: int, clean: int, base: float) -> float:
 
 
 def telling_features(docs: list[tuple[set[str], bool]], clean: int, toxic: int) -> tuple[dict[str, float], float]:
-    """Weights of the features that tell toxic documents, and the log odds of documents without them.
+    """Weights of the features that tell toxic documents, and the weight that every document has.
 
-    The feature with the most evidence is taken, its documents are set aside,
-    and so on: a word that merely accompanies a telling one gets no weight.
-    Features that are as good as never seen in clean documents are taken in
-    any case. ``clean`` and ``toxic`` are the sizes of the sample; ``docs`` may
-    leave out documents without features.
+    Every feature with enough evidence over all labelled documents takes part
+    in one fit. Each may make a document toxic by itself, with a chance of its
+    own; a word that merely accompanies telling ones is judged by the documents
+    that lack those. ``clean`` and ``toxic`` are the sizes of the sample;
+    ``docs`` may leave out documents without features.
     """
-    chosen: dict[str, tuple[int, int]] = {}
+    counts = (Counter(), Counter())
+    for features, label in docs:
+        counts[label].update(features)
     base = (toxic + 0.5) / (toxic + clean + 1)
-    left, rest = docs, [clean, toxic]
-    while True:
-        counts = (Counter(), Counter())
-        for features, label in left:
-            counts[label].update(features)
-        if left is docs:
-            chosen = {f: (t, counts[0][f]) for f, t in counts[1].items() if counts[0][f] <= SURE_ERRORS * t and _evidence(t, counts[0][f], base) >= SURE_EVIDENCE}
-        rate = (rest[1] + 0.5) / (sum(rest) + 1)
-        ranked = ((_evidence(t, counts[0][f], rate), f) for f, t in counts[1].items() if t >= MIN_SHARE * (t + counts[0][f]))
-        most, f = max(ranked, default=(0.0, ""))
-        if most < MIN_EVIDENCE:
-            break
-        t, c = counts[1][f], counts[0][f]
-        chosen.setdefault(f, (t, c))
-        left, rest = [d for d in left if f not in d[0]], [rest[0] - c, rest[1] - t]
+    chosen = {f: (t, counts[0][f]) for f, t in counts[1].items() if t >= MIN_SHARE * (t + counts[0][f]) and _evidence(t, counts[0][f], base) >= MIN_EVIDENCE}
     # A word beginning says no more than the longer one that all its documents share.
-    longest = {f: max(len(g.rstrip("-")) for g in chosen if g.startswith(f.rstrip("-")) and chosen[g] == n) for f, n in chosen.items()}
-    chosen = {f: n for f, n in chosen.items() if len(f.rstrip("-")) == longest[f] and not (f.endswith("-") and f[:-1] in chosen)}
-    without = math.log((rest[1] + 0.5) / (rest[0] + 1))
-    return {f: math.log((t + 0.5) / (c + 0.5)) - without for f, (t, c) in chosen.items()}, without
+    longest: dict[tuple[str, int, int], int] = {}
+    for f, n in chosen.items():
+        stem = f.rstrip("-")
+        for size in range(1, len(stem) + 1):
+            longest[stem[:size], *n] = max(len(stem), longest.get((stem[:size], *n), 0))
+    names = sorted(f for f, n in chosen.items() if len(f.rstrip("-")) == longest[f.rstrip("-"), *n] and not (f.endswith("-") and chosen.get(f[:-1]) == n))
+    place = {f: i for i, f in enumerate(names)}
+    held = [([place[f] for f in features if f in place], label) for features, label in docs]
+    held = [(places, label) for places, label in held if places]
+    plain = np.array([clean - sum(not label for _, label in held), toxic - sum(label for _, label in held)], float)
+    base = (plain[1] + 0.5) / (plain.sum() + 1.5)
+    share = np.array([t / (t + c + 1) for t, c in map(chosen.get, names)])
+    return dict(zip(names, (-np.log1p(-_chances(held, share, base))).tolist())), -math.log1p(-base)
+
+
+def _chances(docs: list[tuple[list[int], bool]], share: np.ndarray, base: float, steps: int = 200) -> np.ndarray:
+    """Each feature's chance to make a document toxic by itself, by expectation maximisation from its ``share``."""
+    if not docs:
+        return share
+    row = np.repeat(np.arange(len(docs)), [len(places) for places, _ in docs])
+    col = np.concatenate([places for places, _ in docs])
+    toxic = np.array([label for _, label in docs], float)
+    holding, chance = np.bincount(col, minlength=len(share)), share
+    for _ in range(steps):
+        spared = (1 - base) * np.exp(np.bincount(row, np.log1p(-chance)[col]))
+        chance = (np.bincount(col, chance[col] * (toxic / (1 - spared))[row], len(share)) + PRIOR * share) / (holding + PRIOR)
+    return chance
 
 
 def scored(docs: DataFrame, learned: tuple[np.ndarray, dict[str, float], float], text_col: str = "text") -> DataFrame:
@@ -240,7 +256,7 @@ def scored(docs: DataFrame, learned: tuple[np.ndarray, dict[str, float], float],
         restorer = Restorer(model, weights)
         for b in batches:
             total = np.array([constant + sum(map(weights.__getitem__, restorer.text_features(t.as_py()))) for t in b.column("text")])
-            yield pa.RecordBatch.from_arrays([b.column("doc"), pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))], names=["doc", "score"])
+            yield pa.RecordBatch.from_arrays([b.column("doc"), pa.array(-np.expm1(-total))], names=["doc", "score"])
 
     source = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"), text_bytes(text_col))
     return source.mapInArrow(run, f"doc {source.schema['doc'].dataType.simpleString()}, score double")
