@@ -137,7 +137,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 rows.append((h["X-URL-Key"], h["WARC-Date"], int(h["WARC-Record-ID"][10:-1]), path, offset, h.get("X-Page-ID"), int(h["X-Payload-Length"]), digest, h["WARC-Type"], refers and refers[13:-1]))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), KINDS)], names=NAMES)
 
-    return archives.repartition(F.col("path")).mapInArrow(run, INDEX)
+    # The list is short (a path for each archive) and is dealt out evenly, a task for each archive.
+    return archives.coalesce(1).repartition(max(archives.count(), 1)).mapInArrow(run, INDEX)
 
 
 INDEX = "url_key string, time string, record long, archive string, offset long, page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string"
