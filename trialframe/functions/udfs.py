@@ -59,6 +59,11 @@ def _required_n(d: pd.Series, alpha: pd.Series, power: pd.Series) -> pd.Series:
     return _series(_dist.required_n(_np(d), _np(alpha), _np(power)))
 
 
+@pandas_udf(DoubleType())
+def _required_n_one_sided(d: pd.Series, alpha: pd.Series, power: pd.Series) -> pd.Series:
+    return _series(_dist.required_n(_np(d), _np(alpha), _np(power), two_sided=False))
+
+
 @pandas_udf(DoubleType())
 def _mde(n: pd.Series, alpha: pd.Series, power: pd.Series) -> pd.Series:
     return _series(_dist.minimum_detectable_d(_np(n), _np(alpha), _np(power)))
@@ -92,9 +97,10 @@ def ttest_power(d: Column, n: Column, alpha: Column) -> Column:
     return _nan_to_null(_ttest_power(d.cast("double"), n.cast("double"), alpha.cast("double")))
 
 
-def required_n(d: Column, alpha: Column, power: Column) -> Column:
-    """Smallest equal arm size reaching ``power`` (two-sided), as a long."""
-    return _nan_to_null(_required_n(d.cast("double"), alpha.cast("double"), power.cast("double"))).cast("long")
+def required_n(d: Column, alpha: Column, power: Column, two_sided: bool = True) -> Column:
+    """Smallest equal arm size reaching ``power``, as a long."""
+    size = _required_n if two_sided else _required_n_one_sided
+    return _nan_to_null(size(d.cast("double"), alpha.cast("double"), power.cast("double"))).cast("long")
 
 
 def minimum_detectable_d(n: Column, alpha: Column, power: Column) -> Column:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trialframe.session import materialize
+
 # The six columns every event log must carry, in declared order.
 REQUIRED_EVENT_COLUMNS = ("event_id", "user_id", "session_id", "timestamp", "event_type", "variant")
 # The two analysed arms; matching is exact and case-sensitive.
@@ -147,8 +149,22 @@ def clean_events(df: DataFrame, arms: Sequence[str] = ARMS, order: Sequence[str]
 
 
 def sort_events(df: DataFrame) -> DataFrame:
-    """Order events by user, session and time (only for presentation)."""
-    return df.orderBy("user_id", "session_id", "timestamp")
+    """``df`` in order of user, session, time and event id, with each row's ``position`` in it from 1.
+
+    The sort deals out ranges of the whole order, so the events of one user may
+    fill many tasks; only a count for each range passes through the driver.
+    """
+    ordered = materialize(df.orderBy("user_id", "session_id", "timestamp", "event_id"))
+    part = F.spark_partition_id()
+    before, offsets = 0, []
+    for r in sorted(ordered.groupBy(part.alias("part")).count().collect()):
+        offsets.append((r["part"], before))
+        before += r["count"]
+    starts = F.broadcast(df.sparkSession.createDataFrame(offsets, "_part int, _before long"))
+    # The lower 33 bits of the id count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    placed = ordered.select("*", part.alias("_part"), place.alias("_place")).join(starts, "_part")
+    return placed.select(*df.columns, (F.col("_before") + F.col("_place")).alias("position"))
 
 
 def cleaning_audit(df: DataFrame, by: str = "experiment_id", arms: Sequence[str] = ARMS, order: Sequence[str] = DEDUPE_ORDER) -> DataFrame:

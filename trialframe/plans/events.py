@@ -129,6 +129,10 @@ clean AS (SELECT {EVENT_COLUMNS_SQL} FROM ranked WHERE rn = 1 AND variant IN ('c
 
 CLEAN_EVENTS_SQL = f"WITH {CLEAN_EVENTS_CTE_SQL} SELECT * FROM clean"
 
+ORDERED_EVENT_LOG_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY user_id, session_id, timestamp, event_id) AS position FROM ({CLEAN_EVENTS_SQL})
+"""
+
 CLEANING_AUDIT_SQL = f"""
 WITH {CLEAN_EVENTS_CTE_SQL},
 kept AS (SELECT * FROM ranked WHERE rn = 1),

@@ -47,6 +47,18 @@ def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{storage_root(spark)}/{job}/{tables.dataset_tag(data_dir)}"
 
 
+def ordered_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean log so that each user's history can be read in sequence; return the written table.
+
+    Files by name, and the rows in each, follow the order of ``position``.
+    """
+    events = tables.events(spark, data_dir)
+    cleaning.require_columns(events)
+    folder = f"{output_dir(spark, 'ordered_events', data_dir)}/run={uuid.uuid4().hex}"
+    cleaning.sort_events(cleaning.clean_events(events)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # ---------------------------------------------------------------- text feed
 
 

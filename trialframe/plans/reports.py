@@ -6,10 +6,13 @@ users, and build every table of the report from that one sample.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.operators import battery, causal, diagnostics, matching, planning
+from trialframe.plans import loads
 from trialframe.plans import matching as matching_jobs
 from trialframe.session import materialize
 from trialframe.settings import experiment_settings
@@ -64,6 +67,61 @@ def matched_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.join(fit, "experiment_id", "left").join(_battery_wide(bat), "experiment_id", "left")
 
 
+def causal_analysis(units: DataFrame, settings: DataFrame, out_dir: str) -> DataFrame:
+    """Matching, balance, adjusted effect and required sizes of every experiment in ``units``, one row each.
+
+    A user seen in both arms is two units. The balance before and after
+    matching, the tests on matched units and the sizes over a grid of effects
+    and significance levels are written under ``out_dir``. Fit values are null
+    without pairs, with linearly dependent terms, or with no more units than terms.
+    """
+    by = "experiment_id"
+    # The arm follows the id behind a character that sorts before all others, so units keep the order of user ids.
+    units = materialize(units.withColumn("user_id", F.concat_ws("\x01", "user_id", "variant")))
+    trimmed = matching.common_support(matching.propensity_scores(units, settings))
+    pairs = materialize(matching.nearest_neighbour_match(trimmed, caliper=matching_jobs.MATCH_CALIPER))
+    matched = materialize(matching.matched_units(units, pairs))
+    balance = None
+    for sample, rows in (("all", units), ("matched", matched)):
+        found = diagnostics.covariate_balance(rows, settings).withColumn("sample", F.lit(sample))
+        balance = found if balance is None else balance.unionByName(found)
+    balance.write.parquet(f"{out_dir}/balance")
+    battery.significance_battery(matched, [by], "avg_session_dur").write.parquet(f"{out_dir}/battery")
+
+    largest = lambda sample: F.max(F.when(F.col("sample") == sample, F.abs("smd")))
+    smd = units.sparkSession.read.parquet(f"{out_dir}/balance").groupBy(by).agg(largest("all").alias("max_smd_before"), largest("matched").alias("max_smd_after"))
+    fit = causal.ancova(matched, settings, log_outcome=True)
+    terms = fit.groupBy(by).agg(F.count("*").alias("_terms"))
+    usable = F.col("full_rank") & (F.col("n_obs") > F.col("_terms"))
+    values = [F.when(usable, F.col(c)).alias(c) for c in ("coef", "pct_lift", "ci_low", "ci_high", "p_value", "r_squared")]
+    effect = fit.where(F.col("term") == "treated").join(terms, by).select(by, "n_obs", *values)
+
+    cfg = settings.select(by, "alpha", "power", "mde_pct")
+    d = planning.effect_size(F.col("baseline_mean"), F.col("baseline_std"), F.col("mde_pct"))
+    base = planning.control_baselines(units, [by], "avg_session_dur").join(F.broadcast(cfg), by).join(effect.select(by, "r_squared"), by, "left")
+
+    def sized(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("n_ttest", planning.sample_size(d, F.col("alpha"), F.col("power")))
+        rows = rows.withColumn("n_ancova", planning.adjusted_size(F.col("n_ttest"), F.col("r_squared")))
+        return rows.withColumn("pct_reduction", F.lit(1.0) - F.try_divide("n_ancova", "n_ttest"))
+
+    cells = base.drop("alpha", "mde_pct").select("*", planning.grid(planning.MDE_GRID, "mde_pct")).select("*", planning.grid(planning.ALPHA_GRID, "alpha"))
+    sized(cells).write.parquet(f"{out_dir}/required_sizes")
+    counted = pairs.groupBy(by).agg(F.count_distinct("match_id").alias("n_pairs"))
+    rows = units.groupBy(by).agg(F.count("*").alias("n_units")).join(counted, by, "left").join(smd, by, "left").join(effect, by, "left")
+    none = F.lit(0).cast("long")
+    return rows.join(sized(base).select(by, "n_ttest", "n_ancova", "pct_reduction"), by, "left").select(
+        by, "n_units", F.coalesce("n_pairs", none).alias("n_pairs"), "max_smd_before", "max_smd_after", "coef", "pct_lift", "ci_low", "ci_high",
+        "p_value", F.coalesce("n_obs", none).alias("n_obs"), "r_squared", "n_ttest", "n_ancova", "pct_reduction",
+    )
+
+
+def causal_analysis_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the raw log to the adjusted effect and the sizes it asks for, for experiments that pass the sample-ratio gate."""
+    users = loads.experiment_user_features(spark, data_dir)
+    return causal_analysis(users, experiment_settings(tables.experiments(spark, data_dir)), f"{loads.output_dir(spark, 'causal_analysis', data_dir)}/run={uuid.uuid4().hex}")
+
+
 def _agrees(significant: str, effect: str) -> Column:
     """The test is significant and points the way of the matched effect."""
     return F.coalesce(F.col(significant) & (F.signum(F.col(effect)) == F.signum(F.col("pct_lift"))), F.lit(False))
