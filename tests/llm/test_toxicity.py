@@ -55,6 +55,15 @@ def test_disguises_are_seen_through(model, written):
     assert "dreadful" in toxicity.Restorer(model).text_features(f"river {written} stone".encode())
 
 
+def test_doubled_letters_are_settled_as_by_the_full_search(model):
+    restorer, rng = toxicity.Restorer(model), random.Random(6)
+    for _ in range(2000):
+        word = "".join(rng.choices("dreadfulitn", k=rng.randrange(3, 9)))
+        word = "".join(c * rng.choice([1, 1, 2]) for c in word)
+        if not toxicity._STRETCHED.search(word):
+            assert restorer.read(word).split()[-1] == toxicity.restore(word, model)
+
+
 def test_plain_words_and_numbers_stay_as_written(model):
     found = toxicity.Restorer(model).text_features("been little 2024 a I straße".encode())
     assert {"been", "little", "2024", "straße"} <= found and "dreadful" not in found

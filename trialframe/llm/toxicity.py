@@ -31,7 +31,6 @@ MIN_SHARE = 0.8
 MIN_EVIDENCE = 20.0
 #: The fit starts from each feature's own share of toxic documents and holds it worth this many documents.
 PRIOR = 1.0
-PREFIX_LENGTHS = (4, 5, 6)
 
 #: Letters that a digit, a sign or a letter of another script may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "eo", "а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x"}
@@ -45,6 +44,9 @@ _CHAR = rb"(?:[^\s\x80-\xff]|[\xc0-\xff][\x80-\xbf]+)"
 _SPACED = re.compile(rb"(?<![^\s(\"'])(?:" + _CHAR + rb"[ \t]+){2,}" + _CHAR + rb"(?![^\s.,;:!?)\"'])")
 _ODD = re.compile(r"[^a-z]|(.)\1")
 _STRETCHED = re.compile(r"([a-z])\1\1+")
+_DOUBLED = re.compile(r"([a-z])\1")
+_ACCENTS = re.compile("[\u0300-\u036f]+")
+_OTHER_LETTERS = re.compile(rf"[^\x00-\x7f{''.join(c for c in LOOKALIKES if not c.isascii())}]+")
 _CACHED_WORDS = 300_000
 
 
@@ -82,8 +84,6 @@ def restore(word: str, model: np.ndarray) -> str:
     """
     paths, stretched = {(0, 0): (0.0, None)}, {i for m in _STRETCHED.finditer(word) for i in range(*m.span())}
     for i, char in enumerate(word):
-        if not char.isascii() and char not in LOOKALIKES:
-            char = unicodedata.normalize("NFD", char)[0]  # an accented letter is read as the plain one
         if char == " ":
             options = [(0, 0.0), (None, JOINED)]
         elif "a" <= char <= "z":
@@ -116,17 +116,32 @@ class Restorer(dict):
     def __init__(self, model: np.ndarray, weights: dict[str, float] | None = None):
         super().__init__()
         self.model, self.weights = model, weights
+        twice = model[:, range(27), range(27)]  # of a letter after another and itself
+        # Whether a doubled letter is likelier written once, by the letters before, itself and after.
+        self.once = (model + REPEATED > twice[:, :, None] + model[range(27), range(27)][None]).tolist()
 
     def features(self, restored: str) -> frozenset[str]:
-        found = {f for w in restored.split() for f in (w, *(w[:n] + "-" for n in PREFIX_LENGTHS if len(w) > n))}
-        return frozenset(found if self.weights is None else found & self.weights.keys())
+        """Every word, and its first four, five and six letters if it goes on after them."""
+        found = [f for w in restored.split() for f in (w, w[:4] + "-", w[:5] + "-", w[:6] + "-")[: max(len(w) - 3, 1)]]
+        return frozenset(found if self.weights is None else filter(self.weights.__contains__, found))
 
     def read(self, written: str) -> str:
         """``written``, and its likeliest reading unless every character can only stand for itself."""
         if len(written) < 3 or not _ODD.search(written) or not any(map(str.isalpha, written)):
             return written
-        restored = restore(written, self.model)
-        return restored if _STRETCHED.search(written) else f"{written} {restored}"
+        plain = written
+        if not written.isascii():  # accented letters are read as plain ones
+            plain = _OTHER_LETTERS.sub("", _ACCENTS.sub("", unicodedata.normalize("NFD", written.lower())))
+        if not plain.isalpha() or not plain.isascii() or _STRETCHED.search(plain):
+            restored = restore(plain, self.model)
+        else:  # doubled letters are all that is open, and each is settled by its neighbours
+            restored = _DOUBLED.sub(self._single, plain)
+        return restored if _STRETCHED.search(written) else f"{written} {restored}" if restored != written else written
+
+    def _single(self, pair: re.Match) -> str:
+        word, start, end = pair.string, *pair.span()
+        before, after = ord(word[start - 1]) - 96 if start else 0, ord(word[end]) - 96 if end < len(word) else 0
+        return pair[1] if self.once[before][ord(pair[1]) - 96][after] else pair[0]
 
     def __missing__(self, written: bytes) -> frozenset[str]:
         if len(self) > _CACHED_WORDS:
