@@ -63,6 +63,11 @@ def test_every_dropped_row_is_set_aside(spark, streamed):
     assert {r[0] for r in spark.read.parquet(f"{root}/quarantine/unknown_arm").select("event_id").collect()} == {"g", "d"}
 
 
+def test_cleaning_audit(spark, streamed):
+    root, log, _ = streamed
+    same_rows(stream.read_audit(spark, root), cleaning.cleaning_audit(log))
+
+
 def test_files_of_a_batch_do_not_grow_with_its_sessions(streamed):
     # Small files cost far more time than their rows.
     assert len(list(Path(streamed[0]).rglob("part-*.parquet"))) < 60 * len(ARRIVALS)
