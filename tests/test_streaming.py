@@ -68,6 +68,11 @@ def test_cleaning_audit(spark, streamed):
     same_rows(stream.read_audit(spark, root), cleaning.cleaning_audit(log))
 
 
+def test_daily_volume(spark, streamed):
+    root, log, _ = streamed
+    same_rows(stream.read_volume(spark, root), profiling.daily_volume(cleaning.clean_events(log)))
+
+
 def test_files_of_a_batch_do_not_grow_with_its_sessions(streamed):
     # Small files cost far more time than their rows.
     assert len(list(Path(streamed[0]).rglob("part-*.parquet"))) < 60 * len(ARRIVALS)
