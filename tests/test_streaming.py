@@ -73,6 +73,12 @@ def test_daily_volume(spark, streamed):
     same_rows(stream.read_volume(spark, root), profiling.daily_volume(cleaning.clean_events(log)))
 
 
+def test_sessions(spark, streamed):
+    root, log, experiments = streamed
+    windowed = cleaning.window_events(cleaning.clean_events(log), experiments)
+    same_rows(stream.read_sessions(spark, root), sessions.drop_contaminated_sessions(windowed))
+
+
 def test_files_of_a_batch_do_not_grow_with_its_sessions(streamed):
     # Small files cost far more time than their rows.
     assert len(list(Path(streamed[0]).rglob("part-*.parquet"))) < 60 * len(ARRIVALS)
