@@ -82,3 +82,9 @@ def test_sessions(spark, streamed):
 def test_files_of_a_batch_do_not_grow_with_its_sessions(streamed):
     # Small files cost far more time than their rows.
     assert len(list(Path(streamed[0]).rglob("part-*.parquet"))) < 60 * len(ARRIVALS)
+
+
+def test_a_table_without_batches_costs_no_join(spark, tmp_path):
+    none = stream._load(spark, f"{tmp_path}/none", stream.VOLUME)
+    left = spark.range(3).join(none.withColumnRenamed("n_events", "id"), "id", "left_anti")
+    assert "Join" not in left._jdf.queryExecution().optimizedPlan().toString() and left.count() == 3
