@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
@@ -84,6 +85,17 @@ def test_files_of_a_batch_do_not_grow_with_its_sessions(streamed):
     assert len(list(Path(streamed[0]).rglob("part-*.parquet"))) < 60 * len(ARRIVALS)
 
 
+def test_steps_of_a_batch_run_at_the_same_time(spark):
+    both = Barrier(2, timeout=20)
+    stream._together(spark, both.wait, both.wait)
+
+    def fails():
+        raise ValueError("made up for the test")
+
+    with pytest.raises(ValueError):
+        stream._together(spark, fails, lambda: None)
+
+
 def test_a_table_without_batches_costs_no_join(spark, tmp_path):
     none = stream._load(spark, f"{tmp_path}/none", stream.VOLUME)
     left = spark.range(3).join(none.withColumnRenamed("n_events", "id"), "id", "left_anti")
