@@ -11,6 +11,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from trialframe.llm import binary_search, decontamination, language_model, licenses, packing, token_files, toxicity, url_filter, warc
@@ -216,6 +217,16 @@ def test_language_model_tells_word_order(spark):
     assert math.isclose(got[new[0]].base_score, got[new[1]].base_score) and got[new[0]].score > got[new[1]].score + 10
 
 
+def test_stored_codes_keep_their_context_in_groups_of_any_size(monkeypatch):
+    texts = [[0, 0, 5, 6, 1, 8, 9, 0], [0, 0, 0], [0, 0, 7, 0]]  # two ends before each text, one after it
+    column = pa.array([np.array(t, np.int32).tobytes() for t in texts], pa.binary())
+    expected = [(i, t[k - 2], t[k - 1], t[k]) for i, t in enumerate(texts) for k in range(2, len(t))]
+    for size in (2, 3, 5, 100):
+        monkeypatch.setattr(language_model, "GROUP_WORDS", size)
+        got = [(i, *g.codes[k - 2 : k + 1]) for g in language_model.coded(column) for i, k in zip(g.text, g.own)]
+        assert got == expected
+
+
 def test_row_numbers_outlast_a_change_of_cores(spark, tmp_path):
     path, cores, splits = str(tmp_path / "docs"), "spark.default.parallelism", "spark.sql.leafNodeDefaultParallelism"
     spark.range(0, 240, 1, 24).write.parquet(path)

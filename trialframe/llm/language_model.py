@@ -12,6 +12,9 @@ rest on. Each combination of states is mixed in the logistic domain by weights
 that a gate picks, and then refined by how such bits turned out. For that,
 every bit of the corpus is predicted from what all the others have counted.
 
+Texts are split into words twice: to count these, and to store each text as
+codes. Learning and scoring read the stored codes.
+
 All counts are whole numbers that add up, so scores don't depend on how many
 tasks share the work.
 """
@@ -31,7 +34,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe.llm.texts import spaced_words, text_bytes, with_row_id, word_lists
+from trialframe.llm.texts import in_slices, spaced_words, text_bytes, with_row_id, word_lists
 from trialframe.session import materialize
 from trialframe.sources.tables import read_table
 
@@ -46,12 +49,15 @@ STATES = 1 + (2 * STEPS + 1) * (len(AMOUNTS) + 1)
 PRIOR = 30
 #: Words coded at a time, and words whose bits are looked up at a time.
 GROUP_WORDS, PIECE_WORDS = 1 << 18, 1 << 12
+#: Texts that a task holds as codes at a time.
+HELD_TEXTS = 1000
 #: A task counts the contexts of about so many bytes of text; tables are added so many at a time, in parts.
 LEARN_BYTES, ADDED, PART = 1 << 27, 32, 1 << 18
 #: Words with at least this share of all tokens, at most a million, have codes.
 FREQUENT = 1e-6
 END, NEW = 0, 1
 _HELD_WORDS = 500_000
+_SHIFT = np.uint64(64 - TABLE_BITS)
 _MIX, _NODE, _TURN = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F))
 
 
@@ -62,10 +68,10 @@ class WordCodes:
     each is read, and ``alone`` is its slot for the predictor that knows nothing else.
     """
 
-    def __init__(self, words: dict[bytes, int], ends: int, others: int):
-        self.codes = {w: i for i, w in enumerate(words, 2)}
-        n = len(words) + 2
-        heap = [(c, i) for i, c in enumerate([ends, others, *words.values()])]
+    def __init__(self, times: list[int]):
+        """``times``: how often each code is used."""
+        n = len(times)
+        heap = [(c, i) for i, c in enumerate(times)]
         heapq.heapify(heap)
         parent, side = np.zeros(2 * n, np.int64), np.zeros(2 * n, np.int64)
         for node in range(n, 2 * n - 1):
@@ -80,34 +86,58 @@ class WordCodes:
             at, own = parent[at][inner], own[inner]
         own, nodes, bits = (np.concatenate(x) for x in zip(*path))
         order = np.argsort(own, kind="stable")
-        self.nodes, self.bits, self.sizes = nodes[order].astype(np.uint64) * _NODE, bits[order], np.bincount(own)
-        self.first, self.alone = np.cumsum(self.sizes) - self.sizes, _slots(self.nodes[None].copy())[0]
+        self.nodes, self.bits, self.sizes = nodes[order].astype(np.uint64) * _NODE * _MIX, bits[order], np.bincount(own)
+        self.first, self.alone = np.cumsum(self.sizes) - self.sizes, (self.nodes >> _SHIFT).view(np.int64)
+
+    def in_context(self, group: Coded) -> Iterator[tuple[int, np.ndarray, list[np.ndarray], np.ndarray]]:
+        """The bits of a group's own codes in pieces: the first code, how many bits each has, the bits' slots for the predictors that know words before it, and their places in ``bits``."""
+        before = (group.codes.astype(np.uint64) + np.uint64(1)) * _TURN
+        last = before[group.own - 1]
+        last ^= last >> np.uint64(29)
+        # A slot is taken from (context + node) * _MIX; both products are formed once for each code.
+        contexts = [last * _MIX, (last * _MIX + before[group.own - 2]) * _MIX]
+        codes = group.codes[group.own]
+        sizes = self.sizes[codes]
+        ends = np.cumsum(sizes)
+        first = self.first[codes] - ends + sizes
+        for i in range(0, len(codes), PIECE_WORDS):
+            some = sizes[i : i + PIECE_WORDS]
+            place = np.repeat(first[i : i + PIECE_WORDS], some)
+            place += np.arange(ends[i] - sizes[i], ends[i] - sizes[i] + len(place))
+            nodes, slots = self.nodes.take(place), []
+            for context in contexts:
+                slot = np.repeat(context[i : i + PIECE_WORDS], some)
+                slot += nodes
+                slot >>= _SHIFT
+                slots.append(slot.view(np.int64))
+            yield i, some, slots, place
 
 
 class Coded:
-    """A group of texts as codes; ``text`` is -1 where a code only stands before others.
+    """Codes of some texts; those at ``own`` are to be predicted and belong to the texts ``text``, the others only stand before them."""
+
+    def __init__(self, codes: np.ndarray, text: np.ndarray):
+        self.codes, self.own = codes, np.flatnonzero(text >= 0)
+        self.text = text[self.own]
 
-    ``spelled`` says which of the words ``new`` each sign for another word means, and ``new_in`` in which text.
-    """
 
-    def __init__(self, codes: list[np.ndarray], text: list[np.ndarray], new: dict[bytes, int], spelled: list[int]):
-        self.codes, self.text = np.concatenate(codes), np.concatenate(text)
-        self.new, self.spelled, self.new_in = list(new), np.array(spelled, np.int64), self.text[(self.codes == NEW) & (self.text >= 0)]
-
-    def bits(self, codes: WordCodes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The bits of all codes in pieces: each bit's text, its slots for the predictors that know words before it, and its place in ``codes``."""
-        own = np.flatnonzero(self.text >= 0)
-        before = (self.codes.astype(np.uint64) + np.uint64(1)) * _TURN
-        for i in range(0, len(own), PIECE_WORDS):
-            at = own[i : i + PIECE_WORDS]
-            last = before[at - 1] ^ before[at - 1] >> np.uint64(29)
-            contexts = np.stack([last, last * _MIX + before[at - 2]])
-            sizes, first = codes.sizes[self.codes[at]], codes.first[self.codes[at]]
-            word = np.repeat(np.arange(len(at)), sizes)
-            bit = np.arange(len(word)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
-            contexts = contexts.take(word, 1)
-            contexts += codes.nodes[bit]
-            yield self.text[at][word], _slots(contexts, 1), bit
+def stored(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that a binary column holds, and the row of each."""
+    rows = column.to_pylist()
+    values = np.frombuffer(b"".join(rows), kind)
+    return values, np.repeat(np.arange(len(rows)), np.fromiter(map(len, rows), np.int64, len(rows)) // values.itemsize)
+
+
+def coded(column: pa.Array) -> Iterator[Coded]:
+    """The stored codes of texts in groups; a long text may be in several."""
+    codes, text = stored(column, np.int32)
+    start = np.flatnonzero(np.diff(text, prepend=-1))
+    text[start] = text[start + 1] = -1
+    for i in range(0, len(codes), GROUP_WORDS):
+        before = min(i, 2)
+        own = text[i - before : i + GROUP_WORDS].copy()
+        own[:before] = -1
+        yield Coded(codes[i - before : i + GROUP_WORDS], own)
 
 
 def spelled_bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -125,34 +155,9 @@ def spelled_bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, n
         node = (flat[:, None] | np.uint64(256)) >> (np.uint64(8) - shift)
         bit = (flat[:, None] >> (np.uint64(7) - shift) & np.uint64(1)).astype(np.int64)
         contexts = (contexts ^ contexts >> np.uint64(29))[..., None] + node * _NODE
-        yield np.repeat(word + i, 8), _slots(contexts.reshape(PREDICTORS, -1)), bit.ravel()
-
-
-def _slots(contexts: np.ndarray, first: int = 0) -> np.ndarray:
-    """Where the contexts lie in the tables of the predictors from ``first`` on; reuses the array."""
-    contexts *= _MIX
-    contexts >>= np.uint64(64 - TABLE_BITS)
-    slots = contexts.view(np.int64)
-    slots += (np.arange(first, first + len(slots)) << TABLE_BITS)[:, None]
-    return slots
-
-
-def coded(texts: Iterator[bytes], codes: dict[bytes, int]) -> Iterator[Coded]:
-    """The codes of ``texts`` in groups; a long text may be in several."""
-    held, found, text, new, spelled = 0, [], [], {}, []
-    for i, t in enumerate(texts):
-        before = np.array([END, END])
-        for words in chain(word_lists(t, spaced_words), (None,)):
-            own = np.array([END]) if words is None else np.fromiter(map(codes.get, words, repeat(NEW)), np.int64, len(words))
-            spelled += [new.setdefault(words[k], len(new)) for k in np.flatnonzero(own == NEW).tolist()]
-            found += [before, own]
-            text += [np.array([-1, -1]), np.full(len(own), i)]
-            before, held = np.concatenate([before, own[-2:]])[-2:], held + len(own)
-            if held >= GROUP_WORDS:
-                yield Coded(found, text, new, spelled)
-                held, found, text, new, spelled = 0, [], [], {}, []
-    if held:
-        yield Coded(found, text, new, spelled)
+        contexts *= _MIX
+        contexts >>= _SHIFT
+        yield np.repeat(word + i, 8), contexts.reshape(PREDICTORS, -1).view(np.int64), bit.ravel()
 
 
 def _states() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -166,44 +171,49 @@ def _states() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack([state, *fewer]).astype(np.uint8), odds, np.r_[0, np.repeat(np.arange(len(AMOUNTS) + 1) + 1, 2 * STEPS + 1)]
 
 
+def _places(states: np.ndarray) -> list[np.ndarray]:
+    """The states of each predictor times the distance of their cells, so that a cell is their sum."""
+    apart = [2 * STATES**i for i in reversed(range(PREDICTORS))]
+    return [s * np.min_scalar_type(STATES * a).type(a) for s, a in zip(states, apart)]
+
+
 class BitModel:
-    """Counts of the contexts, two of 8 bits in each slot, and log10 probabilities for each combination of states."""
+    """The state of each context, and log10 probabilities for each combination of states.
+
+    ``tables`` has the states by predictor and slot. To learn, they are needed ``without`` the predicted
+    bit itself: there each slot has one state for a bit 0 and one for a bit 1.
+    """
 
     def __init__(self, codes: WordCodes, counts: np.ndarray):
-        self.codes, self.counts = codes, counts
-        self.states, self.odds, self.amounts = _states()
-        self.known = self.states[0].take(counts)
+        states, self.odds, self.amounts = _states()
+        counts = counts.reshape(PREDICTORS, -1)
+        self.codes, self.tables = codes, _places(states[0].take(counts))
+        self.without = _places(np.stack([states[1].take(counts), states[2].take(counts)], 2).reshape(PREDICTORS, -1))
         self.cost = np.full(4 * STATES**PREDICTORS, math.log10(0.5), np.float32)
 
-    def cells(self, slots: np.ndarray, bit: np.ndarray, without_itself: bool, first: np.ndarray | int) -> np.ndarray:
-        """Where in ``cost`` each bit lies: by kind (0 in codes, 1 in spelled words), states and bit.
-
-        ``first`` holds the kind and the states of predictors that have no ``slots``.
-        """
-        if without_itself:
-            states = self.states.ravel().take(self.counts.take(slots) + ((1 + bit) << 16))
-        else:
-            states = self.known.take(slots)
-        cell = np.int64(first) * STATES + states[0]
-        for s in states[1:]:
-            cell *= STATES
-            cell += s
-        cell *= 2
-        cell += bit
-        return cell
-
-    def coded_cells(self, group: Coded, without_itself: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each bit's text and cell, for the codes of a group of texts."""
-        bits = self.codes.bits
-        alone = self.states.ravel().take(self.counts.take(self.codes.alone) + ((1 + bits) << 16)) if without_itself else self.known.take(self.codes.alone)
-        alone = alone.astype(np.int64)
-        for text, slots, place in group.bits(self.codes):
-            yield text, self.cells(slots, bits.take(place), without_itself, alone.take(place))
+    def coded_cells(self, groups: Iterator[Coded], without_itself: bool) -> Iterator[tuple[Coded, Iterator[tuple[int, np.ndarray, np.ndarray]]]]:
+        """Each group with where in ``cost`` its bits lie, in pieces: the first code, how many bits each has, and their cells."""
+        bits, tables = self.codes.bits, self.without if without_itself else self.tables
+        alone = tables[0].take(2 * self.codes.alone + bits if without_itself else self.codes.alone) + bits
+
+        def cells(group: Coded) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+            for first, sizes, slots, place in self.codes.in_context(group):
+                cell = alone.take(place)
+                for table, slot in zip(tables[1:], slots):
+                    cell += table.take(2 * slot + bits.take(place) if without_itself else slot)
+                yield first, sizes, cell
+
+        for group in groups:
+            yield group, cells(group)
 
     def spelled_cells(self, words: list[bytes], without_itself: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each bit's word and cell, for spelled words."""
+        tables = self.without if without_itself else self.tables
         for word, slots, bit in spelled_bits(words):
-            yield word, self.cells(slots, bit, without_itself, 1)
+            cell = bit + 2 * STATES**PREDICTORS
+            for table, slot in zip(tables, slots):
+                cell += table.take(2 * slot + bit if without_itself else slot)
+            yield word, cell
 
     def mix(self, outcomes: np.ndarray) -> None:
         """Fit the weights of each gate to the ``outcomes`` by cell, then refine the mixed predictions by them."""
@@ -227,11 +237,19 @@ class BitModel:
         refined = (outcomes[:, 1] + PRIOR * mixed) / (total + PRIOR)
         self.cost = np.log10(np.stack([1 - refined, refined], 1)).ravel().astype(np.float32)
 
-    def score(self, cells: Iterator[tuple[np.ndarray, np.ndarray]], owners: int) -> np.ndarray:
-        """log10 probability of the bits of each text or word."""
-        total = np.zeros(owners)
-        for own, cell in cells:
-            total += np.bincount(own, self.cost.take(cell), owners)
+    def score_codes(self, groups: Iterator[Coded], texts: int) -> Iterator[tuple[Coded, np.ndarray]]:
+        """Each group with the log10 probability of its bits by text."""
+        for group, pieces in self.coded_cells(groups, False):
+            cost = np.zeros(len(group.own))
+            for first, sizes, cell in pieces:
+                cost[first : first + len(sizes)] = np.add.reduceat(self.cost.take(cell), np.cumsum(sizes) - sizes, dtype=np.float64)
+            yield group, np.bincount(group.text, cost, texts)
+
+    def score_spelled(self, words: list[bytes]) -> np.ndarray:
+        """log10 probability of the bits of each word."""
+        total = np.zeros(len(words))
+        for word, cell in self.spelled_cells(words, False):
+            total += np.bincount(word, self.cost.take(cell), len(words))
         return total
 
 
@@ -260,6 +278,32 @@ def count_words(docs: DataFrame) -> DataFrame:
     return materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def code_texts(rows: DataFrame, codes: dict[bytes, int]) -> DataFrame:
+    """``rows`` with each text as its ``codes``, after two ends and before one, and with the hashes of its ``others``, the words without a code."""
+    shared = rows.sparkSession.sparkContext.broadcast(codes)
+    ends = np.full(2, END, np.int32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value.get
+        for b in in_slices(batches, HELD_TEXTS):
+            found, others = [], []
+            for text in b.column("text"):
+                own, new = [ends], []
+                for words in word_lists(text.as_py(), spaced_words):
+                    own.append(np.fromiter(map(known, words, repeat(NEW)), np.int32, len(words)))
+                    new += [xxhash.xxh64_intdigest(words[k], 42) for k in np.flatnonzero(own[-1] == NEW).tolist()]
+                found.append(np.concatenate([*own, ends[:1]]).tobytes())
+                others.append(np.array(new, np.uint64).tobytes())
+            kept = [b.column(c) for c in ("_row", "id", "learn")]
+            size = pc.binary_length(b.column("text")).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([*kept, size, pa.array(found, pa.binary()), pa.array(others, pa.binary())], names=["_row", "id", "learn", "bytes", "codes", "others"])
+
+    schema = f"_row long, id {rows.schema['id'].dataType.simpleString()}, learn boolean, bytes long, codes binary, others binary"
+    result = materialize(with_row_id(rows).mapInArrow(run, schema))
+    shared.destroy()
+    return result
+
+
 def _kept_ratio(counts: np.ndarray) -> np.ndarray:
     """Pairs of counts as two numbers of 8 bits in one; larger ones are scaled down, and none but 0 becomes 0."""
     both = np.ceil(counts / np.maximum(counts.max(1, keepdims=True) / 255, 1)).astype(np.uint16)
@@ -271,24 +315,24 @@ def _counts(texts: DataFrame, words: DataFrame, codes, size: int) -> np.ndarray:
     tasks = size // LEARN_BYTES + 1
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, known = np.zeros(PREDICTORS << TABLE_BITS + 1, np.uint32), codes.value
+        counts, known = np.zeros((PREDICTORS, 2 << TABLE_BITS), np.uint32), codes.value
         times = np.zeros(len(known.sizes), np.int64)
-        for group in coded((t.as_py() for b in batches for t in b.column("text")), known.codes):
-            times += np.bincount(group.codes[group.text >= 0], minlength=len(times))
-            for _, slots, place in group.bits(known):
+        for group in chain.from_iterable(coded(b.column("codes")) for b in in_slices(batches, HELD_TEXTS)):
+            times += np.bincount(group.codes[group.own], minlength=len(times))
+            for _, _, slots, place in known.in_context(group):
                 bit = known.bits.take(place)
-                for s in slots:
-                    np.add.at(counts, 2 * s + bit, np.uint32(1))
-        np.add.at(counts, 2 * known.alone + known.bits, np.repeat(times, known.sizes).astype(np.uint32))
+                for table, slot in zip(counts[1:], slots):
+                    np.add.at(table, 2 * slot + bit, np.uint32(1))
+        np.add.at(counts[0], 2 * known.alone + known.bits, np.repeat(times, known.sizes).astype(np.uint32))
         yield from parts(counts)
 
     def of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(PREDICTORS << TABLE_BITS + 1, np.uint32)
+        counts = np.zeros((PREDICTORS, 2 << TABLE_BITS), np.uint32)
         for b in batches:
             times = b.column("n").to_numpy().astype(np.uint32)
             for own, slots, bit in spelled_bits(b.column("word").to_pylist()):
-                for s in slots:
-                    np.add.at(counts, 2 * s + bit, times[own])
+                for table, slot in zip(counts, slots):
+                    np.add.at(table, 2 * slot + bit, times[own])
         yield from parts(counts)
 
     def parts(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -320,7 +364,7 @@ def _counts(texts: DataFrame, words: DataFrame, codes, size: int) -> np.ndarray:
 
 
 def learn_bits(texts: DataFrame, words: DataFrame, codes: WordCodes, size: int) -> BitModel:
-    """Learn a model from ``texts``, of about ``size`` bytes, and the ``words`` in them that have no code, with their counts ``n``."""
+    """Learn a model from the coded ``texts``, of about ``size`` bytes, and the ``words`` in them that have no code, with their counts ``n``."""
     context = texts.sparkSession.sparkContext
     shared = context.broadcast(codes)
     model = BitModel(codes, _counts(texts, words, shared, size))
@@ -330,8 +374,8 @@ def learn_bits(texts: DataFrame, words: DataFrame, codes: WordCodes, size: int)
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         outcomes = np.zeros(len(model.cost), np.int64)
-        for group in coded((t.as_py() for b in batches for t in b.column("text")), model.codes.codes):
-            outcomes += np.bincount(np.concatenate([cell for _, cell in model.coded_cells(group, True)]), minlength=len(outcomes))
+        for _, pieces in model.coded_cells(chain.from_iterable(coded(b.column("codes")) for b in in_slices(batches, HELD_TEXTS)), True):
+            outcomes += np.bincount(np.concatenate([np.zeros(0, np.int64), *(cell for _, _, cell in pieces)]), minlength=len(outcomes))
         yield found(outcomes)
 
     def of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -350,7 +394,7 @@ def learn_bits(texts: DataFrame, words: DataFrame, codes: WordCodes, size: int)
     schema = "cell long, n long"
     cells = texts.mapInArrow(of_texts, schema).unionByName(words.mapInArrow(of_words, schema)).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     shared.destroy()
-    outcomes, model.counts = np.zeros(len(model.cost)), None  # scoring needs the states alone
+    outcomes, model.without = np.zeros(len(model.cost)), None  # scoring doesn't need them
     outcomes[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     model.mix(outcomes)
     return model
@@ -375,40 +419,41 @@ def score_texts(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     least = max(2.0, FREQUENT * tokens)
     frequent = words.where(F.col("n") >= least).toArrow()  # at most 1 / FREQUENT words
     times = frequent["n"].to_pylist()
-    codes = WordCodes(dict(zip(frequent["word"].to_pylist(), times)), ends, total - sum(times))
+    texts = code_texts(rows, {w: i for i, w in enumerate(frequent["word"].to_pylist(), NEW + 1)})
+    codes = WordCodes([ends, total - sum(times), *times])
     size = rows.where("learn").agg(F.sum(F.length("text"))).first()[0] or 0
     rest = words.where(F.col("n") < least)
-    shared = spark.sparkContext.broadcast((learn_bits(rows.where("learn").select("text"), rest.where("n > 0"), codes, size), np.r_[0, 0, np.log10(frequent["n"].to_numpy() + 1.0)]))
+    shared = spark.sparkContext.broadcast((learn_bits(texts.where("learn").select("codes"), rest.where("n > 0"), codes, size), np.r_[0, 0, np.log10(frequent["n"].to_numpy() + 1.0)]))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text with its score and the sums over frequent words, and one for each other word in it."""
         model, logs = shared.value
         names = ["_row", "key", "n", "n_known", "base", "score", "tokens", "id", "learn", "bytes"]
-        for b in batches:
+        for b in in_slices(batches, HELD_TEXTS):
             n, row = b.num_rows, b.column("_row")
             score, base_sum, n_known, n_words = np.zeros((4, n))
-            size = pc.binary_length(b.column("text")).cast(pa.int64())
+            for group, cost in model.score_codes(coded(b.column("codes")), n):
+                code = group.codes[group.own]
+                score += cost
+                base_sum += np.bincount(group.text, logs[code], n)
+                n_known += np.bincount(group.text, code > NEW, n)
+                n_words += np.bincount(group.text, code != END, n)
             # a text's own row needs no word: its key only spreads it
-            own = lambda: [row, row, pa.nulls(n, pa.int32()), pa.array(n_known.astype(np.int64)), pa.array(base_sum), pa.array(score), pa.array(n_words.astype(np.int64)), b.column("id"), b.column("learn"), size]
-            for group in coded((t.as_py() for t in b.column("text")), model.codes.codes):
-                code, text = group.codes[group.text >= 0], group.text[group.text >= 0]
-                score += model.score(model.coded_cells(group, False), n)
-                base_sum += np.bincount(text, logs[code], n)
-                n_known += np.bincount(text, code > NEW, n)
-                n_words += np.bincount(text, code != END, n)
-                keys = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in group.new), np.uint64, len(group.new)).view(np.int64)
-                pair, count = np.unique(group.new_in * max(1, len(keys)) + group.spelled, return_counts=True)
-                in_text, word = np.divmod(pair, max(1, len(keys)))
-                yield pa.RecordBatch.from_arrays([row.take(pa.array(in_text)), pa.array(keys[word]), pa.array(count.astype(np.int32)), *(pa.nulls(len(pair), c.type) for c in own()[3:])], names=names)
-            yield pa.RecordBatch.from_arrays(own(), names=names)
+            own = [row, row, pa.nulls(n, pa.int32()), pa.array(n_known.astype(np.int64)), pa.array(base_sum), pa.array(score), pa.array(n_words.astype(np.int64)), *(b.column(c) for c in ("id", "learn", "bytes"))]
+            others, text = stored(b.column("others"), np.int64)
+            keys, word = np.unique(others, return_inverse=True)
+            pair, count = np.unique(text * max(1, len(keys)) + word, return_counts=True)
+            in_text, word = np.divmod(pair, max(1, len(keys)))
+            yield pa.RecordBatch.from_arrays([row.take(pa.array(in_text)), pa.array(keys[word]), pa.array(count.astype(np.int32)), *(pa.nulls(len(pair), c.type) for c in own[3:])], names=names)
+            yield pa.RecordBatch.from_arrays(own, names=names)
 
     schema = f"_row long, key long, n int, n_known long, base double, score double, tokens long, id {rows.schema['id'].dataType.simpleString()}, learn boolean, bytes long"
-    looked_up = with_row_id(rows).mapInArrow(look_up, schema)
+    looked_up = texts.mapInArrow(look_up, schema)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value[0]
         for b in batches:
-            cost = model.score(model.spelled_cells(b.column("word").to_pylist(), False), b.num_rows)
+            cost = model.score_spelled(b.column("word").to_pylist())
             yield pa.RecordBatch.from_arrays([b.column("key"), b.column("count"), pa.array(cost)], names=["key", "count", "cost"])
 
     spelled = rest.select("word", F.xxhash64("word").alias("key"), F.col("n").alias("count")).mapInArrow(spell, "key long, count long, cost double")
