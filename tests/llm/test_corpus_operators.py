@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 
 from trialframe.llm import binary_search, decontamination, language_model, licenses, packing, token_files, toxicity, url_filter, warc
-from trialframe.llm.texts import with_row_id
+from trialframe.llm.texts import spaced_word_lists, spaced_words, with_row_id
 
 DOCS = "doc_id long, text string, n_words string, score string"
 ODD = [(None, None, "x", "y"), (None, "one two", "x", "y"), (3, "", None, None), (3, "", None, None), (4, " \n\t", None, None), (-5, "È Été, Ça!", None, None)]
@@ -208,6 +208,23 @@ def test_language_model_counts_and_held_out_scores(spark):
     assert language_model.score_texts(docs(spark, [])).count() == 0
 
 
+def test_language_model_splits_words_only_at_ascii_white_space():
+    texts = [b" Two  words\n", b"", b"\x1cone\xc2\xa0WORD\x85 x\x0b\x0c\rY", b"\t "]
+    lists = spaced_word_lists(pa.array(texts, pa.binary()))
+    assert [[w for w in words if w] for words in lists.to_pylist()] == [spaced_words(t) for t in texts]
+
+
+def test_language_model_reads_each_bit_of_a_group_once():
+    codes = language_model.WordCodes([9, 1, 1, 5, 30, 2])
+    group = language_model.Coded(np.array([0, 0, 4, 2, 5, 4, 0], np.int32), np.array([-1, -1, 0, 0, 0, 0, 0]))
+    bits = {i: "" for i in range(len(group.own))}
+    for which, _, place in codes.in_context(group):
+        for i, bit in zip(which.tolist(), codes.bits[place]):
+            bits[i] += str(bit)
+    assert bits[0] == bits[3] and len(bits[0]) == 1 < len(bits[1])
+    assert not any(a != b and b.startswith(a) for a in bits.values() for b in bits.values())
+
+
 def test_language_model_tells_word_order(spark):
     cycle = ["river", "stone", "garden", "window", "paper", "little"]
     rows = [(i, " ".join(cycle[(i + j) % 6] for j in range(30))) for i in range(300)]

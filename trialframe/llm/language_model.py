@@ -23,7 +23,6 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, repeat
 
@@ -34,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe.llm.texts import in_slices, spaced_words, text_bytes, with_row_id, word_lists
+from trialframe.llm.texts import in_slices, spaced_word_lists, text_bytes, with_row_id
 from trialframe.session import materialize
 from trialframe.sources.tables import read_table
 
@@ -48,7 +47,7 @@ STATES = 1 + (2 * STEPS + 1) * (len(AMOUNTS) + 1)
 #: The mixed prediction counts as so many outcomes when it is refined.
 PRIOR = 30
 #: Words coded at a time, and words whose bits are looked up at a time.
-GROUP_WORDS, PIECE_WORDS = 1 << 18, 1 << 12
+GROUP_WORDS, PIECE_WORDS = 1 << 18, 1 << 13
 #: Texts that a task holds as codes at a time.
 HELD_TEXTS = 1000
 #: A task counts the contexts of about so many bytes of text; tables are added so many at a time, in parts.
@@ -56,7 +55,7 @@ LEARN_BYTES, ADDED, PART = 1 << 27, 32, 1 << 18
 #: Words with at least this share of all tokens, at most a million, have codes.
 FREQUENT = 1e-6
 END, NEW = 0, 1
-_HELD_WORDS = 500_000
+_HELD_WORDS = 4_000_000
 _SHIFT = np.uint64(64 - TABLE_BITS)
 _MIX, _NODE, _TURN = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F))
 
@@ -64,8 +63,10 @@ _MIX, _NODE, _TURN = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659F
 class WordCodes:
     """Binary codes of the frequent words, of the end of a text and of the sign for another word.
 
-    The bits of code ``c`` start at ``first[c]`` in ``bits``; ``nodes`` says where in the code tree
-    each is read, and ``alone`` is its slot for the predictor that knows nothing else.
+    ``ranks`` puts the codes in order, long ones first. ``bits`` has the first bits of all codes in
+    that order, then the second bits of those that have one, and so on: the codes before ``ends[k]``
+    have a bit ``k``, and these begin at ``starts[k]``. ``nodes`` says where in the code tree each bit
+    is read, and ``alone`` is its slot for the predictor that knows nothing else.
     """
 
     def __init__(self, times: list[int]):
@@ -84,33 +85,44 @@ class WordCodes:
             path.append((own, parent[at], side[at]))
             inner = parent[at] != 2 * n - 2
             at, own = parent[at][inner], own[inner]
-        own, nodes, bits = (np.concatenate(x) for x in zip(*path))
-        order = np.argsort(own, kind="stable")
-        self.nodes, self.bits, self.sizes = nodes[order].astype(np.uint64) * _NODE * _MIX, bits[order], np.bincount(own)
-        self.first, self.alone = np.cumsum(self.sizes) - self.sizes, (self.nodes >> _SHIFT).view(np.int64)
-
-    def in_context(self, group: Coded) -> Iterator[tuple[int, np.ndarray, list[np.ndarray], np.ndarray]]:
-        """The bits of a group's own codes in pieces: the first code, how many bits each has, the bits' slots for the predictors that know words before it, and their places in ``bits``."""
+        sizes = np.bincount(np.concatenate([own for own, _, _ in path]))
+        self.ranks = np.empty(n, np.int64)
+        self.ranks[np.argsort(-sizes, kind="stable")] = np.arange(n)
+        self.ends = np.array([np.count_nonzero(sizes > k) for k in range(len(path))])
+        self.starts = np.cumsum(self.ends) - self.ends
+        self.nodes, self.bits = np.empty(sizes.sum(), np.uint64), np.empty(sizes.sum(), np.int64)
+        for up, (own, node, bit) in enumerate(path):
+            place = self.starts[sizes[own] - 1 - up] + self.ranks[own]
+            self.nodes[place], self.bits[place] = node.astype(np.uint64) * _NODE * _MIX, bit
+        self.alone = (self.nodes >> _SHIFT).view(np.int64)
+
+    def by_rank(self, group: Coded) -> tuple[np.ndarray, np.ndarray]:
+        """The ranks of a group's own codes in order, and which code has each."""
+        both = np.sort(self.ranks[group.codes[group.own]] << 32 | np.arange(len(group.own)))
+        return both >> 32, both & 0xFFFFFFFF
+
+    def in_context(self, group: Coded) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
+        """The bits of a group's own codes, one of each code at a time: which codes, the bits' slots for the predictors that know words before it, and their places in ``bits``."""
+        ranks, which = self.by_rank(group)
+        own = group.own[which]
         before = (group.codes.astype(np.uint64) + np.uint64(1)) * _TURN
-        last = before[group.own - 1]
+        last = before[own - 1]
         last ^= last >> np.uint64(29)
         # A slot is taken from (context + node) * _MIX; both products are formed once for each code.
-        contexts = [last * _MIX, (last * _MIX + before[group.own - 2]) * _MIX]
-        codes = group.codes[group.own]
-        sizes = self.sizes[codes]
-        ends = np.cumsum(sizes)
-        first = self.first[codes] - ends + sizes
-        for i in range(0, len(codes), PIECE_WORDS):
-            some = sizes[i : i + PIECE_WORDS]
-            place = np.repeat(first[i : i + PIECE_WORDS], some)
-            place += np.arange(ends[i] - sizes[i], ends[i] - sizes[i] + len(place))
-            nodes, slots = self.nodes.take(place), []
-            for context in contexts:
-                slot = np.repeat(context[i : i + PIECE_WORDS], some)
-                slot += nodes
-                slot >>= _SHIFT
-                slots.append(slot.view(np.int64))
-            yield i, some, slots, place
+        contexts = [last * _MIX, (last * _MIX + before[own - 2]) * _MIX]
+        for i in range(0, len(own), PIECE_WORDS):
+            some = ranks[i : i + PIECE_WORDS]
+            for start, end in zip(self.starts, self.ends):
+                n = np.searchsorted(some, end)
+                if n == 0:
+                    break
+                place = some[:n] + start
+                nodes, slots = self.nodes.take(place), []
+                for context in contexts:
+                    slot = context[i : i + n] + nodes
+                    slot >>= _SHIFT
+                    slots.append(slot.view(np.int64))
+                yield which[i : i + n], slots, place
 
 
 class Coded:
@@ -140,6 +152,14 @@ def coded(column: pa.Array) -> Iterator[Coded]:
         yield Coded(codes[i - before : i + GROUP_WORDS], own)
 
 
+def with_bits(slots: list[np.ndarray], bit: np.ndarray) -> list[np.ndarray]:
+    """Where tables with a place for either bit have those of ``slots``, which are overwritten."""
+    for slot in slots:
+        slot <<= 1
+        slot |= bit
+    return slots
+
+
 def spelled_bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The bits of spelled words in pieces: each bit's word, its slots by predictor, and the bit."""
     for i in range(0, len(words), PIECE_WORDS):
@@ -191,17 +211,19 @@ class BitModel:
         self.without = _places(np.stack([states[1].take(counts), states[2].take(counts)], 2).reshape(PREDICTORS, -1))
         self.cost = np.full(4 * STATES**PREDICTORS, math.log10(0.5), np.float32)
 
-    def coded_cells(self, groups: Iterator[Coded], without_itself: bool) -> Iterator[tuple[Coded, Iterator[tuple[int, np.ndarray, np.ndarray]]]]:
-        """Each group with where in ``cost`` its bits lie, in pieces: the first code, how many bits each has, and their cells."""
+    def coded_cells(self, groups: Iterator[Coded], without_itself: bool) -> Iterator[tuple[Coded, Iterator[tuple[np.ndarray, np.ndarray]]]]:
+        """Each group with where in ``cost`` its bits lie, one of each code at a time: which codes, and the cells of their bits."""
         bits, tables = self.codes.bits, self.without if without_itself else self.tables
         alone = tables[0].take(2 * self.codes.alone + bits if without_itself else self.codes.alone) + bits
 
-        def cells(group: Coded) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-            for first, sizes, slots, place in self.codes.in_context(group):
+        def cells(group: Coded) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for which, slots, place in self.codes.in_context(group):
                 cell = alone.take(place)
+                if without_itself:
+                    slots = with_bits(slots, bits.take(place))
                 for table, slot in zip(tables[1:], slots):
-                    cell += table.take(2 * slot + bits.take(place) if without_itself else slot)
-                yield first, sizes, cell
+                    cell += table.take(slot)
+                yield which, cell
 
         for group in groups:
             yield group, cells(group)
@@ -241,8 +263,8 @@ class BitModel:
         """Each group with the log10 probability of its bits by text."""
         for group, pieces in self.coded_cells(groups, False):
             cost = np.zeros(len(group.own))
-            for first, sizes, cell in pieces:
-                cost[first : first + len(sizes)] = np.add.reduceat(self.cost.take(cell), np.cumsum(sizes) - sizes, dtype=np.float64)
+            for which, cell in pieces:
+                cost[which] += self.cost.take(cell)
             yield group, np.bincount(group.text, cost, texts)
 
     def score_spelled(self, words: list[bytes]) -> np.ndarray:
@@ -261,20 +283,24 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``word`` and ``n``, its count in the rows of ``docs`` with ``learn``; words of other rows have 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        for b in batches:
-            for text, learn in zip(b.column("text"), b.column("learn").to_pylist()):
-                for words in word_lists(text.as_py(), spaced_words):
-                    counts.update(words if learn else dict.fromkeys(words, 0))
-                if len(counts) > _HELD_WORDS:
-                    yield rows(counts)
-                    counts = Counter()
-        yield rows(counts)
-
-    def rows(counts: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
-
-    counted = docs.select("text", "learn").mapInArrow(run, "word binary, n long")
+        words, learned = [], []
+        for b in in_slices(batches, HELD_TEXTS):
+            lists = spaced_word_lists(b.column("text"))
+            words.append(lists.flatten())
+            learned.append(np.repeat(b.column("learn").to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy()))
+            if sum(map(len, words)) > _HELD_WORDS:
+                yield rows(words, learned)
+                words, learned = [], []
+        if words:
+            yield rows(words, learned)
+
+    def rows(words: list[pa.Array], learned: list[np.ndarray]) -> pa.RecordBatch:
+        found = pa.chunked_array(words).dictionary_encode().unify_dictionaries()
+        places = np.concatenate([c.indices.to_numpy() for c in found.chunks])
+        distinct = found.chunk(0).dictionary
+        return pa.RecordBatch.from_arrays([distinct, pa.array(np.bincount(places[np.concatenate(learned)], minlength=len(distinct)))], names=["word", "n"])
+
+    counted = docs.select("text", "learn").mapInArrow(run, "word binary, n long").where(F.length("word") > 0)
     return materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
 
 
@@ -286,14 +312,17 @@ def code_texts(rows: DataFrame, codes: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value.get
         for b in in_slices(batches, HELD_TEXTS):
+            lists = spaced_word_lists(b.column("text"))
+            words = lists.flatten().dictionary_encode()
+            distinct, place = words.dictionary.to_pylist(), words.indices.to_numpy()
+            code = np.fromiter(map(known, distinct, repeat(NEW)), np.int32, len(distinct))
+            hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) if c == NEW else 0 for w, c in zip(distinct, code.tolist())), np.uint64, len(distinct))
+            real = np.fromiter(map(len, distinct), np.int64, len(distinct)) > 0
             found, others = [], []
-            for text in b.column("text"):
-                own, new = [ends], []
-                for words in word_lists(text.as_py(), spaced_words):
-                    own.append(np.fromiter(map(known, words, repeat(NEW)), np.int32, len(words)))
-                    new += [xxhash.xxh64_intdigest(words[k], 42) for k in np.flatnonzero(own[-1] == NEW).tolist()]
-                found.append(np.concatenate([*own, ends[:1]]).tobytes())
-                others.append(np.array(new, np.uint64).tobytes())
+            for own in np.split(place, np.cumsum(lists.value_lengths().to_numpy())[:-1]):
+                own = own[real[own]]
+                found.append(np.concatenate([ends, code[own], ends[:1]]).tobytes())
+                others.append(hashes[own[code[own] == NEW]].tobytes())
             kept = [b.column(c) for c in ("_row", "id", "learn")]
             size = pc.binary_length(b.column("text")).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([*kept, size, pa.array(found, pa.binary()), pa.array(others, pa.binary())], names=["_row", "id", "learn", "bytes", "codes", "others"])
@@ -316,14 +345,14 @@ def _counts(texts: DataFrame, words: DataFrame, codes, size: int) -> np.ndarray:
 
     def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, known = np.zeros((PREDICTORS, 2 << TABLE_BITS), np.uint32), codes.value
-        times = np.zeros(len(known.sizes), np.int64)
+        times = np.zeros(len(known.ranks), np.int64)
         for group in chain.from_iterable(coded(b.column("codes")) for b in in_slices(batches, HELD_TEXTS)):
-            times += np.bincount(group.codes[group.own], minlength=len(times))
-            for _, _, slots, place in known.in_context(group):
-                bit = known.bits.take(place)
-                for table, slot in zip(counts[1:], slots):
-                    np.add.at(table, 2 * slot + bit, np.uint32(1))
-        np.add.at(counts[0], 2 * known.alone + known.bits, np.repeat(times, known.sizes).astype(np.uint32))
+            times += np.bincount(known.ranks[group.codes[group.own]], minlength=len(times))
+            places = [[np.uint32(x) for x in with_bits(slots, known.bits.take(place))] for _, slots, place in known.in_context(group)]
+            for table, found in zip(counts[1:], zip(*places)):
+                # Sorted, they go through the table once; it is too large to stay in a processor's cache.
+                np.add.at(table, np.sort(np.concatenate(found)), np.uint32(1))
+        np.add.at(counts[0], 2 * known.alone + known.bits, np.concatenate([times[:end] for end in known.ends]).astype(np.uint32))
         yield from parts(counts)
 
     def of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -375,7 +404,7 @@ def learn_bits(texts: DataFrame, words: DataFrame, codes: WordCodes, size: int)
         model = shared.value
         outcomes = np.zeros(len(model.cost), np.int64)
         for _, pieces in model.coded_cells(chain.from_iterable(coded(b.column("codes")) for b in in_slices(batches, HELD_TEXTS)), True):
-            outcomes += np.bincount(np.concatenate([np.zeros(0, np.int64), *(cell for _, _, cell in pieces)]), minlength=len(outcomes))
+            outcomes += np.bincount(np.concatenate([np.zeros(0, np.int64), *(cell for _, cell in pieces)]), minlength=len(outcomes))
         yield found(outcomes)
 
     def of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
