@@ -100,3 +100,9 @@ def test_a_table_without_batches_costs_no_join(spark, tmp_path):
     none = stream._load(spark, f"{tmp_path}/none", stream.VOLUME)
     left = spark.range(3).join(none.withColumnRenamed("n_events", "id"), "id", "left_anti")
     assert "Join" not in left._jdf.queryExecution().optimizedPlan().toString() and left.count() == 3
+
+
+def test_a_replayed_batch_rewrites_only_its_own_rows(spark, tmp_path):
+    for batch, n in ((0, 3), (1, 5), (1, 2)):
+        stream._store(spark.range(n), f"{tmp_path}/t", batch)
+    assert sorted(map(tuple, stream._load(spark, f"{tmp_path}/t", "id long").collect())) == [(0, 0), (0, 1), (1, 0), (1, 1), (2, 0)]
