@@ -129,6 +129,24 @@ def test_token_files_round_trip(spark):
     assert [r.start for r in got] == np.cumsum([0, *(len(r.ids) // 4 for r in got)])[:-1].tolist()
 
 
+def test_token_ids_of_words_with_punctuation_need_no_text_each():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as source:
+        encoder = token_files.WordEncoder(source.read(), 2)
+    tokenizer, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    words = ["".join(p) + mark for p in combinations("aeilnorstÉ", 4) for mark in ("", "!!", "'", ".###", "_")]
+    texts = [" ".join(words[i::7]) for i in range(7)] + ["", "it's x_y 4th", " "]
+    got = encoder.encode(pa.array([t.encode() for t in texts], pa.binary()), 2).to_pylist()
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in got] == [tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    assert len(given) < 20 < len(words)
+
+
 def test_url_rules_and_parts(spark):
     urls = [None, "", "no scheme", "http://A.Example.ORG/es/x?q#f", "http://example.org", "x://y://z/", "http://b.com/de/1", "http://b.com/De/1", "http://notorg/", "http://u.net?x=/"]
     got = url_filter.judge_urls(spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, host string")).collect()
