@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -262,6 +263,19 @@ def test_stored_codes_keep_their_context_in_groups_of_any_size(monkeypatch):
         assert got == expected
 
 
+def test_bits_of_long_texts_take_little_memory_at_a_time():
+    codes = language_model.WordCodes([*range(1, 3000)])
+    text = np.random.default_rng(4).integers(2, 2999, 400_000, np.int32)
+    column, read = pa.array([np.r_[np.zeros(2, np.int32), text].tobytes()], pa.binary()), 0
+    tracemalloc.start()
+    for group in language_model.coded(column):
+        held = [slots for _, slots, _ in codes.in_context(group)]
+        read += len(group.own)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert read == len(text) and held and peak < 40_000_000
+
+
 def test_row_numbers_outlast_a_change_of_cores(spark, tmp_path):
     path, cores, splits = str(tmp_path / "docs"), "spark.default.parallelism", "spark.sql.leafNodeDefaultParallelism"
     spark.range(0, 240, 1, 24).write.parquet(path)

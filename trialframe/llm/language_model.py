@@ -46,8 +46,8 @@ STEP, STEPS, AMOUNTS = 0.7, 8, (2, 12)
 STATES = 1 + (2 * STEPS + 1) * (len(AMOUNTS) + 1)
 #: The mixed prediction counts as so many outcomes when it is refined.
 PRIOR = 30
-#: Words coded at a time, and words whose bits are looked up at a time.
-GROUP_WORDS, PIECE_WORDS = 1 << 18, 1 << 13
+#: Words coded at a time, whose bits a task holds together, and words whose bits are looked up at a time.
+GROUP_WORDS, PIECE_WORDS = 1 << 16, 1 << 13
 #: Texts that a task holds as codes at a time.
 HELD_TEXTS = 1000
 #: A task counts the contexts of about so many bytes of text; tables are added so many at a time, in parts.
@@ -90,11 +90,11 @@ class WordCodes:
         self.ranks[np.argsort(-sizes, kind="stable")] = np.arange(n)
         self.ends = np.array([np.count_nonzero(sizes > k) for k in range(len(path))])
         self.starts = np.cumsum(self.ends) - self.ends
-        self.nodes, self.bits = np.empty(sizes.sum(), np.uint64), np.empty(sizes.sum(), np.int64)
+        self.nodes, self.bits = np.empty(sizes.sum(), np.uint64), np.empty(sizes.sum(), np.uint8)
         for up, (own, node, bit) in enumerate(path):
             place = self.starts[sizes[own] - 1 - up] + self.ranks[own]
             self.nodes[place], self.bits[place] = node.astype(np.uint64) * _NODE * _MIX, bit
-        self.alone = (self.nodes >> _SHIFT).view(np.int64)
+        self.alone = (self.nodes >> _SHIFT).astype(np.int32)
 
     def by_rank(self, group: Coded) -> tuple[np.ndarray, np.ndarray]:
         """The ranks of a group's own codes in order, and which code has each."""
@@ -352,7 +352,9 @@ def _counts(texts: DataFrame, words: DataFrame, codes, size: int) -> np.ndarray:
             for table, found in zip(counts[1:], zip(*places)):
                 # Sorted, they go through the table once; it is too large to stay in a processor's cache.
                 np.add.at(table, np.sort(np.concatenate(found)), np.uint32(1))
-        np.add.at(counts[0], 2 * known.alone + known.bits, np.concatenate([times[:end] for end in known.ends]).astype(np.uint32))
+        for start, end in zip(known.starts, known.ends):
+            own = slice(start, start + end)
+            np.add.at(counts[0], 2 * known.alone[own] + known.bits[own], times[:end].astype(np.uint32))
         yield from parts(counts)
 
     def of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
