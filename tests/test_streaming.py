@@ -106,3 +106,36 @@ def test_a_replayed_batch_rewrites_only_its_own_rows(spark, tmp_path):
     for batch, n in ((0, 3), (1, 5), (1, 2)):
         stream._store(spark.range(n), f"{tmp_path}/t", batch)
     assert sorted(map(tuple, stream._load(spark, f"{tmp_path}/t", "id long").collect())) == [(0, 0), (0, 1), (1, 0), (1, 1), (2, 0)]
+
+
+@pytest.mark.parametrize("held", [0, 1_000_000])
+def test_earlier_ids_are_only_shuffled_if_the_new_ones_are_too_many(spark, monkeypatch, held):
+    monkeypatch.setattr(stream, "HELD_KEYS", held)
+    earlier = spark.range(1000, numPartitions=3).selectExpr("id % 500 AS _hash", "id % 4 AS batch_id")
+    seen = stream._seen_before(earlier, spark.range(499, 502).withColumnRenamed("id", "_hash"))
+    assert sorted(map(tuple, seen.collect())) == [(499, 3), (499, 3)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = stream._seen_before(earlier, spark.range(2).withColumnRenamed("id", "_hash"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ("hashpartitioning" in plan) == (held == 0)
+
+
+def test_a_rebuilt_session_is_read_from_its_own_batches(spark, tmp_path):
+    root = str(tmp_path)
+    moved, stays = event("a", "s1", 1), event("b", "s1", 2)
+    log = lambda *rows: spark.createDataFrame(rows, stream.KEPT)
+    tally = lambda *names: spark.createDataFrame([("e1", f"u-{n}", n, START.date(), "control", 1) for n in names], stream.TALLY)
+    stream._store(tally("other"), f"{root}/tally", 0)
+    stream._store(log(event("z", "other", 1)), f"{root}/kept", 0)
+    for file in Path(root, "kept/batch_id=0").glob("*part-*"):
+        file.write_bytes(b"made up for the test: reading this file fails")
+    stream._store(tally("s1"), f"{root}/tally", 1)
+    stream._store(log(moved, stays), f"{root}/kept", 1)
+    stream._store(log(event("a", "s2", 0)), f"{root}/kept", 2)
+    stream._store(spark.createDataFrame([(*moved, 1)], stream.REPLACED), f"{root}/replaced", 2)
+    kept, replaced = (stream._load(spark, f"{root}/{t}", schema).where("batch_id = 2") for t, schema in (("kept", stream.KEPT), ("replaced", stream.REPLACED)))
+    experiments = spark.createDataFrame([("e1", START.date(), (START + timedelta(days=30)).date())], "experiment_id string, start_date date, end_date date")
+    stream._update_sessions(kept, replaced, experiments, root, 2)
+    assert sorted((r.session_id, r.n_events, r.session_start) for r in stream.read_sessions(spark, root).collect()) == [("s1", 1, stays[3]), ("s2", 1, START)]

stream_session_rollup: a batch reads only the earlier batches it changes

Symptom: each batch of the stream shuffled the event ids of all earlier batches and read their whole rows twice more, so the cost of a batch grew with the log.
Evidence: over 2 million events (0.08 GB, 4 batches) the profiler counted 376 MB shuffled and 26.8 million rows read; the event log put about a fifth of the shuffle and half of the rows in reads of earlier batches.
Fix: earlier ids are looked up among those of the new batch and only shuffled if that has over a million; whole rows are then read only from the batches that hold a repeated id or a changed session.
Effect: at 1 GB of input CPU 2475 -> 2462 s, shuffle 4.72 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 31.02 -> 26.88 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 168 -> 102 MB; at 6 GB of input CPU 17173 -> 14496 s, shuffle 53.56 -> 52.03 GB, spill 0.00 -> 0.00 GB, read 523.81 -> 375.45 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 2687 -> 2333 s, shuffle 5.12 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 30.73 -> 28.30 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 151 MB.

@@ -75,6 +75,18 @@ def _lookup(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= HELD_KEYS else keys
 
 
+def _seen_before(earlier: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The rows of ``earlier`` batches whose hashed id arrived again, as hash and batch."""
+    # Earlier ids grow with the log, so they are only shuffled if the new ones are too many to hold.
+    return earlier.select("_hash", "batch_id").join(_lookup(hashes.select("_hash")), "_hash", "left_semi")
+
+
+def _of_batches(rows: DataFrame, touched: DataFrame, *more: int) -> DataFrame:
+    """The ``rows`` of the batches named in ``touched`` and ``more``; the files of all others are not read."""
+    batches = [r[0] for r in touched.select("batch_id").distinct().collect()]
+    return rows.where(F.col("batch_id").isin(*batches, *more))
+
+
 def _with_event_ids(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The ``rows`` whose event id is in ``others``; null counts as an id."""
     ids = _lookup(others.select(F.col("event_id").alias("_id")))
@@ -156,11 +168,12 @@ def _keep_copies(arrived: DataFrame, root: str, batch_id: int) -> None:
     earlier = _load(spark, f"{root}/kept", KEPT).where(F.col("batch_id") < batch_id)
     # Equal hashes of different ids only send a few more rows to the comparison.
     arrived, earlier = (df.withColumn("_hash", F.xxhash64("event_id")) for df in (arrived.withColumn("batch_id", F.lit(batch_id).cast("long")), earlier))
-    copies = arrived.select("_hash", F.lit(True).alias("_new")).unionAll(earlier.select("_hash", F.lit(False).alias("_new")))
-    several = copies.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"), F.max("_new").alias("_new")).where("_new AND _n > 1").select("_hash").persist()
+    hashes = arrived.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).persist()
+    seen = _seen_before(earlier, hashes).persist()
+    several = hashes.where("_n > 1").select("_hash").unionAll(seen.select("_hash")).persist()
     compared = _lookup(several)
     columns = [*COLUMNS, "batch_id"]
-    before = cleaning.dedupe_events(earlier.join(compared, "_hash", "left_semi").select(*columns)).persist()
+    before = cleaning.dedupe_events(_of_batches(earlier, seen).join(compared, "_hash", "left_semi").select(*columns)).persist()
     rivals = arrived.join(compared, "_hash", "left_semi").select(*columns)
     # Of equal copies the one of the earlier batch stays.
     won = cleaning.dedupe_events(before.unionAll(rivals)).where(F.col("batch_id") == batch_id).persist()
@@ -173,7 +186,7 @@ def _keep_copies(arrived: DataFrame, root: str, batch_id: int) -> None:
     )
     # Last, because this write makes Spark drop what it caches from the table.
     _store(single.select(*COLUMNS).unionAll(won.select(*COLUMNS)), f"{root}/kept", batch_id)
-    for df in (several, before, won):
+    for df in (hashes, seen, several, before, won):
         df.unpersist()
 
 
@@ -212,7 +225,9 @@ def _update_sessions(kept: DataFrame, replaced: DataFrame, experiments: DataFram
         parts = _roll_up(kept, experiments).withColumn("whole", F.lit(False))
     else:
         held = _lookup(lost)
-        log = _load(spark, f"{root}/kept", KEPT).where(F.col("batch_id") <= batch_id).join(held, keys, "left_semi")
+        # The tally has a row for each session that a batch changed, and far fewer rows than the log.
+        changes = _load(spark, f"{root}/tally", TALLY).where(F.col("batch_id") < batch_id).join(held, keys, "left_semi")
+        log = _of_batches(_load(spark, f"{root}/kept", KEPT), changes, batch_id).join(held, keys, "left_semi")
         left = _current(log, _load(spark, f"{root}/replaced", REPLACED).where(F.col("batch_id") <= batch_id))
         # A session without any event left gets a row without a start.
         whole = lost.join(_roll_up(left, experiments), keys, "left").withColumn("whole", F.lit(True))
